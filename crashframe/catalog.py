@@ -13,16 +13,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashframe.functions.columns import minutes_between
+from crashframe.operators import changes as CH
 from crashframe.operators import clean as C
+from crashframe.operators import csv_lines as CSV
+from crashframe.operators import dedupe as D
 from crashframe.operators import metrics as M
+from crashframe.operators import models as ML
 from crashframe.operators import profile as P
+from crashframe.operators import sketches as S
+from crashframe.operators import spatial as SP
 from crashframe.operators.quantiles import lower_quantiles, melt_numeric
-from crashframe.session import use_utc
+from crashframe.plans import job as J
+from crashframe.plans import report as R
+from crashframe.session import scratch_path, use_utc
 from crashframe.sources.tables import (
     FLAG_COLUMNS,
     read_accidents,
+    read_csv_lines,
+    read_updates,
     table_path,
 )
+from crashframe.streaming import jobs as ST
 
 COUNT = M.COUNT
 
@@ -367,3 +378,175 @@ def approx_distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
         F.approx_count_distinct("city", rsd=0.01).alias("n_cities_est")
     )
 
+
+
+def approx_top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy-hitter cities (at least 1 % of kept rows) with estimated counts."""
+    return S.heavy_hitters(kept(spark, folder), "city")
+
+
+# ---------------------------------------------------------------- batch job
+
+
+def accident_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch job into a fresh target; return the stored rows in long form."""
+    target = scratch_path(spark, "metrics_job")
+    J.run_job(spark, table_path(folder, "accidents"), target)
+    return J.read_metrics(spark, target)
+
+
+def accident_metrics_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the job twice into one target; the second run replaces the first."""
+    target = scratch_path(spark, "metrics_rerun")
+    source = table_path(folder, "accidents")
+    J.run_job(spark, source, target)
+    J.run_job(spark, source, target)
+    return J.read_metrics(spark, target)
+
+
+def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart rows for every dataset the batch job stores."""
+    target = scratch_path(spark, "chart_series")
+    J.run_job(spark, table_path(folder, "accidents"), target)
+    return R.chart_series(spark, target).rows
+
+
+# ---------------------------------------------------------------- corrections
+
+
+def raw_updates(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_updates(spark, table_path(folder, "accident_updates"))
+
+
+def upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Current reports: accidents with the latest change of each id applied."""
+    return CH.apply_changes(raw_accidents(spark, folder), raw_updates(spark, folder))
+
+
+def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight datasets of the batch job over the corrected reports."""
+    target = scratch_path(spark, "current_metrics")
+    current = upsert_corrections(spark, folder)
+    J.run_metrics(spark, current, target)
+    return J.read_metrics(spark, target)
+
+
+def accident_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.version_history(raw_updates(spark, folder))
+
+
+def update_lag_summary(spark: SparkSession, folder: str, late_hours: float = 24.0) -> DataFrame:
+    """Per op: changes, late and early arrivals, lower median and max lag in hours."""
+    lags = CH.change_lags(raw_updates(spark, folder))
+    stats = CH.lag_stats(lags, late_hours)
+    med = lower_quantiles(lags.select("op", F.col("lag_hours").alias("value")), ["op"], [0.5])
+    return stats.join(med.select("op", F.col("value").alias("median_hours")), on="op", how="left") \
+        .select("op", "n_changes", "n_late", "n_early", "median_hours", "max_hours")
+
+
+# ---------------------------------------------------------------- raw audits
+
+
+def deduplicate_accidents(spark: SparkSession, folder: str) -> DataFrame:
+    return D.deduplicate(raw_accidents(spark, folder))
+
+
+def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return D.duplicate_ids(raw_accidents(spark, folder))
+
+
+# ---------------------------------------------------------------- CSV report files
+
+
+def _csv_split(spark: SparkSession, folder: str):
+    lines = read_csv_lines(spark, table_path(folder, "accident_csv"))
+    header = CSV.header_of(lines)
+    return CSV.split_lines(lines, header), header
+
+
+def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """position, column_name, inferred_type for each CSV header column."""
+    use_utc(spark)
+    split, header = _csv_split(spark, folder)
+    return CSV.infer_types(split, header)
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV data lines as typed rows, each column in its inferred type."""
+    use_utc(spark)
+    split, header = _csv_split(spark, folder)
+    types = {r["column_name"]: r["inferred_type"] for r in CSV.infer_types(split, header).collect()}
+    return CSV.typed_rows(split, types)
+
+
+# ---------------------------------------------------------------- spatial and models
+
+
+def hotspot_cells(spark: SparkSession, folder: str, min_rows: int = 10) -> DataFrame:
+    return SP.hotspot_cells(kept(spark, folder), min_rows)
+
+
+def kmeans_hotspots(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
+    return SP.kmeans_centres(kept(spark, folder), k)
+
+
+def severity_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.severity_classifier(clean_accidents(spark, folder))
+
+
+def duration_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.duration_regressor(clean_accidents(spark, folder))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, f"streams/{name}")
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def streaming_temporal_counts(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "temporal_counts")
+    ST.run_temporal_counts(ST.accident_stream(spark, folder, "accidents.parquet"), sink, ckpt)
+    return ST.read_versions(spark, sink, ST.LONG_SCHEMA)
+
+
+def streaming_top_states(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "top_states")
+    ST.run_top_states(ST.accident_stream(spark, folder, "accidents.parquet"), sink, ckpt)
+    return ST.read_versions(spark, sink, "state string, Total_Accidents bigint")
+
+
+def streaming_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "hourly_counts")
+    ST.run_hourly_counts(ST.accident_stream(spark, folder, "accidents.parquet"), sink, ckpt)
+    return ST.read_versions(spark, sink, ST.HOURLY_SCHEMA)
+
+
+def streaming_watermark_counts(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "watermark_counts")
+    ST.run_watermark_counts(ST.update_stream(spark, folder, "accident_updates.parquet"), sink, ckpt)
+    return spark.read.schema(ST.DAILY_SCHEMA).parquet(sink)
+
+
+def streaming_dedupe_updates(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "dedupe_updates")
+    ST.run_dedupe_updates(ST.update_stream(spark, folder, "accident_updates.parquet"), sink, ckpt)
+    return spark.read.parquet(sink).select(*ST.DEDUPED_COLUMNS)
+
+
+def streaming_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "streams/upsert")
+    ST.init_current(raw_accidents(spark, folder), f"{base}/table")
+    ST.run_upsert(ST.update_stream(spark, folder, "accident_updates.parquet"),
+                  f"{base}/table", f"{base}/checkpoint")
+    return ST.read_current(spark, f"{base}/table")
+
+
+def incremental_metric_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "streams/incremental_metrics")
+    ST.run_incremental_metrics(ST.accident_stream(spark, folder, "accidents.parquet"),
+                               f"{base}/datasets", f"{base}/counts", f"{base}/checkpoint")
+    return J.read_metrics(spark, f"{base}/datasets")
