@@ -22,7 +22,7 @@ from crashframe.operators import models as ML
 from crashframe.operators import profile as P
 from crashframe.operators import sketches as S
 from crashframe.operators import spatial as SP
-from crashframe.operators.quantiles import lower_quantiles, melt_numeric
+from crashframe.operators.quantiles import column_quantiles, lower_quantiles
 from crashframe.plans import job as J
 from crashframe.plans import report as R
 from crashframe.session import scratch_path, use_utc
@@ -328,8 +328,7 @@ def median_measures_by_state(spark: SparkSession, folder: str) -> DataFrame:
     k = C.kept_rows(raw_accidents(spark, folder))
     measures = {"temperature_f": "median_temperature", "humidity_pct": "median_humidity",
                 "visibility_mi": "median_visibility"}
-    long = melt_numeric(k, list(measures), id_cols=["state"])
-    q = lower_quantiles(long, ["state", "column_name"], [0.5], exact=True)
+    q = column_quantiles(k, list(measures), ["state"], [0.5], exact=True)
     wide = q.groupBy("state").pivot("column_name", list(measures)).agg(F.first("value"))
     n = M.count_by(k, ["state"], name="n_rows")
     return n.join(wide, on="state", how="left").select(
@@ -366,9 +365,8 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     k = C.kept_rows(raw_accidents(spark, folder))
-    long = melt_numeric(k, C.numeric_columns(k))
     deciles = [round(0.1 * i, 1) for i in range(1, 10)]
-    q = lower_quantiles(long, ["column_name"], deciles, exact=False)
+    q = column_quantiles(k, C.numeric_columns(k), quantiles=deciles, exact=False)
     return q.select("column_name", "quantile", "value")
 
 

@@ -20,7 +20,7 @@ from crashframe.functions.columns import (
     severity_label,
     time_period,
 )
-from crashframe.operators.quantiles import lower_quantiles, melt_numeric
+from crashframe.operators.quantiles import column_quantiles
 
 TIME_COLUMNS = ("start_time", "end_time")
 REQUIRED_COLUMNS = ("start_time", "state", "city", "severity")
@@ -107,8 +107,7 @@ def column_medians(
     of rank of the middle. Nulls and NaN are ignored.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    long = melt_numeric(df, cols)
-    q = lower_quantiles(long, ["column_name"], [0.5], exact=exact)
+    q = column_quantiles(df, cols, quantiles=[0.5], exact=exact)
     return q.select("column_name", "n_values", F.col("value").alias("median"))
 
 

@@ -23,7 +23,8 @@ few passes of small, fully mergeable count aggregates:
 
 Every pass strictly shrinks the candidate set of an open search, so a
 search holding most of the table reaches its answer in a handful of scans.
-The per-search state is checkpointed each pass to keep lineage short.
+The per-search state (one row per group and quantile) is materialised after
+each pass so lineage stays short.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from crashframe.session import checkpoint_root
 
 VALUE = "value"
 BROADCAST_SEARCH_LIMIT = 200_000
+COLLECT_LIMIT = 10_000
 
 
 def _valid(c):
@@ -84,19 +86,20 @@ def lower_quantiles(
         long_df = long_df.withColumn("__all", F.lit(0))
         groups = ["__all"]
     keys = groups + ["quantile"]
-    v = F.col(value_col)
 
-    values = long_df.where(_valid(v)).select(*groups, v.cast("double").alias(VALUE))
+    base = long_df.select(*groups, F.col(value_col).cast("double").alias(VALUE))
     if persist:
-        values = values.persist(StorageLevel.MEMORY_AND_DISK)
+        base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    v = F.col(VALUE)
+    values = base.where(_valid(v))
 
-    stats = long_df.groupBy(*groups).agg(
+    stats = base.groupBy(*groups).agg(
         F.count(F.when(_valid(v), 1)).alias("n"),
-        F.min(F.when(_valid(v), v.cast("double"))).alias("lo"),
-        F.max(F.when(_valid(v), v.cast("double"))).alias("hi"),
+        F.min(F.when(_valid(v), v)).alias("lo"),
+        F.max(F.when(_valid(v), v)).alias("hi"),
     )
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    state = (
+    state = _settle(
         stats.withColumn("quantile", F.explode(qs))
         .withColumn(
             "target",
@@ -109,15 +112,13 @@ def lower_quantiles(
         .withColumn("done", (F.col("n") == 0) | (F.col("lo") == F.col("hi")))
         .withColumn("answer", F.when(F.col("lo") == F.col("hi"), F.col("lo")))
         .select(*keys, "n", "target", "lo", "hi", "below", "done", "answer")
-        .checkpoint(eager=True)
     )
 
     for _ in range(max_passes):
-        n_open = state.where(~F.col("done")).count()
-        if n_open == 0:
+        if state.n_open == 0:
             break
-        open_ = state.where(~F.col("done")).select(*keys, "n", "target", "lo", "hi", "below")
-        if n_open <= BROADCAST_SEARCH_LIMIT:
+        open_ = state.df.where(~F.col("done")).select(*keys, "n", "target", "lo", "hi", "below")
+        if state.n_open <= BROADCAST_SEARCH_LIMIT:
             open_ = F.broadcast(open_)
         cand = _join_groups(values, open_, groups).where(
             (F.col(VALUE) >= F.col("lo")) & (F.col(VALUE) <= F.col("hi"))
@@ -148,19 +149,43 @@ def lower_quantiles(
             finished.alias("done"),
             F.when(finished, F.col("bmin")).alias("answer"),
         )
-        state = state.where(F.col("done")).unionByName(updated).checkpoint(eager=True)
+        state = _settle(state.df.where(F.col("done")).unionByName(updated))
     else:
-        if state.where(~F.col("done")).limit(1).count() > 0:
-            state = _finish_by_numbering(values, state, groups, keys)
+        if state.n_open > 0:
+            state = _settle(_finish_by_numbering(values, state.df, groups, keys))
 
-    if persist:
-        values.unpersist()
-    return state.select(
+    result = state.df.select(
         *[g for g in groups if g != "__all"],
         "quantile",
         F.col("n").alias("n_values"),
         F.col("answer").alias(VALUE),
     )
+    if persist:
+        base.unpersist()
+    return result
+
+
+class _State:
+    """The per-search table, materialised so each pass starts from fresh lineage."""
+
+    def __init__(self, df: DataFrame, n_open: int):
+        self.df = df
+        self.n_open = n_open
+
+
+def _settle(df: DataFrame) -> _State:
+    """Materialise the search table.
+
+    It holds one row per (group, quantile). Up to ``COLLECT_LIMIT`` rows
+    (checked by fetching one more) it is rebuilt from the fetched rows;
+    larger tables are checkpointed to the shared checkpoint folder.
+    """
+    rows = df.limit(COLLECT_LIMIT + 1).collect()
+    if len(rows) <= COLLECT_LIMIT:
+        local = df.sparkSession.createDataFrame(rows, df.schema)
+        return _State(local, sum(1 for r in rows if not r["done"]))
+    stored = df.checkpoint(eager=True)
+    return _State(stored, stored.where(~F.col("done")).count())
 
 
 def _join_groups(values: DataFrame, searches: DataFrame, groups, how: str = "inner") -> DataFrame:
@@ -191,7 +216,31 @@ def _finish_by_numbering(values, state, groups, keys) -> DataFrame:
         .withColumn("done", F.lit(True))
         .drop("picked")
     )
-    return state.where(F.col("done")).unionByName(resolved).checkpoint(eager=True)
+    return state.where(F.col("done")).unionByName(resolved)
+
+
+def column_quantiles(
+    df: DataFrame,
+    columns: Sequence[str],
+    group_cols: Sequence[str] = (),
+    quantiles: Sequence[float] = (0.5,),
+    exact: bool = True,
+) -> DataFrame:
+    """Quantiles of several numeric columns, per group, in long form.
+
+    The narrow wide projection (groups plus the numeric columns) is cached
+    once and melted on the fly by every pass, which keeps the cache small.
+    Returns ``group_cols + [column_name, quantile, n_values, value]``.
+    """
+    wide = df.select(*[F.col(f"`{g}`") for g in group_cols],
+                     *[F.col(f"`{c}`").cast("double").alias(c) for c in columns])
+    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        long = melt_numeric(wide, columns, id_cols=group_cols)
+        return lower_quantiles(long, list(group_cols) + ["column_name"], quantiles,
+                               exact=exact, persist=False)
+    finally:
+        wide.unpersist()
 
 
 def melt_numeric(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str] = ()) -> DataFrame:

@@ -15,6 +15,7 @@ unreadable time text fails the run before anything is written.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,10 +78,11 @@ def run_metrics(
         counts.count()
         counts_seen = obs.get
         ranked = M.rank_long(counts, specs)
-        written = []
-        for s in specs:
-            table = M.metric_table(ranked, s, KEY_TYPES.get(s.key, "string"))
-            written.append(write_metric(table, target, s.name))
+        tables = [(s.name, M.metric_table(ranked, s, KEY_TYPES.get(s.key, "string"))) for s in specs]
+        # The eight writes read the small cached counts; submitting them
+        # together lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            written = list(pool.map(lambda t: write_metric(t[1], target, t[0]), tables))
         report = JobReport(target, int(counts_seen["raw_rows"]), int(counts_seen["kept_rows"]), written)
         log.info("metrics job: %d raw rows, %d kept rows, %d datasets under %s",
                  report.raw_rows, report.kept_rows, len(written), target)
