@@ -49,9 +49,9 @@ def timestamp_failures(df: DataFrame, columns: Sequence[str] = TIME_COLUMNS) ->
         F.struct(F.lit(c).alias("column_name"), col_of(c).alias("raw_text"))
         for c in present
     ])
-    failing = F.filter(entries, lambda e: is_unparsable_time(e["raw_text"]))
     return (
-        df.select("id", F.explode(failing).alias("f"))
+        df.select("id", F.explode(entries).alias("f"))
+        .where(is_unparsable_time(F.col("f.raw_text")))
         .select("id", "f.column_name", "f.raw_text")
     )
 
@@ -165,8 +165,13 @@ def clean_accidents(raw: DataFrame, impute: bool = True, exact_medians: bool = F
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """Rows the required-field filter drops, with every reason, in a fixed order."""
+    """Rows the required-field filter drops, with every reason, in a fixed order.
+
+    The cheap keep test runs first, so the reason list is built only for
+    the few dropped rows.
+    """
     st = F.col("start_time")
+    dropped = raw.where(~F.coalesce(raw_keep_condition(), F.lit(False)))
     reasons = F.array_compact(F.array(
         F.when(st.isNull(), F.lit("start_time_missing")),
         F.when(is_unparsable_time(st), F.lit("start_time_unparsable")),
@@ -174,7 +179,4 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         F.when(F.col("city").isNull(), F.lit("city_missing")),
         F.when(F.col("severity").isNull(), F.lit("severity_missing")),
     ))
-    return (
-        raw.select("id", st.alias("raw_start_time"), reasons.alias("reasons"))
-        .where(F.size("reasons") > 0)
-    )
+    return dropped.select("id", st.alias("raw_start_time"), reasons.alias("reasons"))

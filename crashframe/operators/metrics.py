@@ -105,7 +105,9 @@ def long_counts(df: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
         key = col_of(s.key)
         pair = F.struct(F.lit(s.name).alias("metric"), key.cast("string").alias("label"))
         pairs.append(F.when(key.isNotNull(), pair) if s.drop_null_key else pair)
-    exploded = df.select(F.explode(F.array_compact(F.array(*pairs))).alias("p"))
+    # Explode, then drop the null pairs: a plain filter stays in generated
+    # code, unlike a higher-order array function.
+    exploded = df.select(F.explode(F.array(*pairs)).alias("p")).where(F.col("p").isNotNull())
     return (
         exploded.groupBy("p.metric", "p.label")
         .agg(F.count(F.lit(1)).alias("value"))
