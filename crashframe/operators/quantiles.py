@@ -58,6 +58,17 @@ def _bucket(value, lo, hi, buckets: int):
     )
 
 
+def _target_rank(exact: bool):
+    """Rank sought for quantile q of n values (decimal arithmetic, no float drift).
+
+    Exact mode takes the lower quantile, rank ceil(q n); approximate mode the
+    rank nearest to q n, which is within the tolerance whenever any rank is.
+    """
+    qn = F.col("quantile").cast("decimal(20,9)") * F.col("n")
+    rank = F.ceil(qn) if exact else F.floor(qn + F.lit(0.5))
+    return F.greatest(F.lit(1).cast("bigint"), rank.cast("bigint"))
+
+
 def lower_quantiles(
     long_df: DataFrame,
     group_cols: Sequence[str],
@@ -101,13 +112,7 @@ def lower_quantiles(
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     state = _settle(
         stats.withColumn("quantile", F.explode(qs))
-        .withColumn(
-            "target",
-            F.greatest(
-                F.lit(1).cast("bigint"),
-                F.ceil(F.col("quantile").cast("decimal(20,9)") * F.col("n")).cast("bigint"),
-            ),
-        )
+        .withColumn("target", _target_rank(exact))
         .withColumn("below", F.lit(0).cast("bigint"))
         .withColumn("done", (F.col("n") == 0) | (F.col("lo") == F.col("hi")))
         .withColumn("answer", F.when(F.col("lo") == F.col("hi"), F.col("lo")))
@@ -244,9 +249,12 @@ def column_quantiles(
 
 
 def melt_numeric(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str] = ()) -> DataFrame:
-    """Wide numeric columns to long (id_cols..., column_name, value double)."""
-    from crashframe.functions.columns import col_of
+    """Wide numeric columns to long (id_cols..., column_name, value double).
 
-    cols = [col_of(c).cast("double").alias(c) for c in columns]
-    wide = df.select(*[col_of(c) for c in id_cols], *cols)
-    return wide.unpivot(list(id_cols), list(columns), "column_name", VALUE)
+    Column names are carried as literals, so names with dots or symbols work.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias(VALUE))
+        for c in columns
+    ])
+    return df.select(*[F.col(f"`{g}`") for g in id_cols], F.inline(pairs))
