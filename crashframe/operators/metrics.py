@@ -88,23 +88,35 @@ ACCIDENT_METRICS = (
     MetricSpec("time_period_distribution", "Time_Period", ranked=True),
 )
 
+PROFILE = "__input_rows"
+
 TEMPORAL_NAMES = {"accidents_by_year": "by_year", "accidents_by_month": "by_month",
                   "accidents_by_dayofweek": "by_dayofweek"}
 
 
-def long_counts(df: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
+def long_counts(df: DataFrame, specs: Sequence[MetricSpec], keep=None, profile: bool = False) -> DataFrame:
     """(metric, label, value) for all specs from one scan and one aggregation.
 
     Each row is expanded into one (metric, label) pair per spec; rows with a
     null key are skipped for specs that drop null keys only. The aggregation is
     map-side combined, so its shuffle carries at most one row per distinct
     (metric, label) per task.
+
+    With a ``keep`` condition only rows meeting it are counted in the
+    metrics; with ``profile`` every row also adds to the pseudo-metric
+    ``PROFILE`` (labels ``raw_rows`` and ``kept_rows``), so the row counts of
+    the input ride on the same scan.
     """
+    kept = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
     pairs = []
     for s in specs:
         key = col_of(s.key)
         pair = F.struct(F.lit(s.name).alias("metric"), key.cast("string").alias("label"))
-        pairs.append(F.when(key.isNotNull(), pair) if s.drop_null_key else pair)
+        cond = kept & key.isNotNull() if s.drop_null_key else kept
+        pairs.append(F.when(cond, pair))
+    if profile:
+        pairs.append(F.struct(F.lit(PROFILE).alias("metric"), F.lit("raw_rows").alias("label")))
+        pairs.append(F.when(kept, F.struct(F.lit(PROFILE).alias("metric"), F.lit("kept_rows").alias("label"))))
     # Explode, then drop the null pairs: a plain filter stays in generated
     # code, unlike a higher-order array function.
     exploded = df.select(F.explode(F.array(*pairs)).alias("p")).where(F.col("p").isNotNull())

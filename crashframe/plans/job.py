@@ -4,7 +4,7 @@ Raw reports in, eight count datasets out, each overwritten on every run:
 
 * one scan of the source computes all eight metrics (rows are expanded into
   (metric, label) pairs and aggregated once, map-side combined);
-* the raw and kept row counts ride on that same scan as observed metrics;
+* the raw and kept row counts ride on that same aggregation;
 * only the small aggregated table is cached, and it is released at the end;
 * each dataset is written in its stated order as a single ordered file.
 
@@ -18,7 +18,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashframe.operators import clean as C
@@ -66,24 +66,19 @@ def run_metrics(
     use_utc(spark)
     if strict:
         C.check_timestamps(raw)
-    obs = Observation("ingest")
-    observed = raw.observe(
-        obs,
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(C.raw_keep_condition()).alias("kept_rows"),
-    )
-    kept = C.enrich(C.kept_rows(observed))
-    counts = M.long_counts(kept, specs).persist()
+    # Rows are parsed and normalised but not filtered, so the raw and kept
+    # row counts come out of the same single aggregation as the metrics.
+    enriched = C.enrich(C.normalize_text(C.parse_timestamps(raw)))
+    counts = M.long_counts(enriched, specs, keep=C.keep_condition(), profile=True).persist()
     try:
-        counts.count()
-        counts_seen = obs.get
-        ranked = M.rank_long(counts, specs)
+        profile = {r["label"]: r["value"] for r in counts.where(F.col("metric") == M.PROFILE).collect()}
+        ranked = M.rank_long(counts.where(F.col("metric") != M.PROFILE), specs)
         tables = [(s.name, M.metric_table(ranked, s, KEY_TYPES.get(s.key, "string"))) for s in specs]
         # The eight writes read the small cached counts; submitting them
         # together lets the scheduler run them side by side.
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             written = list(pool.map(lambda t: write_metric(t[1], target, t[0]), tables))
-        report = JobReport(target, int(counts_seen["raw_rows"]), int(counts_seen["kept_rows"]), written)
+        report = JobReport(target, int(profile.get("raw_rows", 0)), int(profile.get("kept_rows", 0)), written)
         log.info("metrics job: %d raw rows, %d kept rows, %d datasets under %s",
                  report.raw_rows, report.kept_rows, len(written), target)
         return report
