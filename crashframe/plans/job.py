@@ -108,3 +108,23 @@ def read_metrics(spark: SparkSession, target: str, specs=M.ACCIDENT_METRICS,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def main(argv=None) -> int:
+    """Command line: ``python -m crashframe.plans.job --source S --target T [--strict]``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Accident metrics batch job")
+    parser.add_argument("--source", required=True, help="Parquet accidents table (file, folder or glob)")
+    parser.add_argument("--target", required=True, help="folder that receives the eight datasets")
+    parser.add_argument("--strict", action="store_true", help="fail on unreadable time text")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("accident-metrics").getOrCreate()
+    report = run_job(spark, args.source, args.target, strict=args.strict)
+    print(f"raw rows {report.raw_rows}, kept rows {report.kept_rows}, "
+          f"{len(report.datasets)} datasets under {report.target}")
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
