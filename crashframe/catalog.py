@@ -25,7 +25,7 @@ from crashframe.operators import spatial as SP
 from crashframe.operators.quantiles import column_quantiles, lower_quantiles
 from crashframe.plans import job as J
 from crashframe.plans import report as R
-from crashframe.session import scratch_path, use_utc
+from crashframe.session import checkpoint_root, scratch_path, use_utc
 from crashframe.sources.tables import (
     FLAG_COLUMNS,
     read_accidents,
@@ -222,26 +222,43 @@ def severity_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_yearly_change(spark: SparkSession, folder: str) -> DataFrame:
-    """state, Year, Total_Accidents, previous_year, change."""
+    """state, Year, Total_Accidents, previous_year, change.
+
+    ``lag`` runs over the aggregated (state, Year) counts, a few rows per state.
+    """
     counts = M.count_by(kept(spark, folder), ["state", "Year"])
-    prev = counts.select(
-        "state", (F.col("Year") + 1).alias("Year"), F.col(COUNT).alias("previous_year")
-    )
+    w = Window.partitionBy("state").orderBy("Year")
+    prev_year, prev_count = F.lag("Year").over(w), F.lag(COUNT).over(w)
     return (
-        counts.join(prev, on=["state", "Year"], how="left")
+        counts.withColumn("previous_year", F.when(prev_year == F.col("Year") - 1, prev_count))
         .withColumn("change", F.col(COUNT) - F.col("previous_year"))
     )
 
 
 def daily_counts_7day(spark: SparkSession, folder: str) -> DataFrame:
-    """date, Total_Accidents (zero days filled), trailing_7day."""
-    daily = M.count_by(kept(spark, folder).withColumn("date", F.to_date("start_time")), ["date"])
-    bounds = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    filled = days.join(daily, on="date", how="left").fillna(0, subset=[COUNT])
-    # A range frame over day numbers: each output row sums at most seven days.
-    w = Window.orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    return filled.withColumn("trailing_7day", F.sum(COUNT).over(w)).orderBy("date")
+    """date, Total_Accidents (zero days filled), trailing_7day.
+
+    The per-day counts (one row per day with accidents) are materialised
+    once; each day then contributes its count to itself and the six days
+    after it, so trailing sums are a grouped sum rather than an ordered
+    window over the whole series.
+    """
+    checkpoint_root(spark)
+    daily = M.count_by(kept(spark, folder).withColumn("date", F.to_date("start_time")), ["date"]) \
+        .checkpoint(eager=True)
+    days = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")) \
+        .select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    contributions = daily.select(
+        F.explode(F.sequence("date", F.date_add("date", 6))).alias("date"), F.col(COUNT).alias("n")
+    )
+    trailing = contributions.groupBy("date").agg(F.sum("n").alias("trailing_7day"))
+    return (
+        days.join(daily, on="date", how="left")
+        .join(trailing, on="date", how="left")
+        .select("date", F.coalesce(F.col(COUNT), F.lit(0)).cast("bigint").alias(COUNT),
+                F.coalesce(F.col("trailing_7day"), F.lit(0)).cast("bigint").alias("trailing_7day"))
+        .orderBy("date")
+    )
 
 
 def road_feature_counts(spark: SparkSession, folder: str) -> DataFrame:

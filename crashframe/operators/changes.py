@@ -27,11 +27,16 @@ def latest_changes(updates: DataFrame) -> DataFrame:
 
     ``max_by`` over an ordering struct is a declarative aggregate with a
     partial phase, so a hot id never gathers its changes in one task.
+    Re-delivered copies are whole-row equal, so they need no removal first.
     """
     order = F.struct("received_at", "update_id")
-    payload = F.struct(*[F.col(c) for c in ["received_at", "update_id", "op"] + ACCIDENT_COLUMNS])
+    rest = [c for c in ACCIDENT_COLUMNS if c != "id"]
+    payload = F.struct(*[F.col(c) for c in ["received_at", "update_id", "op"] + rest])
     latest = updates.groupBy("id").agg(F.max_by(payload, order).alias("c"))
-    return latest.select("c.*")
+    # The key comes from the grouping, so a caller that needs only the ids
+    # lets Spark prune the payload (and its columns) from the scan.
+    return latest.select(*[F.col(f"c.{c}") for c in ["received_at", "update_id", "op"]],
+                         "id", *[F.col(f"c.{c}") for c in rest])
 
 
 def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -46,29 +51,63 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(*ACCIDENT_COLUMNS).unionByName(images)
 
 
+def sequence_by_key(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Number rows within each key by ``order`` (1-based ``seq``), and give
+    each row the first order value of the next row of its key (``next_<order[0]>``)
+    and its key's row count (``key_rows``).
+
+    A window partitioned by the key would sort every row of a hot key in one
+    task. Instead rows are range-partitioned on (key, order...), so a key with
+    many rows spans many partitions; rows are numbered within their
+    (partition, key) slice, and a small per-slice summary supplies each slice's
+    offset, its key's total and the first value of the following slice.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first = order[0]
+    sliced = df.repartitionByRange(n, key, *order).withColumn("__slice", F.spark_partition_id())
+    local = Window.partitionBy("__slice", key).orderBy(*order)
+    numbered = (
+        sliced.withColumn("__local", F.row_number().over(local))
+        .withColumn("__next_local", F.lead(first).over(local))
+    )
+    slices = numbered.groupBy(key, "__slice").agg(
+        F.count(F.lit(1)).alias("__n"), F.min(F.struct(*order)).alias("__first")
+    )
+    by_slice = Window.partitionBy(key).orderBy("__slice")
+    whole_key = Window.partitionBy(key)
+    offsets = slices.select(
+        key,
+        "__slice",
+        (F.sum("__n").over(by_slice) - F.col("__n")).alias("__offset"),
+        F.lead(F.col(f"__first.{first}")).over(by_slice).alias("__next_slice"),
+        F.sum("__n").over(whole_key).alias("key_rows"),
+    )
+    return (
+        numbered.join(offsets, on=[key, "__slice"])
+        .withColumn("seq", F.col("__local") + F.col("__offset"))
+        .withColumn(f"next_{first}", F.coalesce(F.col("__next_local"), F.col("__next_slice")))
+        .drop("__slice", "__local", "__next_local", "__offset", "__next_slice")
+    )
+
+
 def version_history(updates: DataFrame) -> DataFrame:
     """Versioned history per id with validity intervals and a current flag.
 
-    Versions number the distinct changes of an id by (received_at, update_id).
-    The numbering window runs per id; the per-id change counts are bounded by
-    how often one report is corrected.
+    Versions number the distinct changes of an id by (received_at, update_id);
+    the numbering is split across tasks, so a report corrected very often
+    does not sort all its changes in one task.
     """
     changes = distinct_changes(updates)
-    w = Window.partitionBy("id").orderBy("received_at", "update_id")
-    last = Window.partitionBy("id")
-    out = (
-        changes.withColumn("version", F.row_number().over(w))
-        .withColumn("valid_to", F.lead("received_at").over(w))
-        .withColumn("n_versions", F.count(F.lit(1)).over(last))
-    )
+    out = sequence_by_key(changes, "id", ["received_at", "update_id"])
     return out.select(
         "id",
-        F.col("version").cast("int"),
+        F.col("seq").cast("int").alias("version"),
         "update_id",
         "op",
         F.col("received_at").alias("valid_from"),
-        "valid_to",
-        ((F.col("version") == F.col("n_versions")) & (F.col("op") != "delete")).alias("is_current"),
+        F.col("next_received_at").alias("valid_to"),
+        ((F.col("seq") == F.col("key_rows")) & (F.col("op") != "delete")).alias("is_current"),
         "severity",
         "end_time",
         "weather_condition",

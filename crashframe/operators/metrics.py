@@ -126,29 +126,40 @@ def long_counts(df: DataFrame, specs: Sequence[MetricSpec], keep=None, profile:
     )
 
 
-def rank_long(counts: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
+def rank_long(counts: DataFrame, specs: Sequence[MetricSpec], buckets: int = 64) -> DataFrame:
     """Add a 1-based rank per metric and apply each metric's limit.
 
     Ranked metrics order by value descending then label ascending; the rest
-    by key ascending (numeric keys compare as numbers). A limited metric is
-    cut with a distributed top-k before numbering, so no task ever sorts all
-    labels of a large metric; unlimited metrics have small key domains.
+    by key ascending (numeric keys compare as numbers). All metrics are ranked
+    from the one aggregated input: a first window keeps each metric's top k
+    within each of ``buckets`` hash buckets of labels, so the second,
+    per-metric window sorts at most ``buckets * k`` rows of a limited metric.
+    Unlimited metrics have small key domains (calendar parts, labels).
     """
-    parts = []
+    ranked_names = [s.name for s in specs if s.ranked]
+    is_ranked = F.col("metric").isin(ranked_names) if ranked_names else F.lit(False)
+    order = [
+        F.when(is_ranked, -F.col("value")).asc_nulls_last(),
+        F.when(~is_ranked, F.col("label").try_cast("bigint")).asc_nulls_last(),
+        F.col("label").asc_nulls_first(),
+    ]
+    limit = F.lit(None).cast("int")
     for s in specs:
-        sub = counts.where(F.col("metric") == s.name)
-        if s.ranked:
-            order = [F.col("value").desc(), F.col("label").asc_nulls_first()]
-        else:
-            order = [F.col("label").try_cast("bigint").asc_nulls_first(), F.col("label").asc_nulls_first()]
         if s.limit is not None:
-            sub = sub.orderBy(*order).limit(s.limit)
-        w = Window.partitionBy("metric").orderBy(*order)
-        parts.append(sub.withColumn("rank", F.row_number().over(w)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            limit = F.when(F.col("metric") == s.name, F.lit(s.limit)).otherwise(limit)
+    bucket = F.pmod(F.xxhash64("label"), F.lit(buckets))
+    local = Window.partitionBy("metric", bucket).orderBy(*order)
+    overall = Window.partitionBy("metric").orderBy(*order)
+    names = [s.name for s in specs]
+    return (
+        counts.where(F.col("metric").isin(names))
+        .withColumn("limit", limit)
+        .withColumn("local_rank", F.row_number().over(local))
+        .where(F.col("limit").isNull() | (F.col("local_rank") <= F.col("limit")))
+        .withColumn("rank", F.row_number().over(overall))
+        .where(F.col("limit").isNull() | (F.col("rank") <= F.col("limit")))
+        .drop("limit", "local_rank")
+    )
 
 
 def metric_table(long_ranked: DataFrame, spec: MetricSpec, key_type: str) -> DataFrame:

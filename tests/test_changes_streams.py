@@ -130,3 +130,23 @@ def test_streams_survive_restarts_and_match_batch(spark, folder):
     job_target = tempfile.mkdtemp(prefix="job-")
     J.run_job(spark, f"{folder}/accidents.parquet", job_target)
     assert _sorted(J.read_metrics(spark, f"{base}/ds")) == _sorted(J.read_metrics(spark, job_target))
+
+
+def test_sequence_by_key_splits_a_hot_key(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from crashframe.operators.changes import sequence_by_key
+
+    # Made-up feed: one key holds most rows, with ties on the first order column.
+    rng = random.Random(1)
+    rows = [("HOT", rng.randint(0, 500), i) for i in range(3000)]
+    rows += [(f"k{i % 50}", rng.randint(0, 500), 10**5 + i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id string, t long, u long")
+    got = sequence_by_key(df, "id", ["t", "u"], partitions=16)
+    w = Window.partitionBy("id").orderBy("t", "u")
+    ref = (df.withColumn("seq", F.row_number().over(w)).withColumn("next_t", F.lead("t").over(w))
+           .withColumn("key_rows", F.count(F.lit(1)).over(Window.partitionBy("id"))))
+    cols = ["id", "t", "u", "seq", "next_t", "key_rows"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, ref.select(*cols).collect()))
