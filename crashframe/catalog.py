@@ -75,8 +75,13 @@ def require_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Dropped rows with every reason: id, raw_start_time, reasons."""
-    return C.rejected_rows(raw_accidents(spark, folder))
+    """Dropped rows with every reason: id, raw_start_time, reasons.
+
+    The quarantine table is written next to the cleaned table and read back.
+    """
+    target = scratch_path(spark, "cleaned")
+    paths = J.write_cleaned(spark, raw_accidents(spark, folder), target)
+    return spark.read.parquet(paths["rejected"])
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,20 +440,33 @@ def raw_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Current reports: accidents with the latest change of each id applied."""
-    return CH.apply_changes(raw_accidents(spark, folder), raw_updates(spark, folder))
+    """Current reports: the changes merged into a stored current accident table.
+
+    The table starts as the accidents table (hash-bucketed by id); the merge
+    rewrites only the buckets the changes touch.
+    """
+    table = scratch_path(spark, "current_table")
+    ST.init_current(raw_accidents(spark, folder), table)
+    ST.merge_changes(raw_updates(spark, folder), table)
+    return ST.read_current(spark, table)
 
 
 def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The eight datasets of the batch job over the corrected reports."""
     target = scratch_path(spark, "current_metrics")
-    current = upsert_corrections(spark, folder)
+    current = CH.apply_changes(raw_accidents(spark, folder), raw_updates(spark, folder))
     J.run_metrics(spark, current, target)
     return J.read_metrics(spark, target)
 
 
 def accident_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    return CH.version_history(raw_updates(spark, folder))
+    """The stored version history, kept current by the change stream."""
+    base = scratch_path(spark, "streams/version_history")
+    ST.run_history(ST.update_stream(spark, folder, "accident_updates.parquet"),
+                   f"{base}/history", f"{base}/checkpoint")
+    return ST.read_history(spark, f"{base}/history").select(
+        "id", "version", "update_id", "op", "valid_from", "valid_to", "is_current",
+        "severity", "end_time", "weather_condition")
 
 
 def update_lag_summary(spark: SparkSession, folder: str, late_hours: float = 24.0) -> DataFrame:

@@ -50,17 +50,27 @@ def by_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def top_k_per_group(
-    df: DataFrame, group: Sequence[str], keys: Sequence[str], k: int, rank_name: str = "rank"
+    df: DataFrame, group: Sequence[str], keys: Sequence[str], k: int,
+    rank_name: str = "rank", buckets: int = 64,
 ) -> DataFrame:
     """Per group, the k most frequent keys with a 1-based rank.
 
-    The window runs over aggregated (group, key) counts, not raw rows.
+    Windows run over aggregated (group, key) counts, not raw rows: a first
+    window keeps each group's top k within hash buckets of keys, so the final
+    per-group window sorts at most ``buckets * k`` rows even for a group with
+    very many distinct keys.
     """
     counts = count_by(df, list(group) + list(keys))
-    w = Window.partitionBy(*[col_of(g) for g in group]).orderBy(*rank_order(keys))
+    bucket = F.pmod(F.xxhash64(*[col_of(c) for c in keys]), F.lit(buckets))
+    groups = [col_of(g) for g in group]
+    local = Window.partitionBy(*groups, bucket).orderBy(*rank_order(keys))
+    overall = Window.partitionBy(*groups).orderBy(*rank_order(keys))
     return (
-        counts.withColumn(rank_name, F.row_number().over(w))
+        counts.withColumn("__local", F.row_number().over(local))
+        .where(F.col("__local") <= k)
+        .withColumn(rank_name, F.row_number().over(overall))
         .where(F.col(rank_name) <= k)
+        .drop("__local")
     )
 
 

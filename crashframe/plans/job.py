@@ -92,6 +92,23 @@ def run_job(spark: SparkSession, source: str, target: str, strict: bool = False)
     return run_metrics(spark, raw, target, strict=strict)
 
 
+def write_cleaned(spark: SparkSession, raw: DataFrame, target: str, exact_medians: bool = False) -> dict:
+    """Write the cleaned table and, beside it, the quarantine of dropped rows.
+
+    ``<target>/cleaned.parquet`` holds the cleaned, imputed and enriched rows;
+    ``<target>/rejected.parquet`` holds every dropped row with its reasons.
+    Together they account for every input row. Returns both paths.
+    """
+    use_utc(spark)
+    paths = {
+        "cleaned": f"{target.rstrip('/')}/cleaned.parquet",
+        "rejected": f"{target.rstrip('/')}/rejected.parquet",
+    }
+    C.clean_accidents(raw, exact_medians=exact_medians).write.mode("overwrite").parquet(paths["cleaned"])
+    C.rejected_rows(raw).write.mode("overwrite").parquet(paths["rejected"])
+    return paths
+
+
 def read_metrics(spark: SparkSession, target: str, specs=M.ACCIDENT_METRICS,
                  count_name: str = M.COUNT) -> DataFrame:
     """The stored datasets in long form: metric, label (key as text), count."""

@@ -239,6 +239,48 @@ def run_upsert(updates: DataFrame, table: str, checkpoint: str, n_buckets: int =
     _run(updates.writeStream.foreachBatch(merge), checkpoint)
 
 
+HISTORY_CHANGE_COLUMNS = ["id", "update_id", "op", "received_at", "severity", "end_time", "weather_condition"]
+
+
+def merge_history(batch: DataFrame, table: str, n_buckets: int = 64) -> None:
+    """Add a batch of changes to the stored version history.
+
+    The history is hash-bucketed by id. Only buckets touched by the batch are
+    renumbered (their stored changes plus the new ones) and rewritten;
+    re-delivered changes collapse on ``update_id``, so replays are harmless.
+    """
+    spark = batch.sparkSession
+    incoming = batch.select(*HISTORY_CHANGE_COLUMNS).withColumn("bucket", _bucket(n_buckets))
+    touched = incoming.select("bucket").distinct()
+    if versioned_exists(spark, table):
+        stored = (
+            spark.read.parquet(table).where(F.col("id").isNotNull())
+            .join(touched, on="bucket", how="left_semi")
+            .select("id", "update_id", "op", F.col("valid_from").alias("received_at"),
+                    "severity", "end_time", "weather_condition", "bucket")
+        )
+        changes = stored.unionByName(incoming)
+    else:
+        changes = incoming
+    history = CH.version_history(changes.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
+    history = _with_markers(history, touched).checkpoint(eager=True)
+    history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("bucket").parquet(table)
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).where(F.col("id").isNotNull()).drop("bucket")
+
+
+def run_history(updates: DataFrame, table: str, checkpoint: str, n_buckets: int = 64) -> None:
+    """Keep the version history current as changes arrive on the stream."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_history(batch, table, n_buckets)
+
+    _run(updates.writeStream.foreachBatch(merge), checkpoint)
+
+
 # ---------------------------------------------------------------- incremental metrics
 
 

@@ -125,6 +125,12 @@ def test_streams_survive_restarts_and_match_batch(spark, folder):
     ST.run_upsert(ST.update_stream(spark, feed), f"{base}/cur", f"{base}/cur_ckpt")
     assert _sorted(ST.read_current(spark, f"{base}/cur")) == _sorted(catalog.upsert_corrections(spark, folder))
 
+    # The stored version history, fed in three batches twice, equals the batch history.
+    for _ in range(2):
+        ST.run_history(ST.update_stream(spark, feed), f"{base}/hist", f"{base}/hist_ckpt")
+    batch_history = CH.version_history(catalog.raw_updates(spark, folder))
+    assert _sorted(ST.read_history(spark, f"{base}/hist").select(*batch_history.columns)) == _sorted(batch_history)
+
     # Incremental metrics over three batches equal the batch job.
     ST.run_incremental_metrics(ST.accident_stream(spark, feed), f"{base}/ds", f"{base}/counts", f"{base}/im_ckpt")
     job_target = tempfile.mkdtemp(prefix="job-")
