@@ -446,11 +446,17 @@ def upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
     rewrites only the buckets the changes touch.
     """
     table = scratch_path(spark, "current_table")
-    ST.init_current(raw_accidents(spark, folder), table)
-    ST.merge_changes(raw_updates(spark, folder), table)
+    buckets = _buckets(spark)
+    ST.init_current(raw_accidents(spark, folder), table, buckets)
+    ST.merge_changes(raw_updates(spark, folder), table, buckets)
     return ST.read_current(spark, table)
 
 
+def _buckets(spark: SparkSession) -> int:
+    """Hash buckets of a stored current table: one per shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The eight datasets of the batch job over the corrected reports."""
     target = scratch_path(spark, "current_metrics")
@@ -572,9 +578,10 @@ def streaming_dedupe_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_upsert(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "streams/upsert")
-    ST.init_current(raw_accidents(spark, folder), f"{base}/table")
+    buckets = _buckets(spark)
+    ST.init_current(raw_accidents(spark, folder), f"{base}/table", buckets)
     ST.run_upsert(ST.update_stream(spark, folder, "accident_updates.parquet"),
-                  f"{base}/table", f"{base}/checkpoint")
+                  f"{base}/table", f"{base}/checkpoint", buckets)
     return ST.read_current(spark, f"{base}/table")
 
 

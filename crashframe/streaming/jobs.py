@@ -189,11 +189,13 @@ def merge_changes(batch: DataFrame, table: str, n_buckets: int = 64) -> None:
     Only buckets touched by the batch are rewritten (dynamic partition
     overwrite). A per-id record of the latest applied change makes a change
     older than one already applied a no-op, and makes replays idempotent.
+    The batch's latest change per id and the winning changes are small
+    (at most one row per changed id) and cached while the merge runs.
     """
     spark = batch.sparkSession
     state_path, current_path = f"{table}/latest", f"{table}/current"
     meta = ["received_at", "update_id", "op"]
-    incoming = CH.latest_changes(CH.distinct_changes(batch)).withColumn("bucket", _bucket(n_buckets))
+    incoming = CH.latest_changes(batch).withColumn("bucket", _bucket(n_buckets)).persist()
     touched = incoming.select("bucket").distinct()
     state_schema = (
         "received_at timestamp, update_id bigint, op string, "
@@ -206,23 +208,30 @@ def merge_changes(batch: DataFrame, table: str, n_buckets: int = 64) -> None:
         state = spark.createDataFrame([], state_schema)
     state_touched = state.join(touched, on="bucket", how="left_semi")
     old = state_touched.join(incoming.select("id"), on="id", how="left_semi")
-    winners = CH.latest_changes(old.drop("bucket").unionByName(incoming.drop("bucket"))) \
+    winners = (
+        CH.latest_changes(old.drop("bucket").unionByName(incoming.drop("bucket")))
         .withColumn("bucket", _bucket(n_buckets))
-    newly = winners.join(old.select("id", "update_id"), on=["id", "update_id"], how="left_anti")
-    new_state = state_touched.join(winners.select("id"), on="id", how="left_anti") \
-        .unionByName(winners.select(*meta, *ACCIDENT_COLUMNS, "bucket"))
-    current = spark.read.parquet(current_path).where(F.col("id").isNotNull())
-    cur_touched = current.join(touched, on="bucket", how="left_semi")
-    images = newly.where(F.col("op") != "delete").select(*ACCIDENT_COLUMNS, "bucket")
-    new_current = cur_touched.join(newly.select("id"), on="id", how="left_anti") \
-        .select(*ACCIDENT_COLUMNS, "bucket").unionByName(images)
-    # Materialise before overwriting the folders these plans read from.
-    new_current = _with_markers(new_current, touched).checkpoint(eager=True)
-    new_state = _with_markers(new_state.select(*meta, *ACCIDENT_COLUMNS, "bucket"), touched) \
-        .checkpoint(eager=True)
-    for df, path in ((new_current, current_path), (new_state, state_path)):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(path)
+        .persist()
+    )
+    try:
+        newly = winners.join(old.select("id", "update_id"), on=["id", "update_id"], how="left_anti")
+        new_state = state_touched.join(winners.select("id"), on="id", how="left_anti") \
+            .unionByName(winners.select(*meta, *ACCIDENT_COLUMNS, "bucket"))
+        current = spark.read.parquet(current_path).where(F.col("id").isNotNull())
+        cur_touched = current.join(touched, on="bucket", how="left_semi")
+        images = newly.where(F.col("op") != "delete").select(*ACCIDENT_COLUMNS, "bucket")
+        new_current = cur_touched.join(newly.select("id"), on="id", how="left_anti") \
+            .select(*ACCIDENT_COLUMNS, "bucket").unionByName(images)
+        # Materialise before overwriting the folders these plans read from.
+        new_current = _with_markers(new_current, touched).checkpoint(eager=True)
+        new_state = _with_markers(new_state.select(*meta, *ACCIDENT_COLUMNS, "bucket"), touched) \
+            .checkpoint(eager=True)
+        for df, path in ((new_current, current_path), (new_state, state_path)):
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("bucket").parquet(path)
+    finally:
+        winners.unpersist()
+        incoming.unpersist()
 
 
 def versioned_exists(spark: SparkSession, path: str) -> bool:
