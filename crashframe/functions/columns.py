@@ -34,9 +34,13 @@ def col_of(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+# White space stripped from both ends of time text.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def time_text(c: Column) -> Column:
     """Time text with leading and trailing white space removed."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_time(c: Column) -> Column:
