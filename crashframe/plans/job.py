@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from crashframe.operators import clean as C
 from crashframe.operators import metrics as M
 from crashframe.session import use_utc
-from crashframe.sources.tables import read_accidents
+from crashframe.sources.tables import read_accidents, read_csv, with_table_names
 
 log = logging.getLogger(__name__)
 
@@ -86,12 +86,40 @@ def run_metrics(
         counts.unpersist()
 
 
-def run_job(spark: SparkSession, source: str, target: str, strict: bool = False) -> JobReport:
-    """Read raw accidents (declared schema) from ``source`` and run the job."""
-    raw = read_accidents(spark, source)
+def run_job(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    strict: bool = False,
+    source_format: str = "parquet",
+    spread_partitions: int | None = None,
+) -> JobReport:
+    """Read raw accidents from ``source`` and run the job.
+
+    Parquet sources are read with the declared schema. CSV report files
+    (``source_format="csv"``) are read with a header and inferred types, their
+    column names mapped to the table's. ``spread_partitions`` optionally
+    round-robins the raw rows over that many partitions first, for sources
+    made of a few large unsplittable files; it costs a full shuffle, so it is
+    off by default.
+    """
+    if source_format == "csv":
+        raw = with_table_names(read_csv(spark, source))
+    else:
+        raw = read_accidents(spark, source)
+    if spread_partitions:
+        raw = raw.repartition(spread_partitions)
     return run_metrics(spark, raw, target, strict=strict)
 
 
+def cluster_cleaned(cleaned: DataFrame, keys=("Year", "state"), partitions: int | None = None) -> DataFrame:
+    """Hash-partition cleaned rows by ``keys`` (for writers that want rows of
+    one key together). The metrics never need it: each aggregation brings its
+    own exchange, so the job does not call it."""
+    cols = [F.col(k) for k in keys]
+    return cleaned.repartition(partitions, *cols) if partitions else cleaned.repartition(*cols)
+
+
 def write_cleaned(spark: SparkSession, raw: DataFrame, target: str, exact_medians: bool = False) -> dict:
     """Write the cleaned table and, beside it, the quarantine of dropped rows.
 
@@ -135,9 +163,10 @@ def main(argv=None) -> int:
     parser.add_argument("--source", required=True, help="Parquet accidents table (file, folder or glob)")
     parser.add_argument("--target", required=True, help="folder that receives the eight datasets")
     parser.add_argument("--strict", action="store_true", help="fail on unreadable time text")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="source format")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("accident-metrics").getOrCreate()
-    report = run_job(spark, args.source, args.target, strict=args.strict)
+    report = run_job(spark, args.source, args.target, strict=args.strict, source_format=args.format)
     print(f"raw rows {report.raw_rows}, kept rows {report.kept_rows}, "
           f"{len(report.datasets)} datasets under {report.target}")
     return 0

@@ -58,6 +58,40 @@ FLAG_COLUMNS = [
 ]
 
 
+# Column names used by CSV report files, and the table column each one feeds.
+REPORT_FILE_COLUMNS = {
+    "ID": "id",
+    "Severity": "severity",
+    "Start_Time": "start_time",
+    "End_Time": "end_time",
+    "State": "state",
+    "City": "city",
+    "County": "county",
+    "Weather_Condition": "weather_condition",
+    "Temperature(F)": "temperature_f",
+    "Humidity(%)": "humidity_pct",
+    "Pressure(in)": "pressure_in",
+    "Visibility(mi)": "visibility_mi",
+    "Wind_Speed(mph)": "wind_speed_mph",
+    "Precipitation(in)": "precipitation_in",
+    "Sunrise_Sunset": "sunrise_sunset",
+    "Civil_Twilight": "civil_twilight",
+    "Nautical_Twilight": "nautical_twilight",
+}
+
+
+def with_table_names(df: DataFrame) -> DataFrame:
+    """Rename report-file columns to the table's names; time columns stay text."""
+    renamed = df
+    for old, new in REPORT_FILE_COLUMNS.items():
+        if old in renamed.columns:
+            renamed = renamed.withColumnRenamed(old, new)
+    for c in ("start_time", "end_time"):
+        if c in renamed.columns:
+            renamed = renamed.withColumn(c, F.col(c).cast("string"))
+    return renamed
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

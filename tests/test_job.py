@@ -103,3 +103,25 @@ def test_chart_series_skips_empty_and_unreadable(spark, data_dir):
     first = next(r for r in rows if r.metric == "accidents_by_dayofweek")
     assert (first.title, first.x_label, first.y_label) == ("Accidents By Dayofweek", "Dayofweek", "Total Accidents")
     assert titled("severity_distribution") == "Severity Distribution"
+
+
+def test_job_reads_csv_report_files(spark, data_dir):
+    from crashframe import catalog
+    from crashframe.sources.tables import with_table_names
+
+    folder = f"{data_dir}/sf0.01"
+    # Rebuild the report files from their stored lines, one file per name.
+    files = tempfile.mkdtemp(prefix="csv-files-")
+    lines = spark.read.parquet(f"{folder}/accident_csv.parquet").orderBy("file_name", "line_no").collect()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.file_name, []).append(r.line)
+    for name, body in by_file.items():
+        with open(os.path.join(files, name), "w") as fh:
+            fh.write("\n".join(body) + "\n")
+    from_files = tempfile.mkdtemp(prefix="csv-job-")
+    report = J.run_job(spark, files, from_files, source_format="csv", spread_partitions=4)
+    from_lines = tempfile.mkdtemp(prefix="csv-lines-")
+    J.run_metrics(spark, with_table_names(catalog.csv_ingest(spark, folder)), from_lines)
+    assert _long(spark, from_files) == _long(spark, from_lines)
+    assert report.kept_rows > 0
