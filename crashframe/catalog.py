@@ -84,6 +84,16 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["rejected"])
 
 
+def rejected_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """reason, n_rows: how many dropped rows carry each drop reason.
+
+    A row dropped for several reasons counts once under each of them.
+    """
+    rejected = C.rejected_rows(raw_accidents(spark, folder))
+    return rejected.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every row: id and the seven normalised text columns."""
     out = C.normalize_text(raw_accidents(spark, folder))
@@ -152,6 +162,11 @@ def accidents_by_dayofweek(spark: SparkSession, folder: str) -> DataFrame:
     return M.by_key(kept(spark, folder), "DayOfWeek")
 
 
+def accidents_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept accidents per hour of day (0-23) of the start time, in Hour order."""
+    return M.by_key(kept(spark, folder), "Hour")
+
+
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
     return M.top_k(kept(spark, folder), ["state"], 10)
 

@@ -113,6 +113,7 @@ def _count_by(keys: list[str]) -> str:
 ACCIDENTS_BY_YEAR_SQL = _by_key("Year")
 ACCIDENTS_BY_MONTH_SQL = _by_key("Month")
 ACCIDENTS_BY_DAYOFWEEK_SQL = _by_key("DayOfWeek")
+ACCIDENTS_BY_HOUR_SQL = _by_key("Hour")
 TOP_STATES_SQL = _top(["state"], 10)
 TOP_CITIES_SQL = _top(["city"], 10)
 TOP_WEATHER_SQL = _top(["weather_condition"], 15, drop_null=True)
@@ -156,6 +157,10 @@ SELECT id, raw_start_time, reasons FROM (
       CASE WHEN severity IS NULL THEN 'severity_missing' END], lambda x: x IS NOT NULL) AS reasons
   FROM accidents) WHERE len(reasons) > 0"""
 
+REJECTED_REASON_COUNTS_SQL = f"""
+SELECT reason, count(*) AS n_rows FROM (
+  SELECT unnest(reasons) AS reason FROM ({REJECTED_ROWS_SQL})) GROUP BY reason"""
+
 NORMALIZE_TEXT_SQL = (
     "SELECT id, "
     + ", ".join(f"{_norm(c)} AS {c}" for c in [

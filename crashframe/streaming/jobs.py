@@ -128,6 +128,8 @@ def run_watermark_counts(updates: DataFrame, sink: str, checkpoint: str,
     The watermark trails the latest start time seen by ``lateness``: a
     change whose start time is older than that when it arrives is dropped,
     and each day's count is emitted once, when the watermark passes it.
+    Spark advances the watermark between micro-batches, so a delivery is
+    judged against the watermark of the batches before it.
     """
     changes = (
         updates.where(F.col("op").isin("insert", "update"))
