@@ -173,9 +173,14 @@ def rank_long(counts: DataFrame, specs: Sequence[MetricSpec], buckets: int = 64)
 
 
 def metric_table(long_ranked: DataFrame, spec: MetricSpec, key_type: str) -> DataFrame:
-    """One metric of a ranked long table as (key, Total_Accidents), in order."""
+    """One metric of a ranked long table as (key, Total_Accidents), in order.
+
+    The sort runs within one partition: a metric holds at most its limit or
+    its small key domain, so no range exchange is needed to order it.
+    """
     return (
         long_ranked.where(F.col("metric") == spec.name)
-        .orderBy("rank")
+        .coalesce(1)
+        .sortWithinPartitions("rank")
         .select(F.col("label").cast(key_type).alias(spec.key), F.col("value").alias(COUNT))
     )

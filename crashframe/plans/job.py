@@ -29,6 +29,7 @@ from crashframe.sources.tables import read_accidents, read_csv, with_table_names
 log = logging.getLogger(__name__)
 
 KEY_TYPES = {"Year": "int", "Month": "int", "DayOfWeek": "int"}
+RESULT_ROW_LIMIT = 100_000
 
 
 @dataclass
@@ -49,9 +50,13 @@ def metric_tables(kept_enriched: DataFrame, specs=M.ACCIDENT_METRICS) -> tuple[D
 
 
 def write_metric(df: DataFrame, target: str, name: str) -> str:
-    """Overwrite ``<target>/<name>.parquet`` with the rows in their order."""
+    """Overwrite ``<target>/<name>.parquet`` with the rows in their order.
+
+    ``df`` comes from ``metric_table``: one partition, already sorted, so the
+    dataset is one file whose row order is the stated order.
+    """
     path = f"{target.rstrip('/')}/{name}.parquet"
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return path
 
 
@@ -73,9 +78,19 @@ def run_metrics(
     try:
         profile = {r["label"]: r["value"] for r in counts.where(F.col("metric") == M.PROFILE).collect()}
         ranked = M.rank_long(counts.where(F.col("metric") != M.PROFILE), specs)
-        tables = [(s.name, M.metric_table(ranked, s, KEY_TYPES.get(s.key, "string"))) for s in specs]
-        # The eight writes read the small cached counts; submitting them
-        # together lets the scheduler run them side by side.
+        # The ranked result holds each metric's top k and the small key domains
+        # of the unlimited metrics. Below RESULT_ROW_LIMIT rows (checked by
+        # fetching one more) it is written from the fetched rows, which spares
+        # eight re-runs of the ranking; otherwise each dataset is written from
+        # the distributed ranking.
+        rows = ranked.limit(RESULT_ROW_LIMIT + 1).collect()
+        if len(rows) <= RESULT_ROW_LIMIT:
+            source = spark.createDataFrame(rows, ranked.schema)
+        else:
+            source = ranked
+        tables = [(s.name, M.metric_table(source, s, KEY_TYPES.get(s.key, "string"))) for s in specs]
+        # Submitting the eight small writes together lets the scheduler run
+        # them side by side.
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             written = list(pool.map(lambda t: write_metric(t[1], target, t[0]), tables))
         report = JobReport(target, int(profile.get("raw_rows", 0)), int(profile.get("kept_rows", 0)), written)
