@@ -34,10 +34,13 @@ RESULT_ROW_LIMIT = 100_000
 
 @dataclass
 class JobReport:
+    """What a run read and wrote: input rows, kept rows, input partitions, datasets."""
+
     target: str
     raw_rows: int
     kept_rows: int
     datasets: list[str] = field(default_factory=list)
+    input_partitions: int = 0
 
 
 def metric_tables(kept_enriched: DataFrame, specs=M.ACCIDENT_METRICS) -> tuple[DataFrame, dict]:
@@ -93,9 +96,10 @@ def run_metrics(
         # them side by side.
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             written = list(pool.map(lambda t: write_metric(t[1], target, t[0]), tables))
-        report = JobReport(target, int(profile.get("raw_rows", 0)), int(profile.get("kept_rows", 0)), written)
-        log.info("metrics job: %d raw rows, %d kept rows, %d datasets under %s",
-                 report.raw_rows, report.kept_rows, len(written), target)
+        report = JobReport(target, int(profile.get("raw_rows", 0)), int(profile.get("kept_rows", 0)),
+                           written, raw.rdd.getNumPartitions())
+        log.info("metrics job: %d raw rows in %d partitions, %d kept rows, %d datasets under %s",
+                 report.raw_rows, report.input_partitions, report.kept_rows, len(written), target)
         return report
     finally:
         counts.unpersist()
@@ -182,8 +186,8 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("accident-metrics").getOrCreate()
     report = run_job(spark, args.source, args.target, strict=args.strict, source_format=args.format)
-    print(f"raw rows {report.raw_rows}, kept rows {report.kept_rows}, "
-          f"{len(report.datasets)} datasets under {report.target}")
+    print(f"raw rows {report.raw_rows} in {report.input_partitions} partitions, "
+          f"kept rows {report.kept_rows}, {len(report.datasets)} datasets under {report.target}")
     return 0
 
 
