@@ -156,6 +156,17 @@ def write_cleaned(spark: SparkSession, raw: DataFrame, target: str, exact_median
     return paths
 
 
+def read_metric(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One stored dataset, in its stated order (key ascending for calendar
+    metrics, count descending then key for the ranked ones)."""
+    spec = next(s for s in M.ACCIDENT_METRICS if s.name == name)
+    df = spark.read.parquet(f"{target.rstrip('/')}/{name}.parquet")
+    key = df.columns[0]
+    if spec.ranked:
+        return df.orderBy(F.col(M.COUNT).desc(), F.col(key).asc_nulls_first())
+    return df.orderBy(F.col(key).asc_nulls_first())
+
+
 def read_metrics(spark: SparkSession, target: str, specs=M.ACCIDENT_METRICS,
                  count_name: str = M.COUNT) -> DataFrame:
     """The stored datasets in long form: metric, label (key as text), count."""

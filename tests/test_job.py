@@ -27,6 +27,7 @@ def test_job_writes_eight_ordered_datasets(spark, data_dir):
     assert report.raw_rows == 12120 and report.kept_rows > 0
     years = [r.Year for r in spark.read.parquet(f"{target}/accidents_by_year.parquet").collect()]
     assert years == sorted(years)
+    assert [r.Year for r in J.read_metric(spark, target, "accidents_by_year").collect()] == years
     top = [tuple(r) for r in spark.read.parquet(f"{target}/top_states.parquet").collect()]
     assert len(top) == 10
     assert top == sorted(top, key=lambda r: (-r[1], r[0]))
