@@ -25,18 +25,23 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_PRIVATE_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir``. Only when the session names none (a
-    local test session) is a private folder created and recorded, so later
-    calls in the same session agree.
+    local test session) is a private folder created, once per Spark context,
+    and registered as the context's checkpoint directory.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="crashframe-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    sc = spark.sparkContext
+        root = _PRIVATE_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="crashframe-ckpt-")
+            _PRIVATE_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

@@ -17,7 +17,7 @@ from crashframe.operators import changes as CH
 from crashframe.operators import clean as C
 from crashframe.operators import metrics as M
 from crashframe.plans.job import KEY_TYPES, write_metric
-from crashframe.session import use_utc
+from crashframe.session import checkpoint_root, use_utc
 from crashframe.sources.tables import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA, UPDATE_SCHEMA
 from crashframe.streaming import versioned
 
@@ -195,6 +195,7 @@ def merge_changes(batch: DataFrame, table: str, n_buckets: int = 64) -> None:
     (at most one row per changed id) and cached while the merge runs.
     """
     spark = batch.sparkSession
+    checkpoint_root(spark)
     state_path, current_path = f"{table}/latest", f"{table}/current"
     meta = ["received_at", "update_id", "op"]
     incoming = CH.latest_changes(batch).withColumn("bucket", _bucket(n_buckets)).persist()
@@ -261,6 +262,7 @@ def merge_history(batch: DataFrame, table: str, n_buckets: int = 64) -> None:
     re-delivered changes collapse on ``update_id``, so replays are harmless.
     """
     spark = batch.sparkSession
+    checkpoint_root(spark)
     incoming = batch.select(*HISTORY_CHANGE_COLUMNS).withColumn("bucket", _bucket(n_buckets))
     touched = incoming.select("bucket").distinct()
     if versioned_exists(spark, table):
