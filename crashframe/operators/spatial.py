@@ -75,6 +75,7 @@ def connected_hotspots(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def hotspot_cells(df: DataFrame, min_rows: int = 10) -> DataFrame:
     """Busy cells with their hotspot's smallest cell, size and rows."""
+    checkpoint_root(df.sparkSession)
     cells = busy_cells(df, min_rows).checkpoint(eager=True)
     labels = connected_hotspots(cells)
     joined = cells.join(labels, on=CELL)
