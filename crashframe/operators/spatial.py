@@ -5,8 +5,9 @@ components are found by min-label propagation with pointer jumping: every
 busy cell starts labelled by itself, each round takes the smallest label
 among its touching cells and then the label of that label, until no label
 changes. All steps are equi-joins and grouped minima over the busy cells, so
-the work is spread by cell key and the number of rounds grows with the
-logarithm of a hotspot's extent rather than its diameter.
+the work is spread by cell key; the label-of-label step lets labels travel
+much further than one cell per round, so long chains settle in far fewer
+rounds than their length. Each round is checkpointed to keep lineage short.
 
 ``kmeans_centres`` clusters accident positions with Spark ML's k-means.
 """
