@@ -576,7 +576,7 @@ def streaming_top_states(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     sink, ckpt = _stream_dirs(spark, "hourly_counts")
     ST.run_hourly_counts(ST.accident_stream(spark, folder, "accidents.parquet"), sink, ckpt)
-    return ST.read_versions(spark, sink, ST.HOURLY_SCHEMA)
+    return ST.read_hourly(spark, sink)
 
 
 def streaming_watermark_counts(spark: SparkSession, folder: str) -> DataFrame:

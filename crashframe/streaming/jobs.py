@@ -91,15 +91,14 @@ def run_top_states(stream: DataFrame, sink: str, checkpoint: str, k: int = 10) -
     _run(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
 
 
-HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, state string, Total_Accidents bigint"
-
-
 def run_hourly_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Counts per (hour window, state); late rows update already stored windows.
 
     No watermark: rows arriving months late must still count, so window
-    state is kept for the whole stream (one entry per hour and state).
-    Each batch carries only updated windows, merged into the stored table.
+    state is kept for the whole stream (one entry per hour and state). Each
+    batch carries the updated windows with their full counts; the stored
+    table is partitioned by month of the window and only the months a batch
+    touches are rewritten, so a replayed batch writes the same rows again.
     """
     kept = _kept_enriched(stream)
     counts = kept.groupBy(F.window("start_time", "1 hour").alias("w"), "state").agg(
@@ -110,14 +109,27 @@ def run_hourly_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = versioned.read_latest(spark, sink, HOURLY_SCHEMA, before=batch_id)
-        kept_prev = previous.join(batch.select("window_start", "state"),
-                                  on=["window_start", "state"], how="left_anti")
-        versioned.write(kept_prev.unionByName(batch), sink, batch_id)
+        checkpoint_root(spark)
+        fresh = batch.withColumn("month", F.date_format("window_start", "yyyyMM").cast("int"))
+        if versioned_exists(spark, sink):
+            touched = fresh.select("month").distinct()
+            stored = spark.read.parquet(sink).join(touched, on="month", how="left_semi")
+            merged = stored.join(fresh.select("window_start", "state"), on=["window_start", "state"],
+                                 how="left_anti").unionByName(fresh)
+            # Materialise before overwriting the months this plan reads.
+            merged = merged.checkpoint(eager=True)
+        else:
+            merged = fresh
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("month").parquet(sink)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
+def read_hourly(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(sink).select("window_start", "window_end", "state", M.COUNT)
+
+
 DAILY_SCHEMA = "day date, state string, Total_Accidents bigint"
 
 

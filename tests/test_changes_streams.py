@@ -109,9 +109,10 @@ def test_streams_survive_restarts_and_match_batch(spark, folder):
         [tuple(r) for r in catalog.top_states(spark, folder).collect()]
 
     ST.run_hourly_counts(ST.accident_stream(spark, feed), f"{base}/hc", f"{base}/hc_ckpt")
-    hourly = ST.read_versions(spark, f"{base}/hc", ST.HOURLY_SCHEMA)
+    hourly = ST.read_hourly(spark, f"{base}/hc")
+    assert _sorted(hourly) == _sorted(catalog.streaming_hourly_counts(spark, folder))
     assert hourly.agg(F.sum("Total_Accidents")).first()[0] == catalog.ingest_profile(spark, folder).first().clean_rows
-    assert versioned.versions(spark, f"{base}/hc") == [0, 1, 2]
+    assert versioned.versions(spark, f"{base}/tc") == [0, 1, 2]
 
     # Dedupe: a second run over the same files passes nothing new.
     for _ in range(2):
