@@ -398,3 +398,50 @@ SELECT date_trunc('hour', start_time) AS window_start,
        date_trunc('hour', start_time) + INTERVAL 1 HOUR AS window_end,
        state, count(*) AS "Total_Accidents"
 FROM kept GROUP BY ALL""")
+
+
+# Column names and kinds of a raw accident report, in stored order.
+_RAW_COLUMNS = [c.strip() for c in _ACCIDENT_COLUMNS.split(",")]
+_DOUBLE_COLUMNS = [c for c in _NUMERIC if c != "severity"]
+
+
+def _raw_audit(c: str) -> str:
+    nan = f"count(*) FILTER (WHERE isnan({c}))" if c in _DOUBLE_COLUMNS else "0"
+    return (f"SELECT 'raw' AS stage, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+            f"CAST({nan} AS BIGINT) AS nan_count FROM accidents")
+
+
+def _clean_audit(c: str) -> str:
+    if c in ("start_time", "end_time"):
+        nulls = f"count(*) FILTER (WHERE {c[:-5]}_ts IS NULL)"
+    elif c in _NUMERIC:
+        # Imputation fills every null unless the column has no value at all.
+        nulls = (f"CASE WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))) = 0 "
+                 f"THEN count(*) FILTER (WHERE {c} IS NULL) ELSE 0 END")
+    else:
+        nulls = f"count(*) FILTER (WHERE {c} IS NULL)"
+    nan = f"count(*) FILTER (WHERE isnan({c}))" if c in _DOUBLE_COLUMNS else "0"
+    return (f"SELECT 'clean' AS stage, '{c}' AS column_name, CAST({nulls} AS BIGINT) AS null_count, "
+            f"CAST({nan} AS BIGINT) AS nan_count FROM kept_all")
+
+
+NULL_AUDIT_SQL = f"""
+WITH parsed AS (
+  SELECT *, {_parse('start_time')} AS start_ts, {_parse('end_time')} AS end_ts FROM accidents),
+kept_all AS (
+  SELECT * FROM parsed
+  WHERE start_ts IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND severity IS NOT NULL)
+""" + " UNION ALL ".join(
+    [_raw_audit(c) for c in _RAW_COLUMNS]
+    + [_clean_audit(c) for c in _RAW_COLUMNS]
+    + [f"SELECT 'clean', '{d}', CAST(0 AS BIGINT), CAST(0 AS BIGINT)"
+       for d in ["Year", "Month", "Hour", "DayOfWeek", "Time_Period", "Severity_Category"]]
+)
+
+NUMERIC_COLUMNS_SQL = """
+SELECT CAST(position AS INTEGER) AS position, column_name, data_type FROM (
+  SELECT row_number() OVER () AS position, column_name,
+         CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                          WHEN 'FLOAT' THEN 'float' END AS data_type
+  FROM (DESCRIBE accidents))
+WHERE data_type IS NOT NULL"""
