@@ -17,9 +17,9 @@ few passes of small, fully mergeable count aggregates:
    range and the rows before it are added to ``below``.
 3. A search ends when its range holds one distinct value (that value is
    the answer) or, in approximate mode, when the chosen bin is so small that
-   its smallest value lies within the rank tolerance. Searches still open
-   after ``max_passes`` finish exactly by numbering the few remaining
-   candidate rows of each search.
+   its smallest value lies within the rank tolerance. A search with few
+   candidate rows left (``FINISH_ROWS``) is finished exactly by numbering
+   them, as are searches still open after ``max_passes``.
 
 Every pass strictly shrinks the candidate set of an open search, so a
 search holding most of the table reaches its answer in a handful of scans.
@@ -40,6 +40,9 @@ from crashframe.session import checkpoint_root
 VALUE = "value"
 BROADCAST_SEARCH_LIMIT = 200_000
 COLLECT_LIMIT = 10_000
+# A search with at most this many candidate rows left is finished by
+# numbering them rather than by another histogram pass.
+FINISH_ROWS = 20_000
 
 
 def _valid(c):
@@ -79,6 +82,7 @@ def lower_quantiles(
     buckets: int = 2048,
     max_passes: int = 8,
     persist: bool = True,
+    finish_rows: int = FINISH_ROWS,
 ) -> DataFrame:
     """Per group and quantile, the value at rank ceil(q * n) of its values.
 
@@ -114,50 +118,34 @@ def lower_quantiles(
         stats.withColumn("quantile", F.explode(qs))
         .withColumn("target", _target_rank(exact))
         .withColumn("below", F.lit(0).cast("bigint"))
+        .withColumn("cands", F.col("n"))
         .withColumn("done", (F.col("n") == 0) | (F.col("lo") == F.col("hi")))
         .withColumn("answer", F.when(F.col("lo") == F.col("hi"), F.col("lo")))
-        .select(*keys, "n", "target", "lo", "hi", "below", "done", "answer")
+        .select(*STATE_COLUMNS(keys)),
+        finish_rows,
     )
 
     for _ in range(max_passes):
         if state.n_open == 0:
             break
-        open_ = state.df.where(~F.col("done")).select(*keys, "n", "target", "lo", "hi", "below")
-        if state.n_open <= BROADCAST_SEARCH_LIMIT:
-            open_ = F.broadcast(open_)
-        cand = _join_groups(values, open_, groups).where(
-            (F.col(VALUE) >= F.col("lo")) & (F.col(VALUE) <= F.col("hi"))
-        )
-        hist = cand.withColumn(
-            "b", _bucket(F.col(VALUE), F.col("lo"), F.col("hi"), buckets)
-        ).groupBy(*keys, "n", "target", "below", "b").agg(
-            F.count(F.lit(1)).alias("c"),
-            F.min(VALUE).alias("bmin"),
-            F.max(VALUE).alias("bmax"),
-        )
-        w = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-        hist = hist.withColumn("cum", F.col("below") + F.sum("c").over(w))
-        chosen = hist.where(
-            (F.col("cum") - F.col("c") < F.col("target")) & (F.col("target") <= F.col("cum"))
-        )
-        close_enough = F.lit(False)
-        if not exact:
-            close_enough = F.col("c") <= F.floor(F.col("n") * (rank_tolerance / 2))
-        finished = (F.col("bmin") == F.col("bmax")) | close_enough
-        updated = chosen.select(
-            *keys,
-            "n",
-            "target",
-            F.col("bmin").alias("lo"),
-            F.col("bmax").alias("hi"),
-            (F.col("cum") - F.col("c")).alias("below"),
-            finished.alias("done"),
-            F.when(finished, F.col("bmin")).alias("answer"),
-        )
-        state = _settle(state.df.where(F.col("done")).unionByName(updated))
+        parts = [state.df.where(F.col("done"))]
+        is_open = ~F.col("done")
+        if state.n_small:
+            # Few candidates left: number them and read off the target rank.
+            small = state.df.where(is_open & (F.col("cands") <= finish_rows))
+            parts.append(_finish_by_numbering(values, small, groups, keys))
+        if state.n_large:
+            large = state.df.where(is_open & (F.col("cands") > finish_rows))
+            parts.append(_histogram_pass(values, large, groups, keys, state.n_large, buckets,
+                                         exact, rank_tolerance))
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        state = _settle(merged, finish_rows)
     else:
         if state.n_open > 0:
-            state = _settle(_finish_by_numbering(values, state.df, groups, keys))
+            rest = _finish_by_numbering(values, state.df.where(~F.col("done")), groups, keys)
+            state = _settle(state.df.where(F.col("done")).unionByName(rest), finish_rows)
 
     result = state.df.select(
         *[g for g in groups if g != "__all"],
@@ -170,15 +158,59 @@ def lower_quantiles(
     return result
 
 
+def STATE_COLUMNS(keys):
+    return [*keys, "n", "target", "lo", "hi", "below", "cands", "done", "answer"]
+
+
+def _histogram_pass(values, searches, groups, keys, n_searches, buckets, exact, rank_tolerance):
+    """One pass: per open search, count rows, min and max per bin of [lo, hi]
+    and keep the bin holding the target rank."""
+    open_ = searches.select(*keys, "n", "target", "lo", "hi", "below")
+    if n_searches <= BROADCAST_SEARCH_LIMIT:
+        open_ = F.broadcast(open_)
+    cand = _join_groups(values, open_, groups).where(
+        (F.col(VALUE) >= F.col("lo")) & (F.col(VALUE) <= F.col("hi"))
+    )
+    hist = cand.withColumn(
+        "b", _bucket(F.col(VALUE), F.col("lo"), F.col("hi"), buckets)
+    ).groupBy(*keys, "n", "target", "below", "b").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.min(VALUE).alias("bmin"),
+        F.max(VALUE).alias("bmax"),
+    )
+    w = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("cum", F.col("below") + F.sum("c").over(w))
+    chosen = hist.where(
+        (F.col("cum") - F.col("c") < F.col("target")) & (F.col("target") <= F.col("cum"))
+    )
+    close_enough = F.lit(False)
+    if not exact:
+        close_enough = F.col("c") <= F.floor(F.col("n") * (rank_tolerance / 2))
+    finished = (F.col("bmin") == F.col("bmax")) | close_enough
+    return chosen.select(
+        *keys,
+        "n",
+        "target",
+        F.col("bmin").alias("lo"),
+        F.col("bmax").alias("hi"),
+        (F.col("cum") - F.col("c")).alias("below"),
+        F.col("c").alias("cands"),
+        finished.alias("done"),
+        F.when(finished, F.col("bmin")).alias("answer"),
+    )
+
+
 class _State:
     """The per-search table, materialised so each pass starts from fresh lineage."""
 
-    def __init__(self, df: DataFrame, n_open: int):
+    def __init__(self, df: DataFrame, n_open: int, n_small: int):
         self.df = df
         self.n_open = n_open
+        self.n_small = n_small
+        self.n_large = n_open - n_small
 
 
-def _settle(df: DataFrame) -> _State:
+def _settle(df: DataFrame, finish_rows: int) -> _State:
     """Materialise the search table.
 
     It holds one row per (group, quantile). Up to ``COLLECT_LIMIT`` rows
@@ -188,9 +220,12 @@ def _settle(df: DataFrame) -> _State:
     rows = df.limit(COLLECT_LIMIT + 1).collect()
     if len(rows) <= COLLECT_LIMIT:
         local = df.sparkSession.createDataFrame(rows, df.schema)
-        return _State(local, sum(1 for r in rows if not r["done"]))
+        open_rows = [r for r in rows if not r["done"]]
+        return _State(local, len(open_rows), sum(1 for r in open_rows if r["cands"] <= finish_rows))
     stored = df.checkpoint(eager=True)
-    return _State(stored, stored.where(~F.col("done")).count())
+    is_open = ~F.col("done")
+    return _State(stored, stored.where(is_open).count(),
+                  stored.where(is_open & (F.col("cands") <= finish_rows)).count())
 
 
 def _join_groups(values: DataFrame, searches: DataFrame, groups, how: str = "inner") -> DataFrame:
@@ -203,9 +238,13 @@ def _join_groups(values: DataFrame, searches: DataFrame, groups, how: str = "inn
     return joined.drop(*[f"__s_{g}" for g in groups])
 
 
-def _finish_by_numbering(values, state, groups, keys) -> DataFrame:
-    """Exact answers for open searches by numbering their remaining rows."""
-    open_ = state.where(~F.col("done")).select(*keys, "target", "lo", "hi", "below")
+def _finish_by_numbering(values, searches, groups, keys) -> DataFrame:
+    """Exact answers for the given open searches by numbering their candidates.
+
+    Each search numbers only the rows still inside its [lo, hi] range, so a
+    task sorts at most the candidates of the searches it holds.
+    """
+    open_ = searches.select(*keys, "target", "lo", "hi", "below")
     cand = _join_groups(values, open_, groups).where(
         (F.col(VALUE) >= F.col("lo")) & (F.col(VALUE) <= F.col("hi"))
     )
@@ -215,13 +254,12 @@ def _finish_by_numbering(values, state, groups, keys) -> DataFrame:
         .where(F.col("r") == F.col("target"))
         .select(*keys, F.col(VALUE).alias("picked"))
     )
-    resolved = (
-        _join_groups(state.where(~F.col("done")), picked, keys, how="left")
+    return (
+        _join_groups(searches, picked, keys, how="left")
         .withColumn("answer", F.col("picked"))
         .withColumn("done", F.lit(True))
-        .drop("picked")
+        .select(*STATE_COLUMNS(keys))
     )
-    return state.where(F.col("done")).unionByName(resolved)
 
 
 def column_quantiles(

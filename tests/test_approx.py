@@ -78,14 +78,18 @@ def test_approx_duration_quantiles_rank_bound(spark, data_dir):
         assert _within(v, r.minutes, r.quantile)
 
 
-def test_quantiles_on_skewed_and_odd_values(spark):
+@pytest.mark.parametrize("finish_rows", [0, 50, 20_000])
+def test_quantiles_on_skewed_and_odd_values(spark, finish_rows):
     # Made-up values: one value holds most rows, plus extremes, NaN and nulls.
     nan = float("nan")
-    values = [5.0] * 700 + [float(i) for i in range(300)] + [1e308, -1e308, nan, None]
+    values = [5.0] * 700 + [float(i) for i in range(300)] + [i / 7 for i in range(500)]
+    values += [1e308, -1e308, nan, None]
     df = spark.createDataFrame([("g", v) for v in values] + [("empty", None)], "g string, value double")
-    got = {(r.g, r.quantile): r for r in lower_quantiles(df, ["g"], [0.1, 0.5, 0.99]).collect()}
+    qs = [0.1, 0.5, 0.9, 0.99]
+    got = {(r.g, r.quantile): r for r in
+           lower_quantiles(df, ["g"], qs, buckets=16, finish_rows=finish_rows).collect()}
     clean = np.sort(np.array([v for v in values if v is not None and not math.isnan(v)]))
-    for q in (0.1, 0.5, 0.99):
+    for q in qs:
         assert got[("g", q)].value == clean[math.ceil(q * len(clean)) - 1]
         assert got[("empty", q)].value is None and got[("empty", q)].n_values == 0
 
