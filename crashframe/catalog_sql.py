@@ -445,3 +445,34 @@ SELECT CAST(position AS INTEGER) AS position, column_name, data_type FROM (
                           WHEN 'FLOAT' THEN 'float' END AS data_type
   FROM (DESCRIBE accidents))
 WHERE data_type IS NOT NULL"""
+
+# Number text accepted as int/bigint (before the range check) and as double.
+_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)$|^NaN$"
+
+CSV_SCHEMA_INFERENCE_SQL = f"""
+WITH header AS (
+  SELECT string_split(line, ',') AS names FROM accident_csv
+  WHERE line_no = 1 ORDER BY file_name LIMIT 1),
+data AS (
+  SELECT regexp_extract_all(line || ',', '("[^"]*"|[^,"]*),', 1) AS fields
+  FROM accident_csv WHERE line_no > 1 AND line <> ''),
+cells AS (
+  SELECT pos, trim(coalesce(fields[pos], ''), '"') AS v
+  FROM (SELECT fields, unnest(range(1, len(names) + 1)) AS pos FROM data, header)),
+flags AS (
+  SELECT pos,
+    count(*) FILTER (WHERE v <> '') AS n,
+    count(*) FILTER (WHERE v <> '' AND NOT (regexp_matches(v, '{_INTEGER_TEXT}')
+                     AND try_cast(v AS INTEGER) IS NOT NULL)) AS bad_int,
+    count(*) FILTER (WHERE v <> '' AND NOT (regexp_matches(v, '{_INTEGER_TEXT}')
+                     AND try_cast(v AS BIGINT) IS NOT NULL)) AS bad_bigint,
+    count(*) FILTER (WHERE v <> '' AND NOT regexp_matches(v, '{_DECIMAL_TEXT}')) AS bad_double,
+    count(*) FILTER (WHERE v <> '' AND ({_parse('v')}) IS NULL) AS bad_timestamp,
+    count(*) FILTER (WHERE v <> '' AND lower(v) NOT IN ('true', 'false')) AS bad_boolean
+  FROM cells GROUP BY pos)
+SELECT CAST(pos AS INTEGER) AS position, names[pos] AS column_name,
+  CASE WHEN n = 0 THEN 'string' WHEN bad_int = 0 THEN 'int' WHEN bad_bigint = 0 THEN 'bigint'
+       WHEN bad_double = 0 THEN 'double' WHEN bad_timestamp = 0 THEN 'timestamp'
+       WHEN bad_boolean = 0 THEN 'boolean' ELSE 'string' END AS inferred_type
+FROM flags, header"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashframe.functions.columns import hours_between, parse_time
+from crashframe.session import checkpoint_root
 from crashframe.sources.tables import ACCIDENT_COLUMNS
 
 
@@ -63,9 +64,16 @@ def sequence_by_key(df: DataFrame, key: str, order: list[str], partitions: int |
     offset, its key's total and the first value of the following slice.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     first = order[0]
-    sliced = df.repartitionByRange(n, key, *order).withColumn("__slice", F.spark_partition_id())
+    # The slice a row lands in depends on sampled range bounds, so it is fixed
+    # once, in a checkpoint, before the numbering and the summary read it.
+    sliced = (
+        df.repartitionByRange(n, key, *order)
+        .withColumn("__slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = Window.partitionBy("__slice", key).orderBy(*order)
     numbered = (
         sliced.withColumn("__local", F.row_number().over(local))

@@ -1,4 +1,4 @@
-"""Each catalog query equals its DuckDB reference SQL on the sf0.01 tables."""
+"""Each catalog query equals its DuckDB reference SQL on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -22,9 +22,10 @@ PAIRS.update({
 })
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, data_dir, name):
-    folder = f"{data_dir}/sf0.01"
+def test_matches_reference_sql(spark, data_dir, name, tables):
+    folder = f"{data_dir}/{tables}"
     got = getattr(catalog, name)(spark, folder)
     cols, expected = duck(folder, PAIRS[name])
     assert got.columns == cols, (got.columns, cols)
