@@ -182,3 +182,20 @@ def test_hotspots_follow_long_chains(spark):
         spots[(r.hotspot_lat, r.hotspot_lng)].add((r.cell_lat, r.cell_lng))
     assert sorted(len(v) for v in spots.values()) == [1, 40]
     assert (0, 0) in spots
+
+
+def test_approximate_search_without_numbering(spark, data_dir, kept_numeric):
+    from crashframe.operators.quantiles import column_quantiles
+
+    cols, vals = kept_numeric
+    k = C.kept_rows(catalog.raw_accidents(spark, f"{data_dir}/sf0.01"))
+    qs = [0.25, 0.5, 0.75]
+    rows = column_quantiles(k, cols, quantiles=qs, exact=False).collect()
+    assert len(rows) == len(cols) * len(qs)
+    forced = lower_quantiles(
+        C.kept_rows(catalog.raw_accidents(spark, f"{data_dir}/sf0.01"))
+        .select(F.lit("temperature_f").alias("column_name"), F.col("temperature_f").alias("value")),
+        ["column_name"], qs, exact=False, finish_rows=0, buckets=64,
+    ).collect()
+    for r in rows + forced:
+        assert _within(vals[r.column_name], r.value, r.quantile)
