@@ -126,3 +126,17 @@ def test_job_reads_csv_report_files(spark, data_dir):
     J.run_metrics(spark, with_table_names(catalog.csv_ingest(spark, folder)), from_lines)
     assert _long(spark, from_files) == _long(spark, from_lines)
     assert report.kept_rows > 0
+
+
+def test_csv_reader_options_pass_through(spark):
+    from crashframe.sources.tables import read_csv
+
+    folder = tempfile.mkdtemp(prefix="csv-opts-")
+    with open(os.path.join(folder, "reports.csv"), "w") as fh:
+        fh.write('ID,Severity,Note\nA-1,2,"two\nlines"\nA-2,3\nA-3,4,x,extra\n')
+    plain = read_csv(spark, folder, schema="ID string, Severity int, Note string")
+    multi = read_csv(spark, folder, schema="ID string, Severity int, Note string", multiLine="true")
+    rows = {r.ID: r for r in multi.collect()}
+    assert rows["A-1"].Note == "two\nlines"
+    assert rows["A-2"].Note is None and rows["A-3"].Note == "x"
+    assert plain.count() == 4  # the quoted newline splits the record without multiLine
