@@ -1,24 +1,22 @@
 """Accident hotspots on a map grid.
 
-``hotspot_cells`` groups busy 0.01-degree cells into connected hotspots. The
-components are found by min-label propagation with pointer jumping: every
-busy cell starts labelled by itself, each round takes the smallest label
-among its touching cells and then the label of that label, until no label
-changes. All steps are equi-joins and grouped minima over the busy cells, so
-the work is spread by cell key; the label-of-label step lets labels travel
-much further than one cell per round, so long chains settle in far fewer
-rounds than their length. Each round is checkpointed to keep lineage short.
+``hotspot_cells`` groups busy 0.01-degree cells into connected hotspots: cells
+that touch are linked, and each hotspot is a connected component of the links,
+named by its smallest cell.
 
 ``kmeans_centres`` clusters accident positions with Spark ML's k-means.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashframe.operators.components import connected_components
 from crashframe.session import checkpoint_root
 
 CELL = ["cell_lat", "cell_lng"]
@@ -48,30 +46,13 @@ def _neighbour_edges(cells: DataFrame) -> DataFrame:
     return probes.join(targets, on=["n_lat", "n_lng"])
 
 
-def connected_hotspots(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_hotspots(cells: DataFrame, on_round: Callable[[int], None] | None = None) -> DataFrame:
     """Per busy cell, the smallest cell (by lat, then lng) of its hotspot."""
-    checkpoint_root(cells.sparkSession)
-    edges = _neighbour_edges(cells).checkpoint(eager=True)
-    labels = cells.select(*CELL, F.struct(*CELL).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nb = labels.select(F.col("cell_lat").alias("n_lat"), F.col("cell_lng").alias("n_lng"),
-                           F.col("label").alias("nl"))
-        propagated = edges.join(nb, on=["n_lat", "n_lng"]).groupBy(*CELL).agg(F.min("nl").alias("l1"))
-        hop = propagated.select(F.col("cell_lat").alias("h_lat"), F.col("cell_lng").alias("h_lng"),
-                                F.col("l1").alias("l2"))
-        jumped = (
-            propagated.join(hop, (F.col("l1.cell_lat") == F.col("h_lat")) & (F.col("l1.cell_lng") == F.col("h_lng")), "left")
-            .select(*CELL, F.least(F.col("l1"), F.coalesce(F.col("l2"), F.col("l1"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), on=CELL)
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    edges = _neighbour_edges(cells).select(F.struct(*CELL).alias("cell"), F.struct(
+        F.col("n_lat").alias("cell_lat"), F.col("n_lng").alias("cell_lng")).alias("touching"))
+    groups = connected_components(edges, on_round)
+    return cells.select(*CELL, F.struct(*CELL).alias("node")).join(groups, "node", "left").select(
+        *CELL, F.coalesce("component", "node").alias("label"))
 
 
 def hotspot_cells(df: DataFrame, min_rows: int = 10) -> DataFrame:

@@ -3,13 +3,14 @@
 Every job in this package reads time text as UTC wall-clock time, so the
 session time zone must be UTC. Jobs that need durable scratch space (cut
 lineage, streaming checkpoints, written results of a query) put it under the
-folder the cluster names in ``spark.checkpoint.dir``; a private default is set
-only when the session has none, as in local tests.
+folder the cluster names in ``spark.checkpoint.dir``; only when the session has
+none do they choose one on its default file system.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -28,20 +29,30 @@ def use_utc(spark: SparkSession) -> SparkSession:
 _PRIVATE_ROOTS: dict[str, str] = {}
 
 
+def _default_root(spark: SparkSession) -> str:
+    """A folder that every executor of the session can reach."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getUri().getScheme() != "file":
+        return f"{fs.getHomeDirectory()}/.crashframe"
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return tempfile.mkdtemp(prefix="crashframe-ckpt-")
+    raise RuntimeError(f"Set {CHECKPOINT_CONF} to a folder that all executors share")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir``. Only when the session names none (a
-    local test session) is a private folder created, once per Spark context,
-    and registered as the context's checkpoint directory.
+    Read from ``spark.checkpoint.dir``. When the session names none, it is a
+    folder on the default file system; a folder on the local disk is taken only
+    if driver and executors are one process.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = _PRIVATE_ROOTS.get(sc.applicationId)
         if root is None:
-            root = tempfile.mkdtemp(prefix="crashframe-ckpt-")
-            _PRIVATE_ROOTS[sc.applicationId] = root
+            root = _PRIVATE_ROOTS[sc.applicationId] = _default_root(spark)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
