@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from crashframe.llm.text import filled, single_spaced
 from crashframe.session import scratch_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives on disk, and a task closes its store when it is done, so open stores don't add up.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 ROW = "struct<id:bigint,tag:bigint,locator:string>"
 
 
@@ -72,8 +75,9 @@ def exact_groups(
 def _stream_groups(feed: DataFrame, base: str) -> DataFrame:
     """(digest, first, group_size) after the stream has read the whole feed."""
     spark = feed.sparkSession
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         (
             spark.readStream.schema(feed.schema).parquet(f"{base}/feed")
@@ -84,7 +88,8 @@ def _stream_groups(feed: DataFrame, base: str) -> DataFrame:
             .start().awaitTermination()
         )
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     schema = f"digest string, first {ROW}, group_size bigint, delivery bigint"
     if not feed.isEmpty():
         changes = spark.read.schema(schema).parquet(f"{base}/groups")
