@@ -50,6 +50,14 @@ def _strings(values: list[str]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<string>")
 
 
+def _spaces(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+
+
+def _names(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
 def _template_prefixes(padded: DataFrame, templates: list[tuple[str, str]], containment: float) -> tuple[list[str], list[dict]]:
     """Template words, rarest first, and a row for each prefix word."""
     sets = [(label, _words(text)) for label, text in templates]
@@ -108,7 +116,6 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.collect_set("label").alias("found"), F.max("containment").alias("best"))
     words = F.trim(F.regexp_replace(ascii_lower(filled(text_column)), BETWEEN, " "))
     padded = F.col("padded")
-    spaces = lambda text: F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
     places = [F.when(padded.contains(f" {p} "), F.regexp_count(padded, F.lit(f"(?= {p} )"))).otherwise(0) for p in PHRASES]
     any_phrase = f" (?:{'|'.join(PHRASES)}) "
     base = (
@@ -116,19 +123,18 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                     F.concat(F.lit(" "), words, F.lit(" ")).alias("padded"))
         .select(
             "doc_id", "text_hash",
-            F.when(padded == "  ", 0).otherwise(spaces(padded) - 1).cast("bigint").alias("n_words"),
+            F.when(padded == "  ", 0).otherwise(_spaces(padded) - 1).cast("bigint").alias("n_words"),
             sum(places[1:], places[0]).cast("bigint").alias("n_base"),
-            F.when(padded.contains(" license "), spaces(F.regexp_extract(padded, f"(?s)^(.*?){any_phrase}", 1))).cast("bigint").alias("first_word"),
-            F.when(padded.contains(" license "), spaces(F.regexp_extract(padded, f"(?s)^(.*){any_phrase}", 1))).cast("bigint").alias("last_word"),
+            F.when(padded.contains(" license "), _spaces(F.regexp_extract(padded, f"(?s)^(.*?){any_phrase}", 1))).cast("bigint").alias("first_word"),
+            F.when(padded.contains(" license "), _spaces(F.regexp_extract(padded, f"(?s)^(.*){any_phrase}", 1))).cast("bigint").alias("last_word"),
             F.array_compact(F.array(*(F.when(padded.contains(f" {p} "), F.lit(label)) for p, label in PHRASES.items()))).alias("base"),
         )
     )
     joined = base.alias("b").join(found.alias("f"), F.col("b.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("b.text_hash") == F.col("f.text_hash")), "left")
-    names = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     some = F.col("n_base") > 0
     return joined.select(
         "b.doc_id", "n_words", "n_base", F.when(some, F.col("first_word")).alias("first_word"),
-        F.when(some, F.col("last_word")).alias("last_word"), names(F.col("base")).alias("base_labels"),
-        names(F.concat("base", F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
+        F.when(some, F.col("last_word")).alias("last_word"), _names(F.col("base")).alias("base_labels"),
+        _names(F.concat("base", F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
         F.when(some, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from crashframe.llm.byte_pairs import decode, digests, encode, read_tokenizer
 from crashframe.llm.exact_dedup import exact_groups
+from crashframe.llm.licenses import scan_licences
+from crashframe.llm.sharding import shard_by_size
 from crashframe.llm.simhash import near_duplicate_groups
 from crashframe.llm.text import read_table
 
@@ -28,3 +30,14 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     tokenizer = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return digests(decode(encode(read_table(spark, folder, "documents"), tokenizer), tokenizer))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt into sixteen shards of nearly equal bytes."""
+    return shard_by_size(read_table(spark, folder, "documents"), shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licences(read_table(spark, folder, "documents"))

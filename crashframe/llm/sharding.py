@@ -36,7 +36,7 @@ def _longs(values: list[int]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
 
 
-def _draw(rows: DataFrame, share: Column | float, seed: int) -> list[tuple[int, int]]:
+def _draw(rows: DataFrame, share: float, seed: int) -> list[tuple[int, int]]:
     """Places of the records drawn, each with the chance ``size * share``."""
     drawn = rows.where(unit_interval(seed, "key", "id") < F.col("size") * share)
     return sorted((r["key"], r["id"]) for r in drawn.select("key", "id").collect())
@@ -86,10 +86,8 @@ def shard_by_size(docs: DataFrame, shards: int = 16, id_column: str = "doc_id",
     total = rows.agg(F.sum("size")).first()[0] or 1
     splitters = _draw(rows, RANGES * DRAWS / total, 1)[DRAWS::DRAWS]
     mean = total / RANGES
-    if full := {k: v for k, (v, _) in _measure(rows, splitters).items() if v > 2 * mean}:
-        share = F.element_at(F.from_json(F.lit(json.dumps({k: 1 / mean for k in full})), "map<int,double>"), "range")
-        inside = rows.withColumn("range", _range_of(splitters)).where(F.col("range").isin(list(full)))
-        splitters = sorted({*splitters, *_draw(inside, share, 2)})
+    if full := [k for k, (size, _) in _measure(rows, splitters).items() if size > 2 * mean]:
+        splitters = sorted({*splitters, *_draw(rows.where(_range_of(splitters).isin(full)), 1 / mean, 2)})
 
     sizes = _measure(rows, splitters)
     of_range = [sizes.get(k, (0, 0)) for k in range(len(splitters) + 1)]
