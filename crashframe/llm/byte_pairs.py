@@ -1,12 +1,13 @@
 """Byte-pair encoding and decoding of whole texts with a given tokenizer.
 
-A tokenizer cuts a text into words before it applies its merges, and a word's
-ids depend on that word alone. Documents are dealt into blocks of a bounded
-number of bytes. The distinct words of all blocks form one sorted table in
-which each word is encoded a single time; its ids go back to every block that
-holds the word, and a block's documents take them up word by word, in order.
-So the corpus moves once, compressed, and a frequent word costs one row for
-each block instead of one for each occurrence.
+Texts are cut into words before every space between two other characters. A
+byte-level tokenizer never merges across such a place, so a word's ids depend on
+that word alone. Documents are dealt into blocks of a bounded number of bytes.
+The distinct words of all blocks meet in one table, where each word is encoded a
+single time; its ids go back to every block that holds the word, and a block's
+documents take them up word by word, in order. So the corpus moves once,
+compressed, and a frequent word costs one entry for each block instead of one
+for each occurrence.
 
 Decoding joins ids to the pieces of the vocabulary, a table as large as the
 vocabulary whatever the corpus, and puts each text's bytes together.
@@ -16,22 +17,22 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
+import re
+import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crashframe.llm.text import filled
 
-#: The word pattern of byte-level tokenizers, without special tokens.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text in a block; a block's distinct words are held by one task.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 
 def read_tokenizer(path: str) -> str:
@@ -44,21 +45,13 @@ def read_tokenizer(path: str) -> str:
     return content
 
 
-def split_pattern(tokenizer: str) -> tuple[regex.Pattern, regex.Pattern]:
-    """Patterns of the special tokens, in a group, and of the words between them."""
-    special = [regex.escape(t["content"]) for t in json.loads(tokenizer)["added_tokens"]]
-    return regex.compile(f"({'|'.join(special) or '(?!)'})"), regex.compile(WORDS)
-
-
-def split_words(text: str, special: regex.Pattern, words: regex.Pattern) -> list[str]:
-    """The words of a text in order; joined they give the text."""
-    parts = special.split(text)
-    if len(parts) == 1:
-        return words.findall(text)
-    found = []
-    for i, part in enumerate(parts):
-        found += [part] if i % 2 else words.findall(part)
-    return found
+def split_words(text: str) -> tuple[str, list[str]]:
+    """The first word, and the others without the space that each begins with."""
+    if not re.search(r"\s |\s\s", text):
+        first, *others = text.split(" ")
+        return first, others
+    first, *others = re.split(r"(?<=\S)(?= \S)", text)
+    return first, [w[1:] for w in others]
 
 
 def piece_bytes(tokenizer: str) -> list[bytes]:
@@ -87,47 +80,66 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), filled(text_column).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
+    lists = 8 * math.isqrt(blocks) + 1  # parts of the word table
     packed = (
         rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-        .mapInArrow(_pack, "block bigint, doc_id bigint, packed binary").repartition(blocks, "block")
+        .mapInArrow(_pack, "block bigint, packed binary").repartition(blocks, "block")
     )
-    special, words = split_pattern(tokenizer)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, set[str]] = {}
         for batch in batches:
-            for block, text in zip(batch["block"].to_pylist(), _unpack(batch["packed"]), strict=True):
-                found.setdefault(block, set()).update(split_words(text, special, words))
+            for block, rows in zip(batch["block"].to_pylist(), batch["packed"], strict=True):
+                own = found.setdefault(block, set())
+                for text in _thaw(rows)["text"]:
+                    first, others = split_words(text.as_py())
+                    own.update(others)
+                    own.add(f"\n{first}")
         for block, own in found.items():
-            for part in _slices(list(own)):
-                yield pa.record_batch([pa.array([block] * len(part), pa.int64()), pa.array(part, pa.string())], ["block", "word"])
+            parts = [[] for _ in range(lists)]
+            for word in own:
+                parts[zlib.crc32(word.encode()) % lists].append(word)
+            used = [i for i, part in enumerate(parts) if part]
+            frozen = [_freeze(pa.table({"word": sorted(parts[i])})) for i in used]
+            yield pa.record_batch([pa.array(used, pa.int64()), pa.array([block] * len(used), pa.int64()), pa.array(frozen, pa.binary())],
+                                  ["list", "block", "words"])
 
     def word_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, last, ids = Tokenizer.from_str(tokenizer), None, b""
+        model, current, known = Tokenizer.from_str(tokenizer), None, {}
         model.no_truncation()
         model.no_padding()
         for batch in batches:
-            column = batch["word"].to_pylist()
-            new = [w for w, before in zip(column, [last, *column], strict=False) if w != before]
-            encoded = iter(model.encode_batch(new, add_special_tokens=False))
-            out = []
-            for word in column:
-                if word != last:
-                    last, ids = word, np.array(next(encoded).ids, "<i4").tobytes()
-                out.append(ids)
-            yield pa.record_batch([batch["block"], batch["word"], pa.array(out, pa.binary())], ["block", "word", "ids"])
+            for number, block, words in zip(batch["list"].to_pylist(), batch["block"], batch["words"], strict=True):
+                if number != current:
+                    current, known = number, {}
+                own = _thaw(words)["word"].to_pylist()
+                new = [w for w in own if w not in known]
+                spelt = [w[1:] if w[:1] == "\n" else f" {w}" for w in new]
+                for word, found in zip(new, model.encode_batch(spelt, add_special_tokens=False), strict=True):
+                    known[word] = np.array(found.ids, "<i4").tobytes()
+                ids = _freeze(pa.table({"word": own, "ids": pa.array([known[w] for w in own], pa.binary())}))
+                yield pa.record_batch([pa.array([block.as_py()], pa.int64()), pa.array([ids], pa.binary())], ["block", "words"])
 
     def by_position(documents: pa.Table, table: pa.Table) -> pa.Table:
-        ids_of = dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True))
-        found = [b"".join(map(ids_of.__getitem__, split_words(t, special, words))) for t in _unpack(documents["packed"])]
+        ids_of: dict[str, bytes] = {}
+        for rows in table["words"]:
+            part = _thaw(rows)
+            ids_of.update(zip(part["word"].to_pylist(), part["ids"].to_pylist(), strict=True))
+        names, found = [], []
+        for rows in documents["packed"]:
+            part = _thaw(rows)
+            names += part["doc_id"].to_pylist()
+            for text in part["text"]:
+                first, others = split_words(text.as_py())
+                found.append(ids_of[f"\n{first}"] + b"".join(map(ids_of.__getitem__, others)))
         offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
         values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))])
-        return pa.table({"doc_id": documents["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets), values)})
+        return pa.table({"doc_id": pa.array(names, pa.int64()), "ids": pa.ListArray.from_arrays(pa.array(offsets), values)})
 
     table = (
-        packed.mapInArrow(distinct_words, "block bigint, word string")
-        .repartition("word").sortWithinPartitions("word")
-        .mapInArrow(word_ids, "block bigint, word string, ids binary")
+        packed.mapInArrow(distinct_words, "list bigint, block bigint, words binary")
+        .repartition("list").sortWithinPartitions("list")
+        .mapInArrow(word_ids, "block bigint, words binary")
     )
     return packed.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(by_position, "doc_id bigint, ids array<int>")
 
@@ -148,7 +160,7 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
             ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1, found.offset * 8)
             content = memoryview(found.buffers()[2] or b"")
             stops = np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
-            text = [str(content[ends[a]:ends[b]], "utf-8", "replace") for a, b in zip(stops, stops[1:], strict=False)]
+            text = [str(content[ends[a]:ends[b]], "utf-8", "replace") for a, b in pairwise(stops)]
             yield pa.record_batch([batch["doc_id"], ids, pa.array(text, pa.string())], ["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(texts, "doc_id bigint, ids array<int>, text string")
@@ -163,24 +175,29 @@ def digests(decoded: DataFrame) -> DataFrame:
             values = memoryview(ids.values.to_numpy().astype("<u4")).cast("B")
             yield pa.record_batch([
                 batch["doc_id"], pa.array(np.diff(ends).astype(np.int64)),
-                pa.array([hashlib.sha256(values[4 * a:4 * b]).hexdigest() for a, b in zip(ends, ends[1:], strict=False)], pa.string()),
+                pa.array([hashlib.sha256(values[4 * a:4 * b]).hexdigest() for a, b in pairwise(ends)], pa.string()),
                 pa.array([hashlib.sha256(t.as_py().encode()).hexdigest() for t in batch["text"]], pa.string()),
             ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return decoded.mapInArrow(hashed, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
-def _slices(rows: list, size: int = 50_000) -> Iterator[list]:
-    return (rows[i:i + size] for i in range(0, len(rows), size))
+def _freeze(rows: pa.Table) -> bytes:
+    """A table's compressed bytes."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        packed = pa.array([pack(t.as_py().encode()) for t in batch["text"]], pa.binary())
-        yield pa.record_batch([batch["block"], batch["doc_id"], packed], ["block", "doc_id", "packed"])
+def _thaw(frozen: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(frozen.as_buffer()).read_all()
 
 
-def _unpack(column: pa.Array | pa.ChunkedArray) -> Iterator[str]:
-    unpack = zstandard.ZstdDecompressor().decompress
-    return (unpack(x.as_py()).decode() for x in column)
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of a batch, one compressed table for each block."""
+    for batch in batches:
+        rows = pa.table(batch).sort_by("block")
+        blocks, starts = np.unique(rows["block"].to_numpy(), return_index=True)
+        frozen = [_freeze(rows.slice(a, b - a).select(["doc_id", "text"])) for a, b in pairwise([*starts.tolist(), len(rows)])]
+        yield pa.record_batch([pa.array(blocks, pa.int64()), pa.array(frozen, pa.binary())], ["block", "packed"])
