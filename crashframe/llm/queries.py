@@ -13,6 +13,7 @@ from crashframe.llm.licenses import scan_licences
 from crashframe.llm.sharding import shard_by_size
 from crashframe.llm.simhash import near_duplicate_groups
 from crashframe.llm.text import read_table
+from crashframe.llm.winnowing import compare_with_edited
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +42,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return scan_licences(read_table(spark, folder, "documents"))
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, compared with an edit and the next document."""
+    return compare_with_edited(read_table(spark, folder, "documents"))

@@ -42,7 +42,7 @@ def _draw(rows: DataFrame, share: float, seed: int) -> list[tuple[int, int]]:
     return sorted((r["key"], r["id"]) for r in drawn.select("key", "id").collect())
 
 
-def _range_of(splitters: list[tuple[int, int]]) -> Column:
+def range_of(splitters: list[tuple[int, int]]) -> Column:
     """Number of splitters up to a record's place, by binary search."""
     bounds = F.from_json(F.lit(json.dumps([{"key": k, "id": i} for k, i in splitters])), PLACE)
     steps = F.sequence(F.lit(0), F.lit(len(splitters).bit_length()))
@@ -62,10 +62,24 @@ def _range_of(splitters: list[tuple[int, int]]) -> Column:
 
 def _measure(rows: DataFrame, splitters: list[tuple[int, int]]) -> dict[int, tuple[int, int]]:
     """Bytes and records of each range; there are about as many as splitters."""
-    totals = rows.groupBy(_range_of(splitters).alias("range")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+    totals = rows.groupBy(range_of(splitters).alias("range")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
     return {r["range"]: (r["size"], r["n"]) for r in totals.collect()}
 
 
+def size_splitters(rows: DataFrame, total: int, ranges: int) -> list[tuple[int, int]]:
+    """Places that cut records into about ``ranges`` ranges of similar size.
+
+    ``rows`` has ``key``, ``id`` and ``size``, whose sum is ``total``.
+    """
+    if ranges < 2 or not total:
+        return []
+    splitters = _draw(rows, ranges * DRAWS / total, 1)[DRAWS::DRAWS]
+    mean = total / ranges
+    if full := [k for k, (size, _) in _measure(rows, splitters).items() if size > 2 * mean]:
+        splitters = sorted({*splitters, *_draw(rows.where(range_of(splitters).isin(full)), 1 / mean, 2)})
+    return splitters
+
+
 def shard_by_size(docs: DataFrame, shards: int = 16, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) for every record.
 
@@ -84,17 +98,13 @@ def shard_by_size(docs: DataFrame, shards: int = 16, id_column: str = "doc_id",
         F.xxhash64(text).alias("key"),
     ).checkpoint(eager=True)
     total = rows.agg(F.sum("size")).first()[0] or 1
-    splitters = _draw(rows, RANGES * DRAWS / total, 1)[DRAWS::DRAWS]
-    mean = total / RANGES
-    if full := [k for k, (size, _) in _measure(rows, splitters).items() if size > 2 * mean]:
-        splitters = sorted({*splitters, *_draw(rows.where(_range_of(splitters).isin(full)), 1 / mean, 2)})
-
+    splitters = size_splitters(rows, total, RANGES)
     sizes = _measure(rows, splitters)
     of_range = [sizes.get(k, (0, 0)) for k in range(len(splitters) + 1)]
     bytes_before = [0, *accumulate(s for s, _ in of_range)]
     rows_before = [0, *accumulate(n for _, n in of_range)]
     order = Window.partitionBy("range").orderBy("key", "id", "size")
-    placed = rows.withColumn("range", _range_of(splitters)).select(
+    placed = rows.withColumn("range", range_of(splitters)).select(
         "doc_id", "size", "text_crc32", "key",
         (F.get(_longs(bytes_before), "range") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")).alias("start"),
         (F.get(_longs(rows_before), "range") + F.row_number().over(order)).alias("number"),
