@@ -20,8 +20,9 @@ import json
 import math
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from tokenizers import Tokenizer
 from crashframe.llm.text import filled
 
 #: Bytes of text in a block; a block's distinct words are held by one task.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 
 
 def read_tokenizer(path: str) -> str:
@@ -87,47 +88,37 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
     )
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, set[str]] = {}
-        for batch in batches:
-            for block, rows in zip(batch["block"].to_pylist(), batch["packed"], strict=True):
-                own = found.setdefault(block, set())
-                for text in _thaw(rows)["text"]:
-                    first, others = split_words(text.as_py())
-                    own.update(others)
-                    own.add(f"\n{first}")
-        for block, own in found.items():
-            parts = [[] for _ in range(lists)]
-            for word in own:
-                parts[zlib.crc32(word.encode()) % lists].append(word)
-            used = [i for i, part in enumerate(parts) if part]
-            frozen = [_freeze(pa.table({"word": sorted(parts[i])})) for i in used]
-            yield pa.record_batch([pa.array(used, pa.int64()), pa.array([block] * len(used), pa.int64()), pa.array(frozen, pa.binary())],
-                                  ["list", "block", "words"])
+        for block, rows in groupby(_rows(batches), itemgetter("block")):
+            for number, own in _word_lists((text for row in rows for text in _thaw(row["packed"])["text"]), lists):
+                yield _record(list=number, block=block, words=_freeze(pa.table({"word": own})))
 
     def word_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, current, known = Tokenizer.from_str(tokenizer), None, {}
+        model = Tokenizer.from_str(tokenizer)
         model.no_truncation()
         model.no_padding()
-        for batch in batches:
-            for number, block, words in zip(batch["list"].to_pylist(), batch["block"], batch["words"], strict=True):
-                if number != current:
-                    current, known = number, {}
-                own = _thaw(words)["word"].to_pylist()
+        for number, rows in groupby(_rows(batches), itemgetter("list")):
+            known: dict[str, np.ndarray] = {}
+            for row in rows:
+                own = _thaw(row["words"])["word"].to_pylist()
                 new = [w for w in own if w not in known]
-                spelt = [w[1:] if w[:1] == "\n" else f" {w}" for w in new]
-                for word, found in zip(new, model.encode_batch(spelt, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, "<i4").tobytes()
-                ids = _freeze(pa.table({"word": own, "ids": pa.array([known[w] for w in own], pa.binary())}))
-                yield pa.record_batch([pa.array([block.as_py()], pa.int64()), pa.array([ids], pa.binary())], ["block", "words"])
+                for start in range(0, len(new), 5000):
+                    part = new[start:start + 5000]
+                    spelt = [w[1:] if w[:1] == "\n" else f" {w}" for w in part]
+                    known.update(zip(part, (np.array(x.ids, np.uint32) for x in model.encode_batch(spelt, add_special_tokens=False)), strict=True))
+                found = [known[w] for w in own]
+                ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
+                yield _record(list=number, block=row["block"], ids=_freeze(pa.table({"ids": ids})))
 
     def by_position(documents: pa.Table, table: pa.Table) -> pa.Table:
+        lists_of = {row["list"]: row["ids"] for row in table.to_pylist()}
         ids_of: dict[str, bytes] = {}
-        for rows in table["words"]:
-            part = _thaw(rows)
-            ids_of.update(zip(part["word"].to_pylist(), part["ids"].to_pylist(), strict=True))
+        for number, own in _word_lists((text for rows in documents["packed"] for text in _thaw(rows.as_py())["text"]), lists):
+            ids = _thaw(lists_of.pop(number))["ids"].combine_chunks()
+            content, ends = ids.values.to_numpy().astype("<u4").tobytes(), ids.offsets.to_pylist()
+            ids_of.update((word, content[4 * a:4 * b]) for word, (a, b) in zip(own, pairwise(ends), strict=True))
         names, found = [], []
         for rows in documents["packed"]:
-            part = _thaw(rows)
+            part = _thaw(rows.as_py())
             names += part["doc_id"].to_pylist()
             for text in part["text"]:
                 first, others = split_words(text.as_py())
@@ -137,9 +128,9 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
         return pa.table({"doc_id": pa.array(names, pa.int64()), "ids": pa.ListArray.from_arrays(pa.array(offsets), values)})
 
     table = (
-        packed.mapInArrow(distinct_words, "list bigint, block bigint, words binary")
+        packed.sortWithinPartitions("block").mapInArrow(distinct_words, "list bigint, block bigint, words binary")
         .repartition("list").sortWithinPartitions("list")
-        .mapInArrow(word_ids, "block bigint, words binary")
+        .mapInArrow(word_ids, "list bigint, block bigint, ids binary")
     )
     return packed.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(by_position, "doc_id bigint, ids array<int>")
 
@@ -182,16 +173,42 @@ def digests(decoded: DataFrame) -> DataFrame:
     return decoded.mapInArrow(hashed, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _record(**values: int | bytes) -> pa.RecordBatch:
+    return pa.record_batch({k: pa.array([v], pa.binary() if isinstance(v, bytes) else pa.int64()) for k, v in values.items()})
+
+
+def _word_lists(texts: Iterable[pa.Scalar], lists: int) -> Iterator[tuple[int, list[str]]]:
+    """The distinct words of some texts in numbered, sorted lists.
+
+    A word's list follows from the word alone. First words carry a line break in
+    front, since they don't begin with a space.
+    """
+    found: set[str] = set()
+    for text in texts:
+        first, others = split_words(text.as_py())
+        found.update(others)
+        found.add(f"\n{first}")
+    parts: list[list[str]] = [[] for _ in range(lists)]
+    while found:
+        word = found.pop()
+        parts[zlib.crc32(word.encode()) % lists].append(word)
+    return ((i, sorted(part)) for i, part in enumerate(parts) if part)
+
+
 def _freeze(rows: pa.Table) -> bytes:
     """A table's compressed bytes."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as writer:
         writer.write_table(rows)
     return sink.getvalue().to_pybytes()
 
 
-def _thaw(frozen: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(frozen.as_buffer()).read_all()
+def _thaw(frozen: bytes) -> pa.Table:
+    return pa.ipc.open_stream(frozen).read_all()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
