@@ -32,6 +32,12 @@ DIMENSIONS, TOPICS = 64, 8
 OTHER = "other"
 
 Targets = Mapping[str, Mapping[str, float]]
+#: Half English, the rest shared by three languages; twenty sources and all topics alike.
+BALANCED: Targets = {
+    "source": {f"src{i}": 1 for i in range(20)},
+    "lang": {"en": 3, "de": 1, "fr": 1, "es": 1},
+    "topic": {str(i): 1 for i in range(TOPICS)},
+}
 
 
 def word_vector(text: str, dimensions: int = DIMENSIONS) -> tuple[int, np.ndarray]:

@@ -28,12 +28,16 @@ from pyspark.sql import functions as F
 from crashframe.llm.text import filled
 
 WIDTH, BLOCK = 3, 64
-ECHO = range(2, 49)
+#: Distances at which bytes are compared. Every shorter period has a multiple among them.
+ECHO = range(25, 49)
 #: Byte values, byte values that repeat, and padding.
 SYMBOLS, PADDING = 513, 512
 #: Bounds of the training sample: labelled texts, and bytes of each.
 SAMPLE_TEXTS, SAMPLE_BYTES = 6000, 16_384
 
+#: A text with at least this score is good.
+GOOD = 0.7
+
 
 @dataclass
 class Network:
@@ -57,13 +61,12 @@ def symbols(text: bytes) -> np.ndarray:
     values = np.frombuffer(text, np.uint8)
     out[: len(text)] = values
     if len(text) > 4:
-        v = values.astype(np.uint32)
-        grams = v[:-3] | v[1:-2] << 8 | v[2:-1] << 16 | v[3:] << 24
-        echoed = np.zeros(len(grams), bool)
+        grams = np.ndarray(len(text) - 3, np.uint32, text, strides=(1,)).copy()  # four bytes from each place on
+        echoed, same = np.zeros(len(grams), bool), np.empty(len(grams), bool)
         for lag in ECHO:
-            if lag >= len(grams):
-                break
-            echoed[lag:] |= grams[lag:] == grams[:-lag]
+            if lag < len(grams):
+                np.equal(grams[lag:], grams[:-lag], out=same[lag:])
+                echoed[lag:] |= same[lag:]
         out[: len(grams)] += 256 * echoed
     return out
 
@@ -71,11 +74,12 @@ def symbols(text: bytes) -> np.ndarray:
 def _forward(net: Network, texts: list[np.ndarray]) -> tuple[np.ndarray, dict]:
     """Probabilities of the texts, and what the gradient needs."""
     s = np.concatenate(texts)
-    h = net.tables[0][s] + net.offset
+    h = (net.tables[0] + net.offset).take(s, axis=0, mode="clip")
     for k in range(1, WIDTH):
-        h[:-k] += net.tables[k][s[k:]]
+        h[:-k] += net.tables[k].take(s[k:], axis=0, mode="clip")
     np.maximum(h, 0, out=h)
-    blocks = h.reshape(-1, BLOCK, h.shape[1]).sum(axis=1)
+    filters = h.shape[1]
+    blocks = h.reshape(-1, BLOCK * filters) @ np.tile(np.eye(filters, dtype=np.float32), (BLOCK, 1))  # sums over each block
     chunks = (blocks[:-1] + blocks[1:]) / (2 * BLOCK)
     ends = np.cumsum([len(t) // BLOCK for t in texts])
     starts = np.concatenate([[0], ends[:-1]])
@@ -113,12 +117,10 @@ def train(texts: list[str], labels: list[int], filters: int = 12, chunk_filters:
           rate: float = 0.01, seed: int = 5) -> Network:
     """A network fitted to labels 0 and 1 with Adam."""
     rng = np.random.default_rng(seed)
-    normal = lambda *shape: rng.normal(0, 1, shape).astype(np.float32)
-    net = Network(0.3 * normal(WIDTH, SYMBOLS, filters), np.zeros(filters, np.float32), normal(filters, chunk_filters),
-                  np.zeros(chunk_filters, np.float32), 0.3 * normal(chunk_filters), np.zeros(1, np.float32))
+    shapes = [(0.3, WIDTH, SYMBOLS, filters), (0, filters), (1, filters, chunk_filters), (0, chunk_filters), (0.3, chunk_filters), (0, 1)]
+    net = Network(*(np.float32(scale) * rng.normal(0, 1, shape).astype(np.float32) for scale, *shape in shapes))
     data, y = [symbols(t.encode()) for t in texts], np.array(labels, np.float32)
-    first, second, step = ([np.zeros_like(w) for w in net.weights()] for _ in range(2)), None, 0
-    first, second = first
+    first, second, step = [np.zeros_like(w) for w in net.weights()], [np.zeros_like(w) for w in net.weights()], 0
     total = epochs * -(-len(data) // 64)
     for _ in range(epochs):
         order = rng.permutation(len(data))
@@ -168,11 +170,11 @@ def score(docs: DataFrame, net: Network, id_column: str = "doc_id", text_column:
             for text in batch:
                 part.append(symbols((text.as_py() or "").encode()))
                 size += len(part[-1])
-                if size > 200_000:  # keeps the working set small
+                if size > 60_000:  # keeps the working set small
                     out.append(_forward(net, part)[0])
                     part, size = [], 0
             if part:
                 out.append(_forward(net, part)[0])
             yield pa.array(np.concatenate(out).astype(np.float64) if out else [], pa.float64())
 
-    return docs.withColumn("quality_score", F.arrow_udf(probabilities, "double", F.ArrowUDFType.SCALAR_ITER)(F.col(text_column)))
+    return docs.withColumn("quality_score", F.arrow_udf(probabilities, "double")(F.col(text_column)))

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashframe.llm import mixing, quality
 from crashframe.llm.byte_pairs import decode, digests, encode, read_tokenizer
 from crashframe.llm.exact_dedup import exact_groups
 from crashframe.llm.licenses import scan_licences
+from crashframe.llm.pages import extract
 from crashframe.llm.sharding import shard_by_size
 from crashframe.llm.simhash import near_duplicate_groups
 from crashframe.llm.text import read_table
@@ -47,3 +49,22 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edit and the next document."""
     return compare_with_edited(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = quality.score(docs, quality.fit(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance to keep each document for a balanced corpus, and the draw."""
+    return mixing.mix(read_table(spark, folder, "documents"), mixing.BALANCED).drop("text_hash")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract(read_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -62,19 +62,22 @@ def frequent_words(docs: DataFrame, text_column: str = "text", size: int = DICTI
     return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
+def _flag(column: str, pattern: str) -> Column:
+    return F.col(column).rlike(pattern).cast("double")
+
+
 def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     """``found`` (value, before, after, path) with the columns of ``FEATURES``."""
     value, size = F.col("value"), F.length("value")
     common = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
     changes = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
-    flag = lambda column, pattern: F.col(column).rlike(pattern).cast("double")
     return found.select(
         "*", size.cast("double").alias("length"), (F.regexp_count(value, F.lit(changes)) / size).alias("transitions"),
         (F.size(F.array_distinct(F.split(value, ""))) / size).alias("distinct_share"),
-        (F.regexp_count(value, F.lit("[0-9]")) / size).alias("digit_share"), flag("value", "^[0-9a-f-]+$").alias("hex_only"),
+        (F.regexp_count(value, F.lit("[0-9]")) / size).alias("digit_share"), _flag("value", "^[0-9a-f-]+$").alias("hex_only"),
         (1 - F.length(F.regexp_replace(F.lower(value), common, "")) / size).alias("dictionary"),
-        flag("path", TRIAL_PATHS).alias("trial_path"), flag("before", KEYS).alias("key_before"), flag("before", DIGESTS).alias("digest_before"),
-        flag("before", r"[=:]\s*[\"']?$").alias("assigned"), flag("before", r"[\"']$").alias("quoted"),
+        _flag("path", TRIAL_PATHS).alias("trial_path"), _flag("before", KEYS).alias("key_before"), _flag("before", DIGESTS).alias("digest_before"),
+        _flag("before", r"[=:]\s*[\"']?$").alias("assigned"), _flag("before", r"[\"']$").alias("quoted"),
     )
 
 
