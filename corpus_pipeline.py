@@ -9,11 +9,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashframe.llm import byte_pairs, exact_dedup, simhash
+from crashframe.llm import byte_pairs, exact_dedup, mixing, quality, simhash
 from crashframe.session import scratch_path
 
 
+def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that the quality network finds good."""
+    network = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return quality.score(docs, network).where(F.col("quality_score") >= quality.GOOD).drop("quality_score")
+
+
 def drop_repeated_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all documents with the same text."""
     return exact_dedup.drop_copies(docs)
@@ -24,6 +31,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return simhash.keep_one_of_each(docs, words_per_shingle=3, max_distance=2)
 
 
+def balance(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sample documents so that sources, languages and topics have their shares."""
+    return mixing.sample_mix(docs, mixing.BALANCED)
+
+
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document that is left."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -31,8 +43,10 @@ def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality", drop_poor_texts),
     ("exact dedup", drop_repeated_texts),
     ("near-duplicate removal", drop_near_copies),
+    ("balanced mix", balance),
     ("token ids", to_tokens),
 ]
 
