@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -93,6 +94,7 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
                 yield _record(list=number, block=block, words=_freeze(pa.table({"word": own})))
 
     def word_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread keeps memory
         model = Tokenizer.from_str(tokenizer)
         model.no_truncation()
         model.no_padding()

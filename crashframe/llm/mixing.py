@@ -79,7 +79,7 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], share: float, sweeps: int
     """Probabilities for each cell of a table of word counts.
 
     ``cells`` has one axis for each target and ``share`` is the part of all words
-    to keep. Target shares of empty slices are spread over the rest.
+    to keep. Targets of empty slices are spread over the rest.
     """
     total, p = cells.sum() * share, np.full(cells.shape, share)
     for _ in range(sweeps):
@@ -116,9 +116,9 @@ def mix(docs: DataFrame, targets: Targets, share: float = 0.5, id_column: str =
         cells[tuple(v.index(row[k]) for k, v in zip(columns, names.values(), strict=True))] = row["n"]
     wanted = []
     for axis, c in enumerate(names):
-        own = np.array([*targets[c].values()], float)
         present = cells.sum(axis=tuple(a for a in range(cells.ndim) if a != axis)) / (cells.sum() or 1)
-        wanted.append(np.append(own / own.sum() * (1 - present[-1]), present[-1]))
+        own = np.array([*targets[c].values()], float) * (present[:-1] > 0)
+        wanted.append(np.append(own / (own.sum() or 1) * (1 - present[-1]), present[-1]))
     fitted = rake(cells, wanted, share)
     table = [(*(v[i] for i, v in zip(at, names.values(), strict=True)), float(p)) for at, p in np.ndenumerate(fitted)]
     chances = docs.sparkSession.createDataFrame(table, ", ".join(f"{c} string" for c in columns) + ", probability double")

@@ -208,8 +208,8 @@ def template_texts(wrapper: Element, pages: int) -> Element:
 def main_text(html: str, wrapper: Element | None) -> str:
     """The article's blocks, joined by line breaks.
 
-    A page that has most of its text in common with its host's other pages is a
-    copy of theirs, and its text isn't taken for template.
+    A page that has over three quarters of its text in common with its host's
+    other pages is a copy, and its text isn't taken for template.
     """
     page = parse(html)
     inside = any(b[2] and not b[1] for b in page.blocks)
@@ -227,7 +227,7 @@ def main_text(html: str, wrapper: Element | None) -> str:
         slot = slots.get(id(element))
         if not slot or not slot.texts or hashlib.blake2b(text.encode(errors="replace"), digest_size=8).hexdigest() not in slot.texts:
             varying.append((element, text))
-    if 2 * sum(len(t) for _, t in varying) < sum(len(t) for _, t in blocks):
+    if 4 * sum(len(t) for _, t in varying) < sum(len(t) for _, t in blocks):
         varying = blocks
     return "\n".join(text for _, text in varying)
 

@@ -73,18 +73,20 @@ def symbols(text: bytes) -> np.ndarray:
 
 def _forward(net: Network, texts: list[np.ndarray]) -> tuple[np.ndarray, dict]:
     """Probabilities of the texts, and what the gradient needs."""
-    s = np.concatenate(texts)
-    h = (net.tables[0] + net.offset).take(s, axis=0, mode="clip")
+    ends = np.cumsum([len(t) // BLOCK for t in texts])
+    s = [np.concatenate(texts)]
+    h = (net.tables[0] + net.offset).take(s[0], axis=0, mode="clip")
     for k in range(1, WIDTH):
-        h[:-k] += net.tables[k].take(s[k:], axis=0, mode="clip")
+        s.append(np.roll(s[-1], -1))
+        s[-1][ends * BLOCK - 1] = PADDING  # a filter doesn't reach into the next text
+        h += net.tables[k].take(s[-1], axis=0, mode="clip")
     np.maximum(h, 0, out=h)
     filters = h.shape[1]
     blocks = h.reshape(-1, BLOCK * filters) @ np.tile(np.eye(filters, dtype=np.float32), (BLOCK, 1))  # sums over each block
     chunks = (blocks[:-1] + blocks[1:]) / (2 * BLOCK)
-    ends = np.cumsum([len(t) // BLOCK for t in texts])
     starts = np.concatenate([[0], ends[:-1]])
     response = np.concatenate([chunks @ net.mix + net.mix_offset, np.full((1, net.mix.shape[1]), -np.inf, np.float32)])
-    response[ends - 1] = -np.inf  # a chunk doesn't reach into the next text
+    response[ends - 1] = -np.inf  # nor does a chunk
     best = np.maximum.reduceat(response, starts, axis=0)
     z = np.clip(best @ net.final + net.final_offset, -30, 30)
     return 1 / (1 + np.exp(-z)), {"s": s, "h": h, "chunks": chunks, "response": response, "best": best, "starts": starts, "ends": ends}
@@ -107,7 +109,7 @@ def _gradient(net: Network, seen: dict, error: np.ndarray) -> list[np.ndarray]:
     place = (used[:, None] * BLOCK + np.arange(BLOCK)).ravel()
     tables = np.zeros_like(net.tables)
     for k in range(WIDTH):
-        s = seen["s"][np.minimum(place + k, len(seen["s"]) - 1)]
+        s = seen["s"][k][place]
         for f in range(to_h.shape[1]):
             tables[k, :, f] = np.bincount(s, to_h[:, f], SYMBOLS)
     return [tables, to_h.sum(axis=0), mix, back.sum(axis=0), seen["best"].T @ error, error.sum(keepdims=True)]
