@@ -102,10 +102,10 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
     """position, column_name, data_type of the imputable columns."""
-    parsed = C.parse_timestamps(raw_accidents(spark, folder))
+    stored = spark.read.parquet(table_path(folder, "accidents"))
     rows = [
         (i + 1, name, dtype)
-        for i, (name, dtype) in enumerate(parsed.dtypes)
+        for i, (name, dtype) in enumerate(stored.dtypes)
         if dtype in C.IMPUTABLE_TYPES
     ]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
@@ -446,6 +446,20 @@ def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     return R.chart_series(spark, target).rows
 
 
+def weekly_state_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per state and ISO week, zero weeks included, with the change from the week before."""
+    weeks = kept(spark, folder).groupBy("state", F.to_date(F.date_trunc("week", "start_time")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n"))
+    span = weeks.agg(F.min("week_start").alias("a"), F.max("week_start").alias("b"))
+    grid = weeks.select("state").distinct().join(F.broadcast(span)).select(  # the span is one row
+        "state", F.explode(F.sequence("a", "b", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    before = F.lag(COUNT).over(Window.partitionBy("state").orderBy("week_start"))
+    return grid.join(weeks, ["state", "week_start"], "left").select(
+        "state", F.extract(F.lit("YEAROFWEEK"), "week_start").cast("int").alias("iso_year"), F.weekofyear("week_start").alias("iso_week"),
+        "week_start", F.coalesce("n", F.lit(0)).cast("bigint").alias(COUNT),
+    ).withColumn("previous_week", before).withColumn("change", F.col(COUNT) - F.col("previous_week"))
+
+
 # ---------------------------------------------------------------- corrections
 
 
@@ -461,17 +475,11 @@ def upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
     rewrites only the buckets the changes touch.
     """
     table = scratch_path(spark, "current_table")
-    buckets = _buckets(spark)
-    ST.init_current(raw_accidents(spark, folder), table, buckets)
-    ST.merge_changes(raw_updates(spark, folder), table, buckets)
+    ST.init_current(raw_accidents(spark, folder), table)
+    ST.merge_changes(raw_updates(spark, folder), table)
     return ST.read_current(spark, table)
 
 
-def _buckets(spark: SparkSession) -> int:
-    """Hash buckets of a stored current table: one per shuffle partition."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The eight datasets of the batch job over the corrected reports."""
     target = scratch_path(spark, "current_metrics")
@@ -534,6 +542,15 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return CSV.typed_rows(split, types)
 
 
+def csv_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch job from raw CSV report files: its eight stored datasets."""
+    use_utc(spark)
+    split, _ = _csv_split(spark, folder)
+    target = scratch_path(spark, "csv_metrics")
+    J.run_metrics(spark, CSV.accident_rows(split), target)
+    return J.read_metrics(spark, target)
+
+
 # ---------------------------------------------------------------- spatial and models
 
 
@@ -541,6 +558,11 @@ def hotspot_cells(spark: SparkSession, folder: str, min_rows: int = 10) -> DataF
     return SP.hotspot_cells(kept(spark, folder), min_rows)
 
 
+def hotspot_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """How severe the accidents at each hotspot are."""
+    return SP.hotspot_severity(kept(spark, folder))
+
+
 def kmeans_hotspots(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
     return SP.kmeans_centres(kept(spark, folder), k)
 
@@ -582,21 +604,20 @@ def streaming_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_watermark_counts(spark: SparkSession, folder: str) -> DataFrame:
     sink, ckpt = _stream_dirs(spark, "watermark_counts")
     ST.run_watermark_counts(ST.update_stream(spark, folder, "accident_updates.parquet"), sink, ckpt)
-    return spark.read.schema(ST.DAILY_SCHEMA).parquet(sink)
+    return ST.read_versions(spark, sink, ST.DAILY_SCHEMA)
 
 
 def streaming_dedupe_updates(spark: SparkSession, folder: str) -> DataFrame:
     sink, ckpt = _stream_dirs(spark, "dedupe_updates")
     ST.run_dedupe_updates(ST.update_stream(spark, folder, "accident_updates.parquet"), sink, ckpt)
-    return spark.read.parquet(sink).select(*ST.DEDUPED_COLUMNS)
+    return spark.read.schema(ST.DEDUPED_SCHEMA).parquet(sink)
 
 
 def streaming_upsert(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "streams/upsert")
-    buckets = _buckets(spark)
-    ST.init_current(raw_accidents(spark, folder), f"{base}/table", buckets)
+    ST.init_current(raw_accidents(spark, folder), f"{base}/table")
     ST.run_upsert(ST.update_stream(spark, folder, "accident_updates.parquet"),
-                  f"{base}/table", f"{base}/checkpoint", buckets)
+                  f"{base}/table", f"{base}/checkpoint")
     return ST.read_current(spark, f"{base}/table")
 
 

@@ -74,6 +74,20 @@ def hotspot_cells(df: DataFrame, min_rows: int = 10) -> DataFrame:
     )
 
 
+def hotspot_severity(df: DataFrame, min_rows: int = 10) -> DataFrame:
+    """Per hotspot, its rows by severity category and the share of severe ones."""
+    spots = hotspot_cells(df, min_rows).select(*CELL, "hotspot_lat", "hotspot_lng")
+    kinds = ["LOW", "MODERATE", "HIGH", "SEVERE", "UNKNOWN"]
+    per_cell = df.select(
+        F.floor(F.col("start_lat") * 100.0).cast("bigint").alias("cell_lat"),
+        F.floor(F.col("start_lng") * 100.0).cast("bigint").alias("cell_lng"), "Severity_Category",
+    ).groupBy(*CELL).agg(
+        F.count(F.lit(1)).alias("hotspot_rows"), *(F.count_if(F.col("Severity_Category") == k).alias(f"n_{k.lower()}") for k in kinds))
+    counts = ["hotspot_rows", *(f"n_{k.lower()}" for k in kinds)]
+    return per_cell.join(spots, CELL).groupBy("hotspot_lat", "hotspot_lng").agg(*(F.sum(c).alias(c) for c in counts)).withColumn(
+        "severe_share", F.col("n_severe") / F.col("hotspot_rows"))
+
+
 def kmeans_centres(df: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """(cluster, centre_lat, centre_lng, n_accidents) of k-means over positions."""
     points = df.select("start_lat", "start_lng").where(

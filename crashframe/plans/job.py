@@ -29,18 +29,16 @@ from crashframe.sources.tables import read_accidents, read_csv, with_table_names
 log = logging.getLogger(__name__)
 
 KEY_TYPES = {"Year": "int", "Month": "int", "DayOfWeek": "int"}
-RESULT_ROW_LIMIT = 100_000
 
 
 @dataclass
 class JobReport:
-    """What a run read and wrote: input rows, kept rows, input partitions, datasets."""
+    """What a run read and wrote: input rows, kept rows, datasets."""
 
     target: str
     raw_rows: int
     kept_rows: int
     datasets: list[str] = field(default_factory=list)
-    input_partitions: int = 0
 
 
 def metric_tables(kept_enriched: DataFrame, specs=M.ACCIDENT_METRICS) -> tuple[DataFrame, dict]:
@@ -80,26 +78,17 @@ def run_metrics(
     counts = M.long_counts(enriched, specs, keep=C.keep_condition(), profile=True).persist()
     try:
         profile = {r["label"]: r["value"] for r in counts.where(F.col("metric") == M.PROFILE).collect()}
-        ranked = M.rank_long(counts.where(F.col("metric") != M.PROFILE), specs)
-        # The ranked result holds each metric's top k and the small key domains
-        # of the unlimited metrics. Below RESULT_ROW_LIMIT rows (checked by
-        # fetching one more) it is written from the fetched rows, which spares
-        # eight re-runs of the ranking; otherwise each dataset is written from
-        # the distributed ranking.
-        rows = ranked.limit(RESULT_ROW_LIMIT + 1).collect()
-        if len(rows) <= RESULT_ROW_LIMIT:
-            source = spark.createDataFrame(rows, ranked.schema)
-        else:
-            source = ranked
-        tables = [(s.name, M.metric_table(source, s, KEY_TYPES.get(s.key, "string"))) for s in specs]
+        ranked = M.rank_long(counts.where(F.col("metric") != M.PROFILE), specs).persist()
+        tables = [(s.name, M.metric_table(ranked, s, KEY_TYPES.get(s.key, "string"))) for s in specs]
         # Submitting the eight small writes together lets the scheduler run
         # them side by side.
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             written = list(pool.map(lambda t: write_metric(t[1], target, t[0]), tables))
+        ranked.unpersist()
         report = JobReport(target, int(profile.get("raw_rows", 0)), int(profile.get("kept_rows", 0)),
-                           written, raw.rdd.getNumPartitions())
-        log.info("metrics job: %d raw rows in %d partitions, %d kept rows, %d datasets under %s",
-                 report.raw_rows, report.input_partitions, report.kept_rows, len(written), target)
+                           written)
+        log.info("metrics job: %d raw rows, %d kept rows, %d datasets under %s",
+                 report.raw_rows, report.kept_rows, len(written), target)
         return report
     finally:
         counts.unpersist()
@@ -197,7 +186,7 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("accident-metrics").getOrCreate()
     report = run_job(spark, args.source, args.target, strict=args.strict, source_format=args.format)
-    print(f"raw rows {report.raw_rows} in {report.input_partitions} partitions, "
+    print(f"raw rows {report.raw_rows}, "
           f"kept rows {report.kept_rows}, {len(report.datasets)} datasets under {report.target}")
     return 0
 

@@ -13,6 +13,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +66,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/crashframe/{purpose}/{uuid.uuid4().hex}"
 
 
+#: Streaming state on disk; a task closes its store when it is done, so open stores don't add up.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
+
+
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk instead of in memory."""
+    before = {name: spark.conf.get(name) for name in DISK_STATE}
+    try:
+        for name, value in DISK_STATE.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def local_test_session(app: str = "crashframe-tests", cores: int = 4) -> SparkSession:
     """A small local session with the settings the package expects."""
     builder = (

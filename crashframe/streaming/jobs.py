@@ -1,10 +1,11 @@
 """Structured Streaming jobs over accident reports and the correction feed.
 
-Sources are folders of Parquet files read with a file-name filter, so new
-files are picked up as they land and the checkpoint records which files each
-micro-batch consumed. Running counts live in Spark's state store; results are
-written by ``foreachBatch`` writers that are idempotent per batch id, so a
-restart after a stop neither loses nor double counts rows.
+A source is every file or folder in a directory whose name fits a pattern, so a
+table may be one file or a folder of part files, and new ones are picked up as
+they land. The checkpoint records which files each micro-batch consumed. State
+that must outlive the stream is kept on disk; results are written by
+``foreachBatch`` writers that are idempotent per batch id, so a restart after a
+stop neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -17,40 +18,41 @@ from crashframe.operators import changes as CH
 from crashframe.operators import clean as C
 from crashframe.operators import metrics as M
 from crashframe.plans.job import KEY_TYPES, write_metric
-from crashframe.session import checkpoint_root, use_utc
-from crashframe.sources.tables import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA, UPDATE_SCHEMA
+from crashframe.session import disk_state, use_utc
+from crashframe.sources.tables import ACCIDENT_COLUMNS, ACCIDENT_DDL, ACCIDENT_SCHEMA, UPDATE_SCHEMA
 from crashframe.streaming import versioned
 
 
-def accident_stream(spark: SparkSession, folder: str, pattern: str = "accidents*.parquet",
-                    max_files: int = 1) -> DataFrame:
-    """Raw accident reports arriving as Parquet files in ``folder``."""
+def _file_stream(spark: SparkSession, schema, folder: str, pattern: str, max_files: int | None) -> DataFrame:
     use_utc(spark)
-    return (
-        spark.readStream.schema(ACCIDENT_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
+
+
+def accident_stream(spark: SparkSession, folder: str, pattern: str = "accidents*.parquet",
+                    max_files: int | None = None) -> DataFrame:
+    """Raw accident reports arriving as Parquet files or tables in ``folder``.
+
+    ``max_files`` limits the files of a micro-batch; by default all that are
+    there form one.
+    """
+    return _file_stream(spark, ACCIDENT_SCHEMA, folder, pattern, max_files)
 
 
 def update_stream(spark: SparkSession, folder: str, pattern: str = "accident_updates*.parquet",
-                  max_files: int = 1) -> DataFrame:
-    """The correction feed arriving as Parquet files in ``folder``."""
-    use_utc(spark)
-    df = (
-        spark.readStream.schema(UPDATE_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+                  max_files: int | None = None) -> DataFrame:
+    """The correction feed arriving as Parquet files or tables in ``folder``."""
+    df = _file_stream(spark, UPDATE_SCHEMA, folder, pattern, max_files)
     return df.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
 def _run(writer, checkpoint: str, timeout_s: int | None = None) -> None:
     """Process everything available now, then stop (a restartable run)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
+    with disk_state(SparkSession.active()):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
 
@@ -91,14 +93,17 @@ def run_top_states(stream: DataFrame, sink: str, checkpoint: str, k: int = 10) -
     _run(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
 
 
+HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, state string, Total_Accidents bigint"
+
+
 def run_hourly_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Counts per (hour window, state); late rows update already stored windows.
 
     No watermark: rows arriving months late must still count, so window
     state is kept for the whole stream (one entry per hour and state). Each
     batch carries the updated windows with their full counts; the stored
-    table is partitioned by month of the window and only the months a batch
-    touches are rewritten, so a replayed batch writes the same rows again.
+    table is cut by month of the window, and a batch writes new versions of
+    the months it touches.
     """
     kept = _kept_enriched(stream)
     counts = kept.groupBy(F.window("start_time", "1 hour").alias("w"), "state").agg(
@@ -109,25 +114,21 @@ def run_hourly_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        checkpoint_root(spark)
-        fresh = batch.withColumn("month", F.date_format("window_start", "yyyyMM").cast("int"))
-        if versioned_exists(spark, sink):
-            touched = fresh.select("month").distinct()
-            stored = spark.read.parquet(sink).join(touched, on="month", how="left_semi")
-            merged = stored.join(fresh.select("window_start", "state"), on=["window_start", "state"],
-                                 how="left_anti").unionByName(fresh)
-            # Materialise before overwriting the months this plan reads.
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = fresh
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("month").parquet(sink)
+        fresh = batch.withColumn("month", F.date_format("window_start", "yyyyMM").cast("int")).persist()
+        try:
+            months = [r["month"] for r in fresh.select("month").distinct().collect()]
+            stored = versioned.read_parts(spark, sink, "month", HOURLY_SCHEMA, months, batch_id)
+            kept_windows = stored.join(fresh.select("window_start", "state"), ["window_start", "state"], "left_anti")
+            merged = kept_windows.withColumn("month", F.date_format("window_start", "yyyyMM").cast("int")).unionByName(fresh)
+            versioned.write_parts(merged, sink, "month", batch_id)
+        finally:
+            fresh.unpersist()
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
 def read_hourly(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("window_start", "window_end", "state", M.COUNT)
+    return versioned.read_parts(spark, sink, "month", HOURLY_SCHEMA)
 
 
 DAILY_SCHEMA = "day date, state string, Total_Accidents bigint"
@@ -137,31 +138,35 @@ def run_watermark_counts(updates: DataFrame, sink: str, checkpoint: str,
                          lateness: str = "2 days") -> None:
     """Daily counts per state of inserted or updated reports, by start day.
 
-    The watermark trails the latest start time seen by ``lateness``: a
-    change whose start time is older than that when it arrives is dropped,
-    and each day's count is emitted once, when the watermark passes it.
-    Spark advances the watermark between micro-batches, so a delivery is
-    judged against the watermark of the batches before it.
+    A change counts if it was received within ``lateness`` of the accident's
+    start; later ones are dropped. Each change is judged by its own times, so
+    the result doesn't depend on how changes are grouped into deliveries.
+    Every day is there as soon as it has a change, and grows with later ones.
     """
+    spark = updates.sparkSession
     changes = (
         updates.where(F.col("op").isin("insert", "update"))
         .withColumn("start", parse_time(F.col("start_time")))
+        .where(F.col("start").isNotNull() & F.col("state").isNotNull())
+        .where(F.col("received_at") <= F.col("start") + F.expr(f"INTERVAL {lateness}"))
+        .dropDuplicates(["update_id"])
+        .select(F.to_date("start").alias("day"), normalize(F.col("state")).alias("state"))
     )
-    changes = changes.where(F.col("start").isNotNull() & F.col("state").isNotNull())
-    daily = (
-        changes.withWatermark("start", lateness)
-        .dropDuplicatesWithinWatermark(["update_id"])
-        .groupBy(F.window("start", "1 day").alias("w"), normalize(F.col("state")).alias("state"))
-        .agg(F.count(F.lit(1)).alias(M.COUNT))
-        .select(F.to_date(F.col("w.start")).alias("day"), "state", M.COUNT)
-    )
-    _run(daily.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.groupBy("day", "state").agg(F.count(F.lit(1)).alias(M.COUNT))
+        previous = versioned.read_latest(spark, sink, DAILY_SCHEMA, before=batch_id)
+        total = previous.unionByName(fresh).groupBy("day", "state").agg(F.sum(M.COUNT).alias(M.COUNT))
+        versioned.write(total, sink, batch_id)
+
+    _run(changes.writeStream.outputMode("append").foreachBatch(add), checkpoint)
 
 
 # ---------------------------------------------------------------- change feed
 
 
 DEDUPED_COLUMNS = ["update_id", "op", "received_at", "id"]
+DEDUPED_SCHEMA = "update_id bigint, op string, received_at timestamp, id string"
 
 
 def run_dedupe_updates(updates: DataFrame, sink: str, checkpoint: str) -> None:
@@ -178,130 +183,98 @@ def _bucket(n_buckets: int):
     return F.pmod(F.xxhash64(F.col("id")), F.lit(n_buckets)).cast("int")
 
 
-def _with_markers(df: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Add one empty marker row per touched bucket so its partition is rewritten."""
-    marker = buckets.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "bucket"],
-        "bucket",
-    )
-    return df.unionByName(marker)
+def _bucketed(spark: SparkSession, table: str, n_buckets: int) -> tuple[str, int]:
+    """Folder and bucket count of a stored table; the count is part of its name."""
+    fs, root = versioned._fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    count = next((int(n.removeprefix("buckets-")) for n in names if n.startswith("buckets-")), n_buckets)
+    return f"{table}/buckets-{count}", count
+
+
+CURRENT_SCHEMA = ACCIDENT_DDL + ", received_at timestamp, update_id bigint, op string"
 
 
 def init_current(raw: DataFrame, table: str, n_buckets: int = 64) -> None:
     """Store the starting current table, hash-bucketed by id."""
-    raw.select(*ACCIDENT_COLUMNS).withColumn("bucket", _bucket(n_buckets)) \
-        .write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/current")
+    path, n = _bucketed(raw.sparkSession, table, n_buckets)
+    plain = raw.select(*ACCIDENT_COLUMNS, F.lit(None).cast("timestamp").alias("received_at"),
+                       F.lit(None).cast("bigint").alias("update_id"), F.lit(None).cast("string").alias("op"))
+    versioned.write_parts(plain.withColumn("bucket", _bucket(n)), path, "bucket", 0)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/current").where(F.col("id").isNotNull()).select(*ACCIDENT_COLUMNS)
+    path, _ = _bucketed(spark, table, 0)
+    rows = versioned.read_parts(spark, path, "bucket", CURRENT_SCHEMA)
+    return rows.where("op IS NULL OR op != 'delete'").select(*ACCIDENT_COLUMNS)
 
 
-def merge_changes(batch: DataFrame, table: str, n_buckets: int = 64) -> None:
-    """Merge one batch of changes into the stored current table.
+def merge_changes(batch: DataFrame, table: str, n_buckets: int = 64, version: int = 1) -> None:
+    """Merge one batch of changes into the stored current table as ``version``.
 
-    Only buckets touched by the batch are rewritten (dynamic partition
-    overwrite). A per-id record of the latest applied change makes a change
-    older than one already applied a no-op, and makes replays idempotent.
-    The batch's latest change per id and the winning changes are small
-    (at most one row per changed id) and cached while the merge runs.
+    Only buckets with changed ids are read, and new versions of them written. A
+    changed report is stored with its latest change, and a deleted one stays as
+    a mark, so an older change that arrives later has no effect.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    state_path, current_path = f"{table}/latest", f"{table}/current"
-    meta = ["received_at", "update_id", "op"]
-    incoming = CH.latest_changes(batch).withColumn("bucket", _bucket(n_buckets)).persist()
-    touched = incoming.select("bucket").distinct()
-    state_schema = (
-        "received_at timestamp, update_id bigint, op string, "
-        + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ACCIDENT_SCHEMA.fields)
-        + ", bucket int"
-    )
-    if versioned_exists(spark, state_path):
-        state = spark.read.schema(state_schema).parquet(state_path).where(F.col("id").isNotNull())
-    else:
-        state = spark.createDataFrame([], state_schema)
-    state_touched = state.join(touched, on="bucket", how="left_semi")
-    old = state_touched.join(incoming.select("id"), on="id", how="left_semi")
-    winners = (
-        CH.latest_changes(old.drop("bucket").unionByName(incoming.drop("bucket")))
-        .withColumn("bucket", _bucket(n_buckets))
-        .persist()
-    )
+    path, n = _bucketed(spark, table, n_buckets)
+    incoming = CH.latest_changes(batch).persist()
     try:
-        newly = winners.join(old.select("id", "update_id"), on=["id", "update_id"], how="left_anti")
-        new_state = state_touched.join(winners.select("id"), on="id", how="left_anti") \
-            .unionByName(winners.select(*meta, *ACCIDENT_COLUMNS, "bucket"))
-        current = spark.read.parquet(current_path).where(F.col("id").isNotNull())
-        cur_touched = current.join(touched, on="bucket", how="left_semi")
-        images = newly.where(F.col("op") != "delete").select(*ACCIDENT_COLUMNS, "bucket")
-        new_current = cur_touched.join(newly.select("id"), on="id", how="left_anti") \
-            .select(*ACCIDENT_COLUMNS, "bucket").unionByName(images)
-        # Materialise before overwriting the folders these plans read from.
-        new_current = _with_markers(new_current, touched).checkpoint(eager=True)
-        new_state = _with_markers(new_state.select(*meta, *ACCIDENT_COLUMNS, "bucket"), touched) \
-            .checkpoint(eager=True)
-        for df, path in ((new_current, current_path), (new_state, state_path)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("bucket").parquet(path)
+        touched = [r["bucket"] for r in incoming.select(_bucket(n).alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+        stored = versioned.read_parts(spark, path, "bucket", CURRENT_SCHEMA, touched, version)
+        ids = incoming.select("id")
+        changed = stored.where("update_id IS NOT NULL").join(ids, "id", "left_semi")
+        merged = stored.join(ids, "id", "left_anti").unionByName(CH.latest_changes(changed.unionByName(incoming)))
+        versioned.write_parts(merged.withColumn("bucket", _bucket(n)), path, "bucket", version)
     finally:
-        winners.unpersist()
         incoming.unpersist()
 
 
-def versioned_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = versioned._fs(spark, path)
-    return fs.exists(p)
-
-
 def run_upsert(updates: DataFrame, table: str, checkpoint: str, n_buckets: int = 64) -> None:
     """Apply the change stream to the stored current table, batch by batch."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(batch, table, n_buckets)
+        merge_changes(batch, table, n_buckets, batch_id + 1)
 
     _run(updates.writeStream.foreachBatch(merge), checkpoint)
 
 
 HISTORY_CHANGE_COLUMNS = ["id", "update_id", "op", "received_at", "severity", "end_time", "weather_condition"]
+HISTORY_SCHEMA = (
+    "id string, version int, update_id bigint, op string, valid_from timestamp, valid_to timestamp, "
+    "is_current boolean, severity int, end_time string, weather_condition string"
+)
 
 
-def merge_history(batch: DataFrame, table: str, n_buckets: int = 64) -> None:
+def merge_history(batch: DataFrame, table: str, n_buckets: int = 64, version: int = 0) -> None:
     """Add a batch of changes to the stored version history.
 
-    The history is hash-bucketed by id. Only buckets touched by the batch are
-    renumbered (their stored changes plus the new ones) and rewritten;
-    re-delivered changes collapse on ``update_id``, so replays are harmless.
+    The history is hash-bucketed by id. The stored changes of touched buckets are
+    numbered anew together with the batch's; re-delivered changes collapse on
+    ``update_id``, so replays are harmless.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    incoming = batch.select(*HISTORY_CHANGE_COLUMNS).withColumn("bucket", _bucket(n_buckets))
-    touched = incoming.select("bucket").distinct()
-    if versioned_exists(spark, table):
-        stored = (
-            spark.read.parquet(table).where(F.col("id").isNotNull())
-            .join(touched, on="bucket", how="left_semi")
-            .select("id", "update_id", "op", F.col("valid_from").alias("received_at"),
-                    "severity", "end_time", "weather_condition", "bucket")
-        )
-        changes = stored.unionByName(incoming)
-    else:
-        changes = incoming
-    history = CH.version_history(changes.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
-    history = _with_markers(history, touched).checkpoint(eager=True)
-    history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("bucket").parquet(table)
+    path, n = _bucketed(spark, table, n_buckets)
+    incoming = batch.select(*HISTORY_CHANGE_COLUMNS)
+    touched = [r["bucket"] for r in incoming.select(_bucket(n).alias("bucket")).distinct().collect()]
+    if not touched:
+        return
+    stored = versioned.read_parts(spark, path, "bucket", HISTORY_SCHEMA, touched, version)
+    changes = stored.withColumnRenamed("valid_from", "received_at").select(*HISTORY_CHANGE_COLUMNS).unionByName(incoming)
+    versioned.write_parts(CH.version_history(changes).withColumn("bucket", _bucket(n)), path, "bucket", version)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).where(F.col("id").isNotNull()).drop("bucket")
+    path, _ = _bucketed(spark, table, 0)
+    return versioned.read_parts(spark, path, "bucket", HISTORY_SCHEMA)
 
 
 def run_history(updates: DataFrame, table: str, checkpoint: str, n_buckets: int = 64) -> None:
     """Keep the version history current as changes arrive on the stream."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_history(batch, table, n_buckets)
+        merge_history(batch, table, n_buckets, batch_id)
 
     _run(updates.writeStream.foreachBatch(merge), checkpoint)
 
@@ -326,9 +299,10 @@ def run_incremental_metrics(stream: DataFrame, target: str, state: str, checkpoi
         combined = previous.unionByName(fresh).groupBy("metric", "label").agg(F.sum("value").alias("value"))
         versioned.write(combined, state, batch_id)
         stored = versioned.read_latest(spark, state, LONG_SCHEMA, before=batch_id + 1)
-        ranked = M.rank_long(stored, specs)
+        ranked = M.rank_long(stored, specs).persist()
         for s in specs:
             write_metric(M.metric_table(ranked, s, KEY_TYPES.get(s.key, "string")), target, s.name)
+        ranked.unpersist()
 
     _run(stream.writeStream.foreachBatch(refresh), checkpoint)
 

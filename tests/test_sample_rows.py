@@ -60,7 +60,7 @@ def test_cleaned_sample(sample):
 def test_sample_metrics(spark, sample):
     target = tempfile.mkdtemp(prefix="sample-")
     report = J.run_metrics(spark, sample.repartition(3), target)
-    assert (report.raw_rows, report.kept_rows, report.input_partitions) == (6, 5, 3)
+    assert (report.raw_rows, report.kept_rows) == (6, 5)
 
     def read(name):
         return [tuple(r) for r in spark.read.parquet(f"{target}/{name}.parquet").collect()]
