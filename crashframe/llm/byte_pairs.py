@@ -144,35 +144,41 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
     Null ids give the empty text.
     """
     pieces = piece_bytes(tokenizer)
+    return tokens.select("doc_id", "ids").mapInArrow(lambda batches: _texts(batches, pieces), "doc_id bigint, ids array<int>, text string")
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(pieces, pa.large_binary())
-        for batch in batches:
-            ids = batch["ids"]
-            found = table.take(ids.flatten())
-            ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1, found.offset * 8)
-            content = memoryview(found.buffers()[2] or b"")
-            stops = np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
-            text = [str(content[ends[a]:ends[b]], "utf-8", "replace") for a, b in pairwise(stops)]
-            yield pa.record_batch([batch["doc_id"], ids, pa.array(text, pa.string())], ["doc_id", "ids", "text"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(texts, "doc_id bigint, ids array<int>, text string")
+def digests(tokens: DataFrame, tokenizer: str) -> DataFrame:
+    """Token count and SHA-256 of ids (little-endian, 32 bits each) and decoded text.
 
-
-def digests(decoded: DataFrame) -> DataFrame:
-    """Token count and SHA-256 of ids (little-endian, 32 bits each) and text."""
+    Texts are decoded as ``decode`` does and hashed on the spot, so they never
+    leave the process that made them.
+    """
+    pieces = piece_bytes(tokenizer)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _texts(batches, pieces):
             ids, ends = batch["ids"], batch["ids"].offsets.to_numpy()
-            values = memoryview(ids.values.to_numpy().astype("<u4")).cast("B")
+            content = memoryview(ids.values.to_numpy().view("<u4")).cast("B")
             yield pa.record_batch([
                 batch["doc_id"], pa.array(np.diff(ends).astype(np.int64)),
-                pa.array([hashlib.sha256(values[4 * a:4 * b]).hexdigest() for a, b in pairwise(ends)], pa.string()),
+                pa.array([hashlib.sha256(content[4 * a:4 * b]).hexdigest() for a, b in pairwise(ends)], pa.string()),
                 pa.array([hashlib.sha256(t.as_py().encode()).hexdigest() for t in batch["text"]], pa.string()),
             ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.mapInArrow(hashed, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return tokens.select("doc_id", "ids").mapInArrow(hashed, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
+def _texts(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids, text) for (doc_id, ids), some hundred documents at a time."""
+    table = pa.array(pieces, pa.large_binary())
+    for batch in (whole.slice(start, 200) for whole in batches for start in range(0, len(whole), 200)):
+        ids = batch["ids"]
+        found = table.take(ids.flatten())
+        ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1, found.offset * 8)
+        content = memoryview(found.buffers()[2] or b"")
+        stops = np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
+        text = [str(content[ends[a]:ends[b]], "utf-8", "replace") for a, b in pairwise(stops)]
+        yield pa.record_batch([batch["doc_id"], ids, pa.array(text, pa.string())], ["doc_id", "ids", "text"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -216,7 +222,8 @@ def _thaw(frozen: bytes) -> pa.Table:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of a batch, one compressed table for each block."""
     for batch in batches:
-        rows = pa.table(batch).sort_by("block")
-        blocks, starts = np.unique(rows["block"].to_numpy(), return_index=True)
-        frozen = [_freeze(rows.slice(a, b - a).select(["doc_id", "text"])) for a, b in pairwise([*starts.tolist(), len(rows)])]
-        yield pa.record_batch([pa.array(blocks, pa.int64()), pa.array(frozen, pa.binary())], ["block", "packed"])
+        order = np.argsort(batch["block"].to_numpy(), kind="stable")
+        blocks, starts = np.unique(batch["block"].to_numpy()[order], return_index=True)
+        rows = pa.table(batch).select(["doc_id", "text"])
+        for block, own in zip(blocks.tolist(), np.split(order, starts[1:]), strict=True):
+            yield _record(block=block, packed=_freeze(rows.take(pa.array(own))))

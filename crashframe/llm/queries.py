@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashframe.llm import mixing, quality
-from crashframe.llm.byte_pairs import decode, digests, encode, read_tokenizer
+from crashframe.llm.byte_pairs import digests, encode, read_tokenizer
 from crashframe.llm.exact_dedup import exact_groups
 from crashframe.llm.licenses import scan_licences
 from crashframe.llm.pages import extract
@@ -32,7 +32,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     tokenizer = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return digests(decode(encode(read_table(spark, folder, "documents"), tokenizer), tokenizer))
+    return digests(encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

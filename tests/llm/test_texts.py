@@ -94,7 +94,7 @@ def test_tokens_match_the_tokenizer_and_decode(docs, texts):
     for i, t in enumerate(texts):
         assert found[i].ids == model.encode(t or "", add_special_tokens=False).ids
         assert found[i].text == (t or "")
-    digest = byte_pairs.digests(byte_pairs.decode(tokens.where("doc_id = 0"), content)).first()
+    digest = byte_pairs.digests(tokens.where("doc_id = 0"), content).first()
     assert digest.n_tokens == len(found[0].ids) and digest.decoded_sha256 == hashlib.sha256(texts[0].encode()).hexdigest()
     assert byte_pairs.encode(docs.limit(0), content).count() == 0
 
