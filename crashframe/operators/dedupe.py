@@ -20,11 +20,15 @@ def deduplicate(df: DataFrame) -> DataFrame:
 def duplicate_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Ids on two or more rows: (id, n_rows, n_versions).
 
-    Rows are first folded into distinct rows with their multiplicity, then
-    folded per id, both as mergeable aggregates.
+    Rows are told apart by two 64-bit hashes of all their columns, so only the
+    id and 16 bytes of each row are shuffled. Hashing skips nulls; the places of
+    the nulls are hashed as well. NaN equals NaN.
     """
-    distinct_rows = df.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    per_id = distinct_rows.groupBy(col_of(id_col)).agg(
-        F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
+    values = [col_of(c) for c in df.columns]
+    values += [v.isNull() for v in values]
+    rows = df.select(
+        col_of(id_col), F.xxhash64(F.lit(1), *values).alias("__first"), F.xxhash64(F.lit(2), *values).alias("__second")
     )
+    versions = rows.groupBy(col_of(id_col), "__first", "__second").agg(F.count(F.lit(1)).alias("__n"))
+    per_id = versions.groupBy(col_of(id_col)).agg(F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
     return per_id.where(F.col("n_rows") >= 2)
