@@ -110,7 +110,13 @@ def _grouped_by_text(docs: DataFrame, clashes: DataFrame, id_column: str, text:
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without later copies of a text; columns unchanged."""
-    stays = exact_groups(docs, id_column, text_column).where("kept").select(F.col("doc_id").alias("__stays"))
-    rows = docs.join(stays, docs[id_column].eqNullSafe(stays["__stays"]), "left_semi")
-    return rows.dropDuplicates([id_column])
+    """The rows of ``docs`` without later copies of a text; columns unchanged.
+
+    Rows that share an id but not their text are different documents, and each
+    is judged by its own text.
+    """
+    stays = exact_groups(docs, id_column, text_column).where("kept").select(
+        F.col("doc_id").alias("__stays"), F.col("digest").alias("__digest"))
+    rows = docs.withColumn("__own", sha256_hex(single_spaced(filled(text_column))))
+    same = rows[id_column].eqNullSafe(stays["__stays"]) & (rows["__own"] == stays["__digest"])
+    return rows.join(stays, same, "left_semi").dropDuplicates([id_column, "__own"]).drop("__own")

@@ -49,6 +49,8 @@ def test_exact_groups_of_repeated_rows_and_none(spark, docs):
     twice = docs.where("doc_id = 1").union(docs.where("doc_id = 1"))
     assert sorted(r.kept for r in exact_dedup.exact_groups(twice).collect()) == [False, True]
     assert exact_dedup.drop_copies(twice).count() == 1
+    shared = docs.sparkSession.createDataFrame([(1, "a"), (2, "b"), (2, "a"), (2, "c")], "doc_id int, text string")
+    assert sorted(r.text for r in exact_dedup.drop_copies(shared).collect()) == ["a", "b", "c"], "one id, several texts"
     assert exact_dedup.exact_groups(docs.limit(0)).count() == 0
 
 
