@@ -95,7 +95,9 @@ def _stream_groups(feed: DataFrame, base: str) -> DataFrame:
         changes = spark.read.schema(schema).parquet(f"{base}/groups")
     else:
         changes = spark.createDataFrame([], schema)
-    return changes.groupBy("digest").agg(F.min("first").alias("first"), F.max("group_size").alias("group_size"))
+    latest = changes.groupBy("digest").agg(F.min("first").alias("first"), F.max("group_size").alias("group_size"))
+    latest.write.parquet(f"{base}/latest")  # a plain table, so that Spark can split a join on a frequent digest
+    return spark.read.schema(latest.schema).parquet(f"{base}/latest")
 
 
 def _grouped_by_text(docs: DataFrame, clashes: DataFrame, id_column: str, text: Column, digest: Callable) -> DataFrame:
