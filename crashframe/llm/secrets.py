@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from crashframe.llm.text import filled
 
-CANDIDATE = r"[A-Za-z0-9+/_=.\-]{16,}"
+#: A run of token characters; ``=`` counts as padding only, so ``key=value`` splits there.
+CANDIDATE = r"[A-Za-z0-9+/_.\-]{16,}={0,2}"
 #: Number of frequent words that make up the dictionary.
 DICTIONARY = 500
 #: Words before a value that speak for and against a credential.
@@ -35,24 +36,28 @@ FEATURES = [
 
 
 def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
-    """(doc_id, path, word, value, before, after) for every candidate.
+    """(doc_id, path, word, part, value, before, after) for every candidate.
 
-    ``word`` counts the text's words from 0; ``before`` holds up to three words
-    before the candidate's word and what precedes it there.
+    ``word`` counts the text's words from 0 and ``part`` the candidates of that
+    word. ``before`` holds up to three words before the candidate's word and what
+    precedes it there; for a later part, the part before and what separates the two.
     """
     words = F.split(filled(text_column), r"[\x20\x09-\x0D]+")
     rows = docs.select(F.col(id_column).alias("doc_id"), filled(F.col(path_column).cast("string")).alias("path"), words.alias("words"))
 
     def place(word: Column, i: Column) -> Column:
         near = F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3)))
-        return F.struct(i.alias("word"), word.alias("whole"), F.when(i > 0, F.array_join(near, " ")).otherwise("").alias("near"))
+        return F.struct(
+            i.alias("word"), F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split(word, CANDIDATE).alias("between"),
+            F.when(i > 0, F.array_join(near, " ")).otherwise("").alias("near"),
+        )
+
+    def part(value: Column, i: Column) -> Column:
+        earlier = F.when(i == 0, F.concat("near", F.lit(" "))).otherwise(F.get("values", i - 1))
+        return F.struct(i.alias("part"), value.alias("value"), F.concat(earlier, F.get("between", i)).alias("before"), F.get("between", i + 1).alias("after"))
 
     long_words = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= 16, place(w, i))), lambda x: x.isNotNull())
-    return rows.select("doc_id", "path", F.inline(long_words)).select(
-        "doc_id", "path", "word", F.regexp_extract("whole", CANDIDATE, 0).alias("value"),
-        F.concat_ws(" ", "near", F.regexp_extract("whole", f"^(.*?){CANDIDATE}", 1)).alias("before"),
-        F.regexp_extract("whole", f"{CANDIDATE}(.*)$", 1).alias("after"),
-    ).where("value != ''")
+    return rows.select("doc_id", "path", F.inline(long_words)).select("doc_id", "path", "word", F.inline(F.transform("values", part)))
 
 
 def frequent_words(docs: DataFrame, text_column: str = "text", size: int = DICTIONARY) -> list[str]:
@@ -89,7 +94,7 @@ def fit(findings: DataFrame, dictionary: list[str], trees: int = 40, depth: int
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
-    """(doc_id, word, value, probability, is_secret) for every candidate in ``docs``.
+    """(doc_id, word, part, value, probability, is_secret) for every candidate in ``docs``.
 
     Null texts and paths count as empty. A text without long words gives no row;
     repeated documents give repeated rows.
@@ -98,4 +103,4 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, id_column: str = "doc_id"
     model = fit(findings, dictionary)
     found = features(candidates(docs, id_column, text_column, path_column), dictionary)
     probability = vector_to_array("probability").getItem(1)
-    return model.transform(found).select("doc_id", "word", "value", probability.alias("probability"), (probability >= 0.5).alias("is_secret"))
+    return model.transform(found).select("doc_id", "word", "part", "value", probability.alias("probability"), (probability >= 0.5).alias("is_secret"))

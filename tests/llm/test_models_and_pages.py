@@ -134,3 +134,17 @@ def test_forest_removes_false_positives(spark):
     found = {r.doc_id: r for r in secrets.scan_secrets(docs, findings).collect()}
     assert {i: (r.value, r.is_secret) for i, r in found.items()} == {1: (real, True), 2: (harmless, False)}
     assert (found[1].word, found[2].word) == (3, 2)
+
+
+def test_secret_candidates_of_one_word_are_kept_apart(spark):
+    first, second = "0123456789abcdefXY", "Zm9vYmFyYmF6cXV4Zm9v=="  # made up for the test
+    rows = [(1, f'open {{"api_token":"{first}","client_secret_value":"{second}"}} end', "x"), (1, "", "y"), (2, f"key={first}", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, words string").withColumn("source", F.lit("app"))
+    found = [(r.doc_id, r.word, r.part, r.value, r.before, r.after) for r in secrets.candidates(docs).orderBy("doc_id", "part").collect()]
+    assert found == [
+        (1, 1, 0, first, 'open {"api_token":"', '","'),
+        (1, 1, 1, "client_secret_value", first + '","', '":"'),
+        (1, 1, 2, second, 'client_secret_value":"', '"}'),
+        (2, 0, 0, first, " key=", ""),
+    ]
+    assert secrets.candidates(docs.limit(0)).count() == 0
