@@ -387,7 +387,7 @@ def duration_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.max("minutes").alias("max_minutes"),
     )
     med = lower_quantiles(d.select("Severity_Category", F.col("minutes").alias("value")),
-                          ["Severity_Category"], [0.5], exact=True)
+                          ["Severity_Category"], [0.5])
     return stats.join(med.select("Severity_Category", F.col("value").alias("median_minutes")),
                       on="Severity_Category", how="left").select(
         "Severity_Category", "n_rows", "n_negative", "median_minutes", "max_minutes")
@@ -395,7 +395,7 @@ def duration_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     d = _durations(spark, folder).select("Severity_Category", F.col("minutes").alias("value"))
-    q = lower_quantiles(d, ["Severity_Category"], [0.5, 0.9, 0.99], exact=False)
+    q = column_quantiles(d, ["value"], ["Severity_Category"], [0.5, 0.9, 0.99], exact=False)
     return q.select("Severity_Category", "quantile", F.col("n_values").alias("n_rows"),
                     F.col("value").alias("minutes"))
 

@@ -1,289 +1,100 @@
-"""Distributed quantiles by histogram refinement.
+"""Quantiles of very large groups, exact or from sketches.
 
-Spark's ``percentile_disc`` keeps every distinct value of a group in one
-task, and ``percentile_approx`` merges one sketch per input partition in a
-single final task. Neither holds up when one group carries a third of a very
-large table. This operator instead finds the value at a target rank with a
-few passes of small, fully mergeable count aggregates:
+Spark's ``percentile_disc`` keeps every distinct value of a group in one task.
+Here no task holds a whole group:
 
-1. One pass gives, per group, the number ``n`` of non-null, non-NaN values
-   and their min and max. The target rank of quantile ``q`` is
-   ``ceil(q * n)`` (at least 1), the lower quantile.
-2. Each further pass splits the current value range ``[lo, hi]`` of every
-   unfinished search into ``buckets`` equal-width bins and counts rows, min
-   and max per bin (map-side combined, so at most ``buckets`` rows per
-   search leave each task). A running sum over the bins of a search locates
-   the bin holding the target rank; its exact min and max become the next
-   range and the rows before it are added to ``below``.
-3. A search ends when its range holds one distinct value (that value is
-   the answer) or, in approximate mode, when the chosen bin is so small that
-   its smallest value lies within the rank tolerance. A search with few
-   candidate rows left (``FINISH_ROWS``) is finished exactly by numbering
-   them, as are searches still open after ``max_passes``.
-
-Every pass strictly shrinks the candidate set of an open search, so a
-search holding most of the table reaches its answer in a handful of scans.
-The per-search state (one row per group and quantile) is materialised after
-each pass so lineage stays short.
+* Exact quantiles count the rows of each distinct value, spread the counts over
+  tasks in order of group and value, and add up the slices. The totals of the
+  slices tell which one holds a wanted rank, and only that slice is numbered.
+* Approximate quantiles merge KLL sketches in two levels, in one scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashframe.session import checkpoint_root
 
 VALUE = "value"
-BROADCAST_SEARCH_LIMIT = 200_000
-COLLECT_LIMIT = 10_000
-# A search with at most this many candidate rows left is finished by
-# numbering them rather than by another histogram pass.
-FINISH_ROWS = 20_000
-
-
-def _valid(c):
-    return c.isNotNull() & ~F.isnan(c)
-
-
-def _bucket(value, lo, hi, buckets: int):
-    # Halved operands keep hi - lo finite even for extreme doubles.
-    frac = (value / 2 - lo / 2) / (hi / 2 - lo / 2)
-    inner = F.least(F.lit(buckets - 2), F.greatest(F.lit(1), F.floor(frac * buckets)))
-    return (
-        F.when(value == lo, F.lit(0))
-        .when(value == hi, F.lit(buckets - 1))
-        .otherwise(F.coalesce(inner, F.lit(1)))
-        .cast("int")
-    )
-
+#: Size of a sketch; its ranks are off by about 0.2 % of the rows at most.
+SKETCH_SIZE = 2000
+#: Sketches of a group that are merged apart before the last merge.
+SKETCH_PARTS = 64
+#: Ranks read off a sketch, in steps of one thousandth of its rows.
+STEPS = 1000
 
-def _target_rank(exact: bool):
-    """Rank sought for quantile q of n values (decimal arithmetic, no float drift).
 
-    Exact mode takes the lower quantile, rank ceil(q n); approximate mode the
-    rank nearest to q n, which is within the tolerance whenever any rank is.
-    """
-    qn = F.col("quantile").cast("decimal(20,9)") * F.col("n")
-    rank = F.ceil(qn) if exact else F.floor(qn + F.lit(0.5))
-    return F.greatest(F.lit(1).cast("bigint"), rank.cast("bigint"))
+def _number(c: Column) -> Column:
+    """A double, with NaN as null."""
+    x = c.cast("double")
+    return F.when(~F.isnan(x), x)
 
 
 def lower_quantiles(
-    long_df: DataFrame,
-    group_cols: Sequence[str],
-    quantiles: Sequence[float] = (0.5,),
-    value_col: str = VALUE,
-    exact: bool = True,
-    rank_tolerance: float = 0.01,
-    buckets: int = 2048,
-    max_passes: int = 8,
-    persist: bool = True,
-    finish_rows: int = FINISH_ROWS,
+    long_df: DataFrame, group_cols: Sequence[str], quantiles: Sequence[float] = (0.5,), value_col: str = VALUE,
 ) -> DataFrame:
-    """Per group and quantile, the value at rank ceil(q * n) of its values.
-
-    ``long_df`` holds ``group_cols`` and a double ``value_col``; null and NaN
-    values are ignored but their groups still appear (with ``n_values`` 0 and a
-    null value). In approximate mode the returned value is an observed value
-    whose rank is within ``rank_tolerance * n`` of ``q * n``.
-
-    Returns ``group_cols + [quantile, n_values, value]``.
-    """
-    spark = long_df.sparkSession
-    checkpoint_root(spark)
-    groups = list(group_cols)
-    if not groups:
-        # One constant key so the search table joins like any grouped one.
-        long_df = long_df.withColumn("__all", F.lit(0))
-        groups = ["__all"]
-    keys = groups + ["quantile"]
-
-    base = long_df.select(*groups, F.col(value_col).cast("double").alias(VALUE))
-    if persist:
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    v = F.col(VALUE)
-    values = base.where(_valid(v))
-
-    stats = base.groupBy(*groups).agg(
-        F.count(F.when(_valid(v), 1)).alias("n"),
-        F.min(F.when(_valid(v), v)).alias("lo"),
-        F.max(F.when(_valid(v), v)).alias("hi"),
-    )
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    state = _settle(
-        stats.withColumn("quantile", F.explode(qs))
-        .withColumn("target", _target_rank(exact))
-        .withColumn("below", F.lit(0).cast("bigint"))
-        .withColumn("cands", F.col("n"))
-        .withColumn("done", (F.col("n") == 0) | (F.col("lo") == F.col("hi")))
-        .withColumn("answer", F.when(F.col("lo") == F.col("hi"), F.col("lo")))
-        .select(*STATE_COLUMNS(keys)),
-        finish_rows,
-    )
-
-    for _ in range(max_passes):
-        if state.n_open == 0:
-            break
-        parts = [state.df.where(F.col("done"))]
-        is_open = ~F.col("done")
-        if state.n_small:
-            # Few candidates left: number them and read off the target rank.
-            small = state.df.where(is_open & (F.col("cands") <= finish_rows))
-            parts.append(_finish_by_numbering(values, small, groups, keys))
-        if state.n_large:
-            large = state.df.where(is_open & (F.col("cands") > finish_rows))
-            parts.append(_histogram_pass(values, large, groups, keys, state.n_large, buckets,
-                                         exact, rank_tolerance))
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        state = _settle(merged, finish_rows)
-    else:
-        if state.n_open > 0:
-            rest = _finish_by_numbering(values, state.df.where(~F.col("done")), groups, keys)
-            state = _settle(state.df.where(F.col("done")).unionByName(rest), finish_rows)
-
-    result = state.df.select(
-        *[g for g in groups if g != "__all"],
-        "quantile",
-        F.col("n").alias("n_values"),
-        F.col("answer").alias(VALUE),
-    )
-    if persist:
-        base.unpersist()
-    return result
-
-
-def STATE_COLUMNS(keys):
-    return [*keys, "n", "target", "lo", "hi", "below", "cands", "done", "answer"]
+    """Per group and quantile q, the value at rank ceil(q * n) of its n values.
 
-
-def _histogram_pass(values, searches, groups, keys, n_searches, buckets, exact, rank_tolerance):
-    """One pass: per open search, count rows, min and max per bin of [lo, hi]
-    and keep the bin holding the target rank."""
-    open_ = searches.select(*keys, "n", "target", "lo", "hi", "below")
-    if n_searches <= BROADCAST_SEARCH_LIMIT:
-        open_ = F.broadcast(open_)
-    cand = _join_groups(values, open_, groups).where(
-        (F.col(VALUE) >= F.col("lo")) & (F.col(VALUE) <= F.col("hi"))
-    )
-    hist = cand.withColumn(
-        "b", _bucket(F.col(VALUE), F.col("lo"), F.col("hi"), buckets)
-    ).groupBy(*keys, "n", "target", "below", "b").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.min(VALUE).alias("bmin"),
-        F.max(VALUE).alias("bmax"),
-    )
-    w = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("cum", F.col("below") + F.sum("c").over(w))
-    chosen = hist.where(
-        (F.col("cum") - F.col("c") < F.col("target")) & (F.col("target") <= F.col("cum"))
-    )
-    close_enough = F.lit(False)
-    if not exact:
-        close_enough = F.col("c") <= F.floor(F.col("n") * (rank_tolerance / 2))
-    finished = (F.col("bmin") == F.col("bmax")) | close_enough
-    return chosen.select(
-        *keys,
-        "n",
-        "target",
-        F.col("bmin").alias("lo"),
-        F.col("bmax").alias("hi"),
-        (F.col("cum") - F.col("c")).alias("below"),
-        F.col("c").alias("cands"),
-        finished.alias("done"),
-        F.when(finished, F.col("bmin")).alias("answer"),
-    )
-
-
-class _State:
-    """The per-search table, materialised so each pass starts from fresh lineage."""
-
-    def __init__(self, df: DataFrame, n_open: int, n_small: int):
-        self.df = df
-        self.n_open = n_open
-        self.n_small = n_small
-        self.n_large = n_open - n_small
-
-
-def _settle(df: DataFrame, finish_rows: int) -> _State:
-    """Materialise the search table.
-
-    It holds one row per (group, quantile). Up to ``COLLECT_LIMIT`` rows
-    (checked by fetching one more) it is rebuilt from the fetched rows;
-    larger tables are checkpointed to the shared checkpoint folder.
-    """
-    rows = df.limit(COLLECT_LIMIT + 1).collect()
-    if len(rows) <= COLLECT_LIMIT:
-        local = df.sparkSession.createDataFrame(rows, df.schema)
-        open_rows = [r for r in rows if not r["done"]]
-        return _State(local, len(open_rows), sum(1 for r in open_rows if r["cands"] <= finish_rows))
-    stored = df.checkpoint(eager=True)
-    is_open = ~F.col("done")
-    return _State(stored, stored.where(is_open).count(),
-                  stored.where(is_open & (F.col("cands") <= finish_rows)).count())
-
-
-def _join_groups(values: DataFrame, searches: DataFrame, groups, how: str = "inner") -> DataFrame:
-    """Join on the group columns, treating null keys as equal."""
-    renamed = searches
-    for g in groups:
-        renamed = renamed.withColumnRenamed(g, f"__s_{g}")
-    cond = [values[g].eqNullSafe(renamed[f"__s_{g}"]) for g in groups]
-    joined = values.join(renamed, on=cond, how=how)
-    return joined.drop(*[f"__s_{g}" for g in groups])
-
-
-def _finish_by_numbering(values, searches, groups, keys) -> DataFrame:
-    """Exact answers for the given open searches by numbering their candidates.
-
-    Each search numbers only the rows still inside its [lo, hi] range, so a
-    task sorts at most the candidates of the searches it holds.
+    Null and NaN values don't count, but their groups still appear (with
+    ``n_values`` 0 and a null value). Returns ``group_cols + [quantile, n_values, value]``.
     """
-    open_ = searches.select(*keys, "target", "lo", "hi", "below")
-    cand = _join_groups(values, open_, groups).where(
-        (F.col(VALUE) >= F.col("lo")) & (F.col(VALUE) <= F.col("hi"))
-    )
-    w = Window.partitionBy(*keys).orderBy(VALUE)
-    picked = (
-        cand.withColumn("r", F.row_number().over(w) + F.col("below"))
-        .where(F.col("r") == F.col("target"))
-        .select(*keys, F.col(VALUE).alias("picked"))
+    checkpoint_root(long_df.sparkSession)
+    keys = [f"__g{i}" for i in range(len(group_cols))] or ["__all"]
+    groups = [F.col(f"`{g}`").alias(k) for g, k in zip(group_cols, keys)] or [F.lit(0).alias("__all")]
+    rows = long_df.select(*groups, _number(F.col(f"`{value_col}`")).alias(VALUE))
+    # A row's slice depends on sampled bounds, so it is fixed once, in a checkpoint.
+    counts = (
+        rows.groupBy(*keys, VALUE).agg(F.count(VALUE).alias("rows"))
+        .repartitionByRange(*keys, VALUE).withColumn("slice", F.spark_partition_id()).checkpoint(eager=True)
     )
-    return (
-        _join_groups(searches, picked, keys, how="left")
-        .withColumn("answer", F.col("picked"))
-        .withColumn("done", F.lit(True))
-        .select(*STATE_COLUMNS(keys))
+    group = Window.partitionBy(*keys)
+    slices = counts.groupBy(*keys, "slice").agg(F.sum("rows").alias("held")).select(
+        "*", F.sum("held").over(group).alias("n"), (F.sum("held").over(group.orderBy("slice")) - F.col("held")).alias("below"),
     )
+    ranks = F.array(*[
+        F.struct(F.lit(float(q)).alias("quantile"), F.greatest(F.lit(1), F.ceil(F.lit(q).cast("decimal(10,9)") * F.col("n"))).cast("bigint").alias("rank"))
+        for q in quantiles
+    ])
+    here = F.filter(ranks, lambda r: (F.col("n") == 0) | ((r["rank"] > F.col("below")) & (r["rank"] <= F.col("below") + F.col("held"))))
+    wanted = slices.select(*[F.col(k).alias(f"{k}_") for k in keys], F.col("slice").alias("slice_"), "n", "below", here.alias("ranks")).where(F.size("ranks") > 0)
+    same = [counts[k].eqNullSafe(wanted[f"{k}_"]) for k in keys] + [counts["slice"] == wanted["slice_"]]
+    up_to = F.col("below") + F.sum("rows").over(Window.partitionBy("slice", *keys).orderBy(VALUE))
+    found = counts.join(wanted, same).withColumn("up_to", up_to).select("*", F.inline("ranks")).where(
+        (F.col("n") == 0) | ((F.col("rank") <= F.col("up_to")) & (F.col("rank") > F.col("up_to") - F.col("rows"))))
+    return found.select(*[F.col(k).alias(g) for g, k in zip(group_cols, keys)], "quantile", F.col("n").alias("n_values"), VALUE)
 
 
 def column_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    group_cols: Sequence[str] = (),
-    quantiles: Sequence[float] = (0.5,),
-    exact: bool = True,
+    df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), quantiles: Sequence[float] = (0.5,), exact: bool = True,
 ) -> DataFrame:
     """Quantiles of several numeric columns, per group, in long form.
 
-    The narrow wide projection (groups plus the numeric columns) is cached
-    once and melted on the fly by every pass, which keeps the cache small.
+    Exact ones are those of ``lower_quantiles``. An approximate one is an
+    observed value whose rank is within 1 % of the rows of the wanted rank, or
+    the nearest rank if there are few values.
     Returns ``group_cols + [column_name, quantile, n_values, value]``.
     """
-    wide = df.select(*[F.col(f"`{g}`") for g in group_cols],
-                     *[F.col(f"`{c}`").cast("double").alias(c) for c in columns])
-    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        long = melt_numeric(wide, columns, id_cols=group_cols)
-        return lower_quantiles(long, list(group_cols) + ["column_name"], quantiles,
-                               exact=exact, persist=False)
-    finally:
-        wide.unpersist()
+    if exact:
+        return lower_quantiles(melt_numeric(df, columns, group_cols), [*group_cols, "column_name"], quantiles)
+    groups = [F.col(f"`{g}`") for g in group_cols]
+    names = [f"__sketch{i}" for i in range(len(columns))]
+    part = F.pmod(F.spark_partition_id(), F.lit(SKETCH_PARTS)).alias("__part")
+    numbers = df.select(*groups, part, *[_number(F.col(f"`{c}`")).alias(s) for c, s in zip(columns, names)])
+    parts = numbers.groupBy(*groups, "__part").agg(*[F.expr(f"kll_sketch_agg_double({s}, {SKETCH_SIZE})").alias(s) for s in names])
+    merged = parts.groupBy(*groups).agg(*[F.expr(f"kll_merge_agg_double({s}, {SKETCH_SIZE})").alias(s) for s in names])
+    sketches = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(s).alias("sketch")) for c, s in zip(columns, names)])
+    steps = F.lit(np.arange(STEPS + 1) / STEPS)
+    counted = merged.select(*groups, F.inline(sketches)).withColumn("n_values", F.coalesce(F.expr("kll_sketch_get_n_double(sketch)"), F.lit(0)))
+    read = counted.withColumn("values", F.when(F.col("n_values") > 0, F.call_function("kll_sketch_get_quantile_double", F.col("sketch"), steps)))
+    # Half a rank below the wanted one lies within the steps that lead to it.
+    rank = F.greatest(F.lit(1), F.floor(F.col("quantile").cast("decimal(10,9)") * F.col("n_values") + F.lit(0.5).cast("decimal(2,1)")))
+    step = F.floor((rank * STEPS - STEPS // 2) / F.col("n_values")).cast("int")
+    return read.withColumn("quantile", F.explode(F.array(*[F.lit(float(q)) for q in quantiles]))).select(
+        *groups, "column_name", "quantile", "n_values", F.when(F.col("n_values") > 0, F.get("values", step)).alias(VALUE))
 
 
 def melt_numeric(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str] = ()) -> DataFrame:
@@ -291,8 +102,5 @@ def melt_numeric(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str] =
 
     Column names are carried as literals, so names with dots or symbols work.
     """
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias(VALUE))
-        for c in columns
-    ])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias(VALUE)) for c in columns])
     return df.select(*[F.col(f"`{g}`") for g in id_cols], F.inline(pairs))

@@ -1,74 +1,27 @@
-"""Approximate counting with mergeable summaries.
-
-Heavy hitters use the Misra-Gries frequent-items summary in its mergeable
-form (Agarwal et al., "Mergeable Summaries", PODS 2012). Each task folds its
-Arrow batches into a summary of at most ``capacity`` counters, so it never
-holds an exact count of every key; summaries from all tasks are then added
-with one small aggregation. Every estimate is an undercount by at most
-``N / (capacity + 1)`` for ``N`` input rows.
-"""
+"""Frequent values from mergeable sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashframe.functions.columns import col_of
 
-
-def _summaries(capacity: int):
-    # Nested so the task closure is shipped by value, with no package import.
-    def fold(summary: pd.Series, batch: pd.Series) -> pd.Series:
-        combined = summary.add(batch, fill_value=0)
-        if len(combined) > capacity:
-            cut = combined.nlargest(capacity + 1).iloc[-1]
-            combined = combined - cut
-            combined = combined[combined > 0]
-        return combined
-
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            keys = pdf["key"]
-            seen += len(keys)
-            summary = fold(summary, keys.value_counts(dropna=True))
-        out = pd.DataFrame({
-            "key": summary.index.astype(object),
-            "est": summary.values.astype("int64"),
-            "rows": 0,
-        })
-        total = pd.DataFrame({"key": [None], "est": [0], "rows": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return per_partition
+#: Sketches that are merged apart before the last merge.
+PARTS = 64
 
 
-def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    capacity: int = 2000,
-    report_share: float = 0.0075,
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, tracked: int = 16_384, report_share: float = 0.0075) -> DataFrame:
     """Keys whose estimated count is at least ``report_share`` of the rows.
 
-    Returns (key, est_count). With ``capacity`` 2000 every key holding at
-    least 1 % of the rows is reported, none under 0.5 % is, and estimates are
-    within 0.05 % of the row count. Null keys are not counted as keys.
+    Returns (key, est_count). An estimate is off by at most ``3.5 / tracked`` of
+    the rows, so by default every key holding 1 % of the rows is reported and
+    none under 0.5 % is. Null keys are not reported, but their rows count.
     """
-    summaries = df.select(col_of(key).cast("string").alias("key")).mapInPandas(
-        _summaries(capacity), "key string, est long, rows long"
-    )
-    merged = summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    # Exactly one row (the summed task row counts), joined on a constant key.
-    total = merged.where(F.col("key").isNull()).select(F.lit(0).alias("j"), F.col("rows").alias("n"))
-    return (
-        merged.where(F.col("key").isNotNull())
-        .withColumn("j", F.lit(0))
-        .join(F.broadcast(total), on="j")
-        .where(F.col("est") >= F.col("n") * report_share)
-        .select(F.col("key").alias(key), F.col("est").alias("est_count"))
-    )
+    most = int(1 / report_share) + 2
+    parts = df.select(col_of(key).cast("string").alias("key"), F.pmod(F.spark_partition_id(), F.lit(PARTS)).alias("part")).groupBy("part").agg(
+        F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n"))
+    whole = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")).where("n > 0")
+    return whole.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})"))).where(
+        F.col("item").isNotNull() & (F.col("count") >= F.col("n") * report_share)
+    ).select(F.col("item").alias(key), F.col("count").alias("est_count"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crashframe import catalog
 from crashframe.operators import clean as C
-from crashframe.operators.quantiles import lower_quantiles
+from crashframe.operators.quantiles import column_quantiles, lower_quantiles
 
 
 def _ranks(sorted_vals, value):
@@ -28,7 +28,7 @@ def _within(sorted_vals, value, q, tol=0.01):
     # Some rank r in [lo, hi] must satisfy |r - q n| <= tol n; for tiny n,
     # where no rank is that close, the nearest possible rank is accepted.
     nearest = min(max(target, lo), hi)
-    best = min(abs(r - target) for r in (max(1, math.floor(target)), min(n, math.ceil(target))))
+    best = min(abs(r - target) for r in (max(1, math.floor(target)), min(n, max(1, math.ceil(target)))))
     return hi >= lo and abs(nearest - target) <= max(tol * n, best)
 
 
@@ -78,8 +78,16 @@ def test_approx_duration_quantiles_rank_bound(spark, data_dir):
         assert _within(v, r.minutes, r.quantile)
 
 
-@pytest.mark.parametrize("finish_rows", [0, 50, 20_000])
-def test_quantiles_on_skewed_and_odd_values(spark, finish_rows):
+@pytest.fixture(params=["one slice", "many slices"])
+def slices(request, spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(request.param == "one slice").lower())
+    yield
+    spark.conf.set(name, before)
+
+
+def test_quantiles_on_skewed_and_odd_values(spark, slices):
     # Made-up values: one value holds most rows, plus extremes, NaN and nulls.
     nan = float("nan")
     values = [5.0] * 700 + [float(i) for i in range(300)] + [i / 7 for i in range(500)]
@@ -87,11 +95,13 @@ def test_quantiles_on_skewed_and_odd_values(spark, finish_rows):
     df = spark.createDataFrame([("g", v) for v in values] + [("empty", None)], "g string, value double")
     qs = [0.1, 0.5, 0.9, 0.99]
     got = {(r.g, r.quantile): r for r in
-           lower_quantiles(df, ["g"], qs, buckets=16, finish_rows=finish_rows).collect()}
+           lower_quantiles(df, ["g"], qs).collect()}
     clean = np.sort(np.array([v for v in values if v is not None and not math.isnan(v)]))
     for q in qs:
         assert got[("g", q)].value == clean[math.ceil(q * len(clean)) - 1]
         assert got[("empty", q)].value is None and got[("empty", q)].n_values == 0
+    assert len(got) == 2 * len(qs)
+    assert lower_quantiles(df.limit(0), ["g"], qs).count() == 0
 
 
 def test_approx_distinct_cities_within_ten_percent(spark, data_dir):
@@ -124,7 +134,7 @@ def test_approx_top_cities_with_a_dominant_city(spark):
     # Made-up keys: one takes a third of the rows, the rest are spread thin.
     keys = ["HOT"] * 3000 + [f"c{i}" for i in range(6000)] + ["WARM"] * 150
     df = spark.createDataFrame([(k,) for k in keys], "city string").repartition(5)
-    got = {r.city: r.est_count for r in heavy_hitters(df, "city", capacity=200).collect()}
+    got = {r.city: r.est_count for r in heavy_hitters(df, "city", tracked=1024).collect()}
     n = len(keys)
     assert set(got) == {"HOT", "WARM"}
     assert abs(got["HOT"] - 3000) <= n / 201 and abs(got["WARM"] - 150) <= n / 201
@@ -184,18 +194,15 @@ def test_hotspots_follow_long_chains(spark):
     assert (0, 0) in spots
 
 
-def test_approximate_search_without_numbering(spark, data_dir, kept_numeric):
-    from crashframe.operators.quantiles import column_quantiles
-
-    cols, vals = kept_numeric
-    k = C.kept_rows(catalog.raw_accidents(spark, f"{data_dir}/sf0.01"))
-    qs = [0.25, 0.5, 0.75]
-    rows = column_quantiles(k, cols, quantiles=qs, exact=False).collect()
-    assert len(rows) == len(cols) * len(qs)
-    forced = lower_quantiles(
-        C.kept_rows(catalog.raw_accidents(spark, f"{data_dir}/sf0.01"))
-        .select(F.lit("temperature_f").alias("column_name"), F.col("temperature_f").alias("value")),
-        ["column_name"], qs, exact=False, finish_rows=0, buckets=64,
-    ).collect()
-    for r in rows + forced:
-        assert _within(vals[r.column_name], r.value, r.quantile)
+@pytest.mark.parametrize("n", [1, 2, 7, 51, 99, 450, 30_000])
+def test_sketched_quantiles_of_few_and_many_values(spark, n):
+    df = spark.range(n, numPartitions=5).select(
+        F.lit(None).cast("string").alias("g"), F.col("id").cast("double").alias("some.value"), F.lit(float("nan")).alias("none"))
+    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    rows = column_quantiles(df, ["some.value", "none"], ["g"], qs, exact=False).collect()
+    assert len(rows) == 2 * len(qs)
+    for r in rows:
+        if r.column_name == "none":
+            assert (r.n_values, r.value) == (0, None)
+        else:
+            assert r.n_values == n and _within(np.arange(float(n)), r.value, r.quantile)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crashframe import catalog
 from crashframe.operators import csv_lines as CSV
-from crashframe.operators.models import is_held_out
+from crashframe.operators.models import duration_regressor, is_held_out, severity_classifier
 
 
 def _lines(spark, lines):
@@ -81,6 +81,15 @@ def test_duration_regressor_quality(spark, data_dir):
     mae = (pred.duration_minutes - pred.predicted_minutes).abs().mean()
     baseline = (pred.duration_minutes - median).abs().mean()
     assert mae <= 1.01 * baseline
+    assert pred.predicted_minutes.nunique() > 100
+
+
+def test_models_take_thousands_of_street_endings(spark, data_dir):
+    # Made-up street names, each with an ending of its own.
+    cleaned = catalog.clean_accidents(spark, f"{data_dir}/sf0.001").withColumn("street", F.concat(F.lit("Long "), F.col("id")))
+    assert severity_classifier(cleaned).count() > 0
+    assert duration_regressor(cleaned).count() > 0
+    assert severity_classifier(cleaned.limit(0)).count() == duration_regressor(cleaned.limit(0)).count() == 0
 
 
 def test_kmeans_counts_cover_all_positions(spark, data_dir):
