@@ -3,8 +3,9 @@
 Iterative proportional fitting ("raking") scales the words of each source,
 language and topic in turn until all three match their target shares at once.
 The fitted weights become the probabilities with which documents are kept. No
-document is kept more than once, so a probability ends at 1 and the others of
-its kind make up for it where they can.
+document is kept more than once, so a rare value limits how much of the corpus
+can be kept: the largest share of all words that still meets every target is
+searched for, and only that much is kept.
 
 Topics come from k-means over hashed word counts, fitted to all documents. Only
 the fitting looks at sums, one for each combination of the listed values, so
@@ -13,6 +14,7 @@ its size follows the targets and not the corpus.
 
 from __future__ import annotations
 
+import warnings
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -30,6 +32,8 @@ from crashframe.session import checkpoint_root
 DIMENSIONS, TOPICS = 64, 8
 #: Values that the targets don't list; together they keep their share of the corpus.
 OTHER = "other"
+#: A target counts as met when its words are off by less than this part of it.
+CLOSE = 1e-3
 
 Targets = Mapping[str, Mapping[str, float]]
 #: Half English, the rest shared by three languages; twenty sources and all topics alike.
@@ -75,7 +79,7 @@ def with_topics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return model.transform(points).withColumn("topic", F.col("topic").cast("string")).drop("vector", "features")
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], share: float, sweeps: int = 200, tolerance: float = 1e-4) -> np.ndarray:
+def rake(cells: np.ndarray, targets: list[np.ndarray], share: float, sweeps: int = 2000, tolerance: float = 1e-4) -> np.ndarray:
     """Probabilities for each cell of a table of word counts.
 
     ``cells`` has one axis for each target and ``share`` is the part of all words
@@ -98,11 +102,51 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], share: float, sweeps: int
     return p
 
 
+def largest_miss(cells: np.ndarray, targets: list[np.ndarray], p: np.ndarray) -> float:
+    """How far the worst value is from its target, as a part of the target."""
+    worst, kept = 0.0, cells * p
+    for axis, target in enumerate(targets):
+        others = tuple(a for a in range(cells.ndim) if a != axis)
+        wanted = np.where(cells.sum(axis=others) > 0, target, 0)
+        wanted = kept.sum() * wanted / (wanted.sum() or 1)
+        off = np.abs(kept.sum(axis=others) - wanted)[wanted > 0] / wanted[wanted > 0]
+        worst = max(worst, float(off.max(initial=0)))
+    return worst
+
+
+def rake_most(cells: np.ndarray, targets: list[np.ndarray], share: float, steps: int = 7) -> np.ndarray:
+    """Probabilities that meet all targets and keep as much as they allow, up to ``share``.
+
+    Any smaller share can be met too once one is, so halving finds the largest.
+    Some targets can't be met by any share, such as one for a language whose
+    only source has a smaller target. A warning then says how far off they are.
+    """
+    first = rake(cells, targets, share)
+    if largest_miss(cells, targets, first) < CLOSE:
+        return first
+    best = rake(cells, targets, share * 2.0**-30)
+    if largest_miss(cells, targets, best) >= CLOSE:
+        off = largest_miss(cells, targets, first)
+        warnings.warn(f"No sample meets all targets at once; the worst is off by {off:.0%}", stacklevel=2)
+        return first
+    best = best / best.max()  # the same mix, with as much of it as there is
+    low, high = float((cells * best).sum() / cells.sum()), share
+    for _ in range(steps):
+        middle = (low + high) / 2
+        p = rake(cells, targets, middle)
+        if largest_miss(cells, targets, p) < CLOSE:
+            low, best = middle, p
+        else:
+            high = middle
+    return best
+
+
 def mix(docs: DataFrame, targets: Targets, share: float = 0.5, id_column: str = "doc_id", text_column: str = "text", seed: int = 11) -> DataFrame:
     """One row per document: its kind, the probability to keep it, and the draw.
 
     ``targets`` maps ``source``, ``lang`` and ``topic`` to the wanted share of
-    words for each value. Values that aren't listed, and nulls, count as one
+    words for each value. ``share`` is the part of all words to keep; where rare
+    values don't suffice for that, less is kept so that the targets still hold. Values that aren't listed, and nulls, count as one
     value that keeps its present share. Documents without words are kept with
     the probability of their kind. The same document is always drawn alike.
     """
@@ -119,7 +163,7 @@ def mix(docs: DataFrame, targets: Targets, share: float = 0.5, id_column: str =
         present = cells.sum(axis=tuple(a for a in range(cells.ndim) if a != axis)) / (cells.sum() or 1)
         own = np.array([*targets[c].values()], float) * (present[:-1] > 0)
         wanted.append(np.append(own / (own.sum() or 1) * (1 - present[-1]), present[-1]))
-    fitted = rake(cells, wanted, share)
+    fitted = rake_most(cells, wanted, share)
     table = [(*(v[i] for i, v in zip(at, names.values(), strict=True)), float(p)) for at, p in np.ndenumerate(fitted)]
     chances = docs.sparkSession.createDataFrame(table, ", ".join(f"{c} string" for c in columns) + ", probability double")
     return listed.join(F.broadcast(chances), columns).select(

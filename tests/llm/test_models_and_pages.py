@@ -77,6 +77,35 @@ def test_raking_reaches_all_margins():
     assert (cells * p).sum() == pytest.approx(0.3 * cells.sum(), rel=1e-3) and p.max() <= 1
 
 
+def test_rare_values_lower_the_share_and_not_the_targets():
+    cells = np.random.default_rng(5).integers(50, 500, (5, 4, 3)).astype(float)
+    cells[0] *= 0.1
+    cells[:, 1] *= 0.2
+    targets = [np.full(5, 1 / 5), np.full(4, 1 / 4), np.full(3, 1 / 3)]
+    p = mixing.rake_most(cells, targets, 0.5)
+    for axis, target in enumerate(targets):
+        kept = (cells * p).sum(axis=tuple(a for a in range(3) if a != axis))
+        assert kept / kept.sum() == pytest.approx(target, rel=2e-3)
+    most = 5 * cells[0].sum() / cells.sum()  # all of the rarest value
+    assert p.max() <= 1 and 0.9 * most < (cells * p).sum() / cells.sum() <= most * 1.001
+    with pytest.warns(UserWarning, match="No sample meets all targets"):
+        mixing.rake_most(np.diag([5.0, 5.0]), [np.array([0.5, 0.5]), np.array([0.9, 0.1])], 0.5)
+
+
+def test_mix_of_skewed_rows_reaches_its_targets(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices(WORDS, k=20)), "es" if rng.random() < 0.06 else "en", "rare" if rng.random() < 0.1 else "web") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    topics = {str(i): 1 for i in range(mixing.TOPICS)}
+    found = mixing.mix(docs, {"lang": {"en": 1, "es": 1}, "source": {"web": 1, "rare": 1}, "topic": topics}).toPandas()
+    found["expected"] = found.n_words * found.probability
+    for column, values in (("lang", 2), ("source", 2), ("topic", mixing.TOPICS)):
+        reached = found.groupby(column).expected.sum() / found.expected.sum()
+        assert reached.to_numpy() == pytest.approx(np.full(values, 1 / values), rel=5e-3)
+        drawn = found[found.kept].groupby(column).n_words.sum() / found[found.kept].n_words.sum()
+        assert drawn.to_numpy() == pytest.approx(np.full(values, 1 / values), rel=0.25)
+
+
 def test_mix_keeps_columns_and_counts_unlisted_values(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices(WORDS, k=20)), "en" if i % 4 else None, f"s{i % 3}", 7) for i in range(3000)] + [(None, None, None, None, None), (5000, "", "en", "s0", 1)]
