@@ -61,15 +61,15 @@ def simhash(text: str, words_per_shingle: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  words_per_shingle: int = 3) -> DataFrame:
-    """(doc_id, bits): one row per document; null text counts as empty."""
+    """(doc_id, text_hash, bits): one row per document; null text counts as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.fromiter((simhash(t.as_py(), words_per_shingle) for t in batch[1]), np.uint64, len(batch))
-            yield pa.record_batch([batch[0], pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            bits = np.fromiter((simhash(t.as_py(), words_per_shingle) for t in batch["text"]), np.uint64, len(batch))
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(bits.view(np.int64))], ["doc_id", "text_hash", "bits"])
 
-    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), filled(text_column).alias("text"))
-    return rows.mapInArrow(hashed, "doc_id bigint, bits bigint")
+    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), filled(text_column).alias("text"))
+    return rows.mapInArrow(hashed, "doc_id bigint, text_hash bigint, bits bigint")
 
 
 def _index_keys(bits: Column, max_distance: int) -> Column:
@@ -114,27 +114,45 @@ def near_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     return pairs.union(stars.select(F.array_min("names"), F.explode("names")))
 
 
+def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
+    """(bits, name, first) for every distinct fingerprint in ``rows``.
+
+    A fingerprint's name is its smallest document and itself, so no two share
+    one even if their documents share an id. ``first`` is the smallest name that
+    a chain of near fingerprints reaches. Documents without an id come last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("text_hash").alias("hash"))
+    prints = rows.groupBy("bits").agg(F.min(key).alias("key")).select(
+        "bits", F.struct("key.unnamed", "key.id", "key.hash", "bits").alias("name")).checkpoint(eager=True)
+    groups = connected_components(near_pairs(prints, max_distance))
+    return prints.join(groups, prints["name"] == groups["node"], "left").select("bits", "name", F.coalesce("component", "name").alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           words_per_shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
     ``component_id`` is the smallest id that a chain of fingerprints within
-    ``max_distance`` bits reaches. Null and blank texts have fingerprint zero and
-    are linked like any other. Repeated rows give repeated results, rows without
-    an id take the component of their fingerprint, and an empty table gives none.
+    ``max_distance`` bits reaches, or null if no document of the chain has an id.
+    Null and blank texts have fingerprint zero and are linked like any other.
+    Repeated rows give repeated results, different texts with one id are grouped
+    each by its own wording, and an empty table gives none.
     """
     checkpoint_root(docs.sparkSession)
     rows = fingerprints(docs, id_column, text_column, words_per_shingle).checkpoint(eager=True)
-    prints = rows.groupBy("bits").agg(F.min("doc_id").alias("name")).checkpoint(eager=True)
-    groups = connected_components(near_pairs(prints.where("name IS NOT NULL"), max_distance))
-    named = prints.join(groups, prints["name"] == groups["node"], "left").select(
-        F.col("bits"), F.coalesce("component", "name").alias("component_id"))
+    named = _groups(rows, max_distance).select("bits", F.when(~F.col("first.unnamed"), F.col("first.id")).alias("component_id"))
     return rows.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, words_per_shingle=words_per_shingle, max_distance=max_distance)
-    stays = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("__stays"))
-    return docs.join(stays, docs["doc_id"].eqNullSafe(stays["__stays"]), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with only the first document of each near-duplicate group.
+
+    A document is told from others by its id and its text, so different texts
+    that share an id, or have none, stay unless they are near copies.
+    """
+    checkpoint_root(docs.sparkSession)
+    groups = _groups(fingerprints(docs, words_per_shingle=words_per_shingle), max_distance)
+    stays = groups.where("name = first").select(F.when(~F.col("name.unnamed"), F.col("name.id")).alias("__id"), F.col("name.hash").alias("__hash"))
+    same = docs["doc_id"].cast("bigint").eqNullSafe(stays["__id"]) & (F.xxhash64(docs["text"]) == stays["__hash"])
+    return docs.join(stays, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -74,6 +74,17 @@ def test_near_duplicates(docs, texts):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_go_and_other_texts_with_their_id_stay(spark):
+    rng = random.Random(12)
+    one, two, three, four, five = (" ".join(str(rng.randrange(10**6)) for _ in range(40)) for _ in range(5))
+    rows = [(7, one), (7, two), (8, two.replace(" ", "  ")), (9, three), (None, three), (None, four), (None, five), (None, five), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(7, one), (7, two), (9, three), (None, four), (None, five), (None, None)], key=str)
+    groups = {(r.doc_id, r.fingerprint): r.component_id for r in simhash.near_duplicate_groups(docs).collect()}
+    assert sorted(groups.values(), key=str) == [7, 7, 7, 9, 9, None, None, None]
+
+
 @pytest.mark.parametrize("distance", [1, 2])
 def test_near_pairs_in_crowded_entries(spark, distance):
     from crashframe.operators.components import connected_components
