@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,21 @@ def test_licences(spark):
     ]
 
 
+def test_wrapped_notices_and_creative_commons_names(spark):
+    notices = [(label, text) for label, text in licenses.TEMPLATES if len(text) > 70]
+    wrapped = [(label, "Some words first.\n\n# " + "\n# ".join(textwrap.wrap(text, 30)) + "\n\nand more") for label, text in notices]
+    names = [
+        ("cc-by-nc", "Licensed under CC BY-NC 4.0."), ("cc-by", "Licensed under CC BY 4.0"), ("cc-by-sa", "text: CC-BY-SA-3.0"), ("", "Please cc by mail"),
+        ("cc-by-nc-nd", "under a Creative Commons\nAttribution-NonCommercial-NoDerivatives 4.0 International License"),
+        ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+        ("cc-by-nc-sa", "see https://creativecommons.org/licenses/by-nc-sa/4.0/"),
+    ]
+    expected = wrapped + names
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(expected)], "doc_id bigint, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licences(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == [label for label, _ in expected] and len(wrapped) == 4
+
+
 def test_licence_blocks_match_brute_force(spark):
     rng = random.Random(8)
     words = licenses._words(" ".join(t for _, t in licenses.TEMPLATES))
