@@ -12,10 +12,13 @@ from crashframe.llm.byte_pairs import digests, encode, read_tokenizer
 from crashframe.llm.exact_dedup import exact_groups
 from crashframe.llm.licenses import scan_licences
 from crashframe.llm.pages import extract
+from crashframe.llm.ranked_search import search
 from crashframe.llm.sharding import shard_by_size
 from crashframe.llm.simhash import near_duplicate_groups
 from crashframe.llm.text import read_table
+from crashframe.llm.token_files import read_tokens, read_word_tokenizer, write_tokens
 from crashframe.llm.winnowing import compare_with_edited
+from crashframe.session import scratch_path
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +71,17 @@ def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract(read_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as it comes back from packed token files, with a checksum of its ids."""
+    path = scratch_path(spark, "token-files")
+    tokenizer = read_word_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    write_tokens(read_table(spark, folder, "documents"), tokenizer, path, end_id=1)
+    return read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
