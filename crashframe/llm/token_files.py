@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -29,8 +31,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import ByteLevel
 
 from crashframe.llm.text import filled
+from crashframe.session import settings
 
 #: Numbers in a block.
 BLOCK = 4096
@@ -43,9 +47,11 @@ OUTLIER_BYTES = 10
 #: Four decimal numbers of 20 digits: tokens, documents, documents without an id, place of the index.
 TRAILER = 80
 #: Bytes of text whose tokens one file holds on average.
-FILE_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
+#: Latin letters, then the punctuation that may end a word.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,:;?!]*)")
 #: Word parts whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -86,36 +92,47 @@ def numbers_at(content: bytes, starts: np.ndarray, first: int, stop: int) -> np.
 
 
 def read_word_tokenizer(path: str) -> str:
-    """The JSON of a tokenizer that drops white space; others are refused."""
+    """The JSON of a byte-level BPE tokenizer that drops white space and case; others are refused."""
     with open(path, encoding="utf-8") as file:
         content = file.read()
     model = Tokenizer.from_str(content)
-    whole, parts = (sum((model.encode(t, add_special_tokens=False).ids for t in texts), []) for texts in (["a \nb."], ["a", "b", "."]))
-    if json.loads(content)["model"]["type"] != "BPE" or whole != parts:
-        raise ValueError(f"{path} isn't a BPE tokenizer that drops white space")
+    whole = np.array(model.encode("A \nb. Été", add_special_tokens=False).ids, "<u4").tobytes()
+    if json.loads(content)["model"]["type"] != "BPE" or whole != b"".join(ids_of(model, ["a", "b", ".", "été"])):
+        raise ValueError(f"{path} isn't a byte-level BPE tokenizer that drops white space and case")
     return content
 
 
 def word_parts(word: str) -> tuple[str, str]:
-    """A word without the punctuation at its end, and that punctuation.
+    """A plain word in lower case, and the punctuation at its end; any other word as it is.
 
-    The tokenizer parts letters from punctuation too, so both have ids of their
-    own; plain words are put in lower case, as it does itself.
+    The tokenizer parts letters from punctuation too, so both have ids of their own.
     """
-    stem = word.rstrip(".,:;?!")
-    if not (stem[-1:].isalpha() and stem[-1] < "ɐ"):
-        return word, ""
-    return stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem):]
+    plain = PLAIN.fullmatch(word)
+    return (plain[1].lower(), plain[2]) if plain else (word, "")
+
+
+def ids_of(model: Tokenizer, parts: list[str]) -> list[bytes]:
+    """The ids of each word part, as bytes.
+
+    Plain words in lower case need no cleaning and splitting, so they go straight to the merges.
+    """
+    plain = [p for p in parts if p.isalpha() and PLAIN.fullmatch(p)]
+    spelt = ByteLevel().normalize_str("\n".join(plain)).split("Ċ")  # its character for a line break
+    merges = model.model
+    found = {p: [t.id for t in merges.tokenize(s)] for p, s in zip(plain, spelt, strict=False)}
+    others = [p for p in parts if p not in found]
+    found.update((p, x.ids) for p, x in zip(others, model.encode_batch(others, add_special_tokens=False), strict=True))
+    return [array("I", found[p]).tobytes() for p in parts]
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Document ids, numbers of tokens and all tokens, for some hundred documents at a time."""
+    """Document ids, numbers of tokens and all tokens, for one batch of documents at a time."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     model = Tokenizer.from_str(tokenizer)
     model.no_truncation()
     model.no_padding()
     known: dict[str, bytes] = {}
-    for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, len(whole), 2000)):
+    for batch in batches:
         words = pc.ascii_split_whitespace(batch["text"])
         coded = words.flatten().dictionary_encode()
         parts = [word_parts(w) for w in coded.dictionary.to_pylist()]
@@ -124,7 +141,7 @@ def _tokens(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
         new = list({p for pair in parts for p in pair} - known.keys())
         for at in range(0, len(new), 5000):
             some = new[at:at + 5000]
-            known.update((p, np.array(x.ids, "<u4").tobytes()) for p, x in zip(some, model.encode_batch(some, add_special_tokens=False), strict=True))
+            known.update(zip(some, ids_of(model, some), strict=True))
         found = pa.array([known[a] + known[b] for a, b in parts], pa.large_binary()).take(coded.indices)
         ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) // 4
         ids = np.frombuffer(found.buffers()[2] or b"", "<u4", int(ends[-1])).astype(np.int64)
@@ -183,7 +200,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, id_col
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = rows.repartitionByRange(int(total // file_bytes) + 1, "doc_id", "row").sortWithinPartitions("doc_id", "row")
     pieces = ordered.select("doc_id", "text").mapInArrow(lambda batches: _file(batches, tokenizer, end_id), "piece binary")
-    pieces.select(F.col("piece").cast("string")).write.text(path)
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):  # a task holds a thousand texts at most
+        pieces.select(F.col("piece").cast("string")).write.text(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
