@@ -14,7 +14,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,11 +74,11 @@ DISK_STATE = {
 
 
 @contextmanager
-def disk_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started within keep their state on disk instead of in memory."""
-    before = {name: spark.conf.get(name) for name in DISK_STATE}
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for what is planned within; the earlier ones return afterwards."""
+    before = {name: spark.conf.get(name) for name in values}
     try:
-        for name, value in DISK_STATE.items():
+        for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -86,6 +86,11 @@ def disk_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def disk_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started within keep their state on disk instead of in memory."""
+    return settings(spark, DISK_STATE)
+
+
 def local_test_session(app: str = "crashframe-tests", cores: int = 4) -> SparkSession:
     """A small local session with the settings the package expects."""
     builder = (
