@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 from crashframe.functions.columns import minutes_between
 from crashframe.operators import changes as CH
 from crashframe.operators import clean as C
+from crashframe.operators import closures
 from crashframe.operators import csv_lines as CSV
 from crashframe.operators import dedupe as D
+from crashframe.operators import forecast as FC
 from crashframe.operators import metrics as M
 from crashframe.operators import models as ML
+from crashframe.operators import nearby
 from crashframe.operators import profile as P
 from crashframe.operators import sketches as S
 from crashframe.operators import spatial as SP
+from crashframe.operators import weather
 from crashframe.operators.quantiles import column_quantiles, lower_quantiles
 from crashframe.plans import job as J
 from crashframe.plans import report as R
+from crashframe.plans import store
 from crashframe.session import checkpoint_root, scratch_path, use_utc
 from crashframe.sources.tables import (
     FLAG_COLUMNS,
@@ -58,12 +63,7 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def timestamp_validation(spark: SparkSession, folder: str) -> DataFrame:
     """id, column_name, raw_text for present but unreadable time text."""
-    raw = raw_accidents(spark, folder)
-    fails = C.timestamp_failures(raw)
-    # Reported names of the two time columns.
-    names = {"start_time": "Start_Time", "end_time": "end_time"}
-    label = F.when(F.col("column_name") == "start_time", names["start_time"]).otherwise(names["end_time"])
-    return fails.select("id", label.alias("column_name"), "raw_text")
+    return C.timestamp_failures(raw_accidents(spark, folder))
 
 
 def require_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,6 +460,43 @@ def weekly_state_trend(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("previous_week", before).withColumn("change", F.col(COUNT) - F.col("previous_week"))
 
 
+def accident_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly accidents per state, forecast for the coming weeks and tested on the last known ones."""
+    return FC.forecast(kept(spark, folder))
+
+
+def open_accidents_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """The most accidents that blocked traffic at one moment, per state and day."""
+    return closures.open_peaks(kept(spark, folder))
+
+
+def secondary_accidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents close to an earlier one that still blocked traffic."""
+    return nearby.secondary_accidents(kept(spark, folder))
+
+
+def weather_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept rows with missing weather taken from the station's nearest report."""
+    return weather.backfill_weather(kept(spark, folder))
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def cleaned_table_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cleaned table by year and state; return all of it as read back."""
+    target = scratch_path(spark, "cleaned_store")
+    store.store_cleaned(raw_accidents(spark, folder), target)
+    return store.read_cleaned(spark, target)
+
+
+def spread_raw_rows(spark: SparkSession, folder: str, parts: int = 16) -> DataFrame:
+    """Deal the raw rows evenly over parts; return the rows that each part holds."""
+    target = scratch_path(spark, "spread_rows")
+    store.spread_rows(raw_accidents(spark, folder), parts, target)
+    return store.rows_per_part(spark, target, parts)
+
+
 # ---------------------------------------------------------------- corrections
 
 

@@ -140,7 +140,7 @@ SELECT id, start_time, state, city, severity FROM (
 WHERE start_time IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND severity IS NOT NULL"""
 
 TIMESTAMP_VALIDATION_SQL = f"""
-SELECT id, 'Start_Time' AS column_name, start_time AS raw_text FROM accidents
+SELECT id, 'start_time' AS column_name, start_time AS raw_text FROM accidents
 WHERE start_time IS NOT NULL AND ({_parse('start_time')}) IS NULL
 UNION ALL
 SELECT id, 'end_time', end_time FROM accidents

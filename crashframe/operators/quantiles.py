@@ -79,7 +79,10 @@ def column_quantiles(
     Returns ``group_cols + [column_name, quantile, n_values, value]``.
     """
     if exact:
-        return lower_quantiles(melt_numeric(df, columns, group_cols), [*group_cols, "column_name"], quantiles)
+        values = melt_numeric(df, columns, group_cols)
+        if not group_cols:  # columns appear even if there are no rows
+            values = values.unionByName(df.sparkSession.createDataFrame([(c, None) for c in columns], f"column_name string, {VALUE} double"))
+        return lower_quantiles(values, [*group_cols, "column_name"], quantiles)
     groups = [F.col(f"`{g}`") for g in group_cols]
     names = [f"__sketch{i}" for i in range(len(columns))]
     part = F.pmod(F.spark_partition_id(), F.lit(SKETCH_PARTS)).alias("__part")

@@ -21,7 +21,7 @@ def heavy_hitters(df: DataFrame, key: str, tracked: int = 16_384, report_share:
     most = int(1 / report_share) + 2
     parts = df.select(col_of(key).cast("string").alias("key"), F.pmod(F.spark_partition_id(), F.lit(PARTS)).alias("part")).groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n"))
-    whole = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")).where("n > 0")
+    whole = parts.groupBy(F.lit("all").alias("keys")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
     return whole.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})"))).where(
         F.col("item").isNotNull() & (F.col("count") >= F.col("n") * report_share)
     ).select(F.col("item").alias(key), F.col("count").alias("est_count"))

@@ -89,11 +89,13 @@ def hotspot_severity(df: DataFrame, min_rows: int = 10) -> DataFrame:
 
 
 def kmeans_centres(df: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """(cluster, centre_lat, centre_lng, n_accidents) of k-means over positions."""
+    """(cluster, centre_lat, centre_lng, n_accidents) of k-means over positions; no rows without positions."""
     points = df.select("start_lat", "start_lng").where(
         F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()
         & ~F.isnan("start_lat") & ~F.isnan("start_lng")
     )
+    if points.isEmpty():
+        return df.sparkSession.createDataFrame([], "cluster int, centre_lat double, centre_lng double, n_accidents bigint")
     features = VectorAssembler(inputCols=["start_lat", "start_lng"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(features)

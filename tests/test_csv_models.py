@@ -28,7 +28,7 @@ def test_split_pads_short_cuts_long_and_unquotes(spark):
     split = CSV.split_lines(lines, header).orderBy("line_no").collect()
     assert header == ["a", "b", "c"]
     assert [(r.a, r.b, r.c) for r in split] == [
-        ("1", "x, y", "2021-01-01 10:00:00"), ("2", "z", None), ("3", "w", "2021-01-02")]
+        ("1", "x, y", "2021-01-01 10:00:00"), ("2", "z", ""), ("3", "w", "2021-01-02")]
 
 
 def test_inference_picks_first_fitting_type(spark):

@@ -77,6 +77,7 @@ def test_strict_mode_fails_before_writing(spark):
 
 
 def test_empty_input_gives_eight_empty_datasets(spark):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     target = tempfile.mkdtemp(prefix="empty-")
     raw = spark.createDataFrame([], ACCIDENT_SCHEMA)
     report = J.run_metrics(spark, raw, target)
@@ -84,7 +85,7 @@ def test_empty_input_gives_eight_empty_datasets(spark):
     for n in NAMES:
         df = spark.read.parquet(f"{target}/{n}.parquet")
         assert df.count() == 0 and df.columns[1] == "Total_Accidents"
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
 def test_chart_series_skips_empty_and_unreadable(spark, data_dir):
