@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashframe.functions.columns import minutes_between
+from crashframe.functions.columns import minutes_between, parse_time
 from crashframe.operators import changes as CH
 from crashframe.operators import clean as C
 from crashframe.operators import closures
@@ -29,7 +29,7 @@ from crashframe.operators import weather
 from crashframe.operators.quantiles import column_quantiles, lower_quantiles
 from crashframe.plans import job as J
 from crashframe.plans import report as R
-from crashframe.plans import store
+from crashframe.plans import store, summaries
 from crashframe.session import checkpoint_root, scratch_path, use_utc
 from crashframe.sources.tables import (
     FLAG_COLUMNS,
@@ -38,6 +38,7 @@ from crashframe.sources.tables import (
     read_updates,
     table_path,
 )
+from crashframe.streaming import changelog
 from crashframe.streaming import jobs as ST
 
 COUNT = M.COUNT
@@ -490,6 +491,13 @@ def cleaned_table_store(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_cleaned(spark, target)
 
 
+def rolling_year_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-month figures of each state for every month, from stored daily summaries."""
+    target = scratch_path(spark, "daily_summaries")
+    summaries.store_daily(kept(spark, folder), target)
+    return summaries.rolling_years(spark, target)
+
+
 def spread_raw_rows(spark: SparkSession, folder: str, parts: int = 16) -> DataFrame:
     """Deal the raw rows evenly over parts; return the rows that each part holds."""
     target = scratch_path(spark, "spread_rows")
@@ -508,13 +516,28 @@ def raw_updates(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Current reports: the changes merged into a stored current accident table.
 
-    The table starts as the accidents table (hash-bucketed by id); the merge
-    rewrites only the buckets the changes touch.
+    The table starts as the accidents table; the changes are stored beside it
+    and merged when it is read.
     """
     table = scratch_path(spark, "current_table")
-    ST.init_current(raw_accidents(spark, folder), table)
-    ST.merge_changes(raw_updates(spark, folder), table)
-    return ST.read_current(spark, table)
+    changelog.create(raw_accidents(spark, folder), table)
+    changelog.append(raw_updates(spark, folder), table, 1)
+    return changelog.read(spark, table)
+
+
+def accident_table_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per year in every version of the stored table, one for each month of changes."""
+    table = scratch_path(spark, "table_versions")
+    changelog.create(raw_accidents(spark, folder), table)
+    changes = raw_updates(spark, folder).withColumn("month", F.to_date(F.date_trunc("month", "received_at")))
+    months = [r["month"] for r in changes.select("month").distinct().orderBy("month").collect()]
+    numbers = spark.createDataFrame([(0, None), *enumerate(months, 1)], "version int, month date")
+    changelog.append(changes.join(F.broadcast(numbers), "month").drop("month"), table, F.col("version"))  # a row for each month
+    held = changelog.read_versions(spark, table).where(C.raw_keep_condition()).groupBy(
+        F.year(parse_time(F.col("start_time"))).alias("Year"), "since", "until").agg(F.count(F.lit(1)).alias("n"))
+    last = F.coalesce(F.col("until") - 1, F.lit(len(months)))
+    counts = held.select("Year", "n", F.explode(F.sequence("since", last)).alias("version")).groupBy("version", "Year").agg(F.sum("n").alias(COUNT))
+    return counts.join(F.broadcast(numbers), "version").select("version", "month", "Year", COUNT)
 
 
 def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -652,10 +675,10 @@ def streaming_dedupe_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_upsert(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "streams/upsert")
-    ST.init_current(raw_accidents(spark, folder), f"{base}/table")
+    changelog.create(raw_accidents(spark, folder), f"{base}/table")
     ST.run_upsert(ST.update_stream(spark, folder, "accident_updates.parquet"),
                   f"{base}/table", f"{base}/checkpoint")
-    return ST.read_current(spark, f"{base}/table")
+    return changelog.read(spark, f"{base}/table")
 
 
 def incremental_metric_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,8 @@ from crashframe.operators import clean as C
 from crashframe.operators import metrics as M
 from crashframe.plans.job import KEY_TYPES, write_metric
 from crashframe.session import disk_state, use_utc
-from crashframe.sources.tables import ACCIDENT_COLUMNS, ACCIDENT_DDL, ACCIDENT_SCHEMA, UPDATE_SCHEMA
-from crashframe.streaming import versioned
+from crashframe.sources.tables import ACCIDENT_SCHEMA, UPDATE_SCHEMA
+from crashframe.streaming import changelog, versioned
 
 
 def _file_stream(spark: SparkSession, schema, folder: str, pattern: str, max_files: int | None) -> DataFrame:
@@ -191,53 +191,9 @@ def _bucketed(spark: SparkSession, table: str, n_buckets: int) -> tuple[str, int
     return f"{table}/buckets-{count}", count
 
 
-CURRENT_SCHEMA = ACCIDENT_DDL + ", received_at timestamp, update_id bigint, op string"
-
-
-def init_current(raw: DataFrame, table: str, n_buckets: int = 64) -> None:
-    """Store the starting current table, hash-bucketed by id."""
-    path, n = _bucketed(raw.sparkSession, table, n_buckets)
-    plain = raw.select(*ACCIDENT_COLUMNS, F.lit(None).cast("timestamp").alias("received_at"),
-                       F.lit(None).cast("bigint").alias("update_id"), F.lit(None).cast("string").alias("op"))
-    versioned.write_parts(plain.withColumn("bucket", _bucket(n)), path, "bucket", 0)
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    path, _ = _bucketed(spark, table, 0)
-    rows = versioned.read_parts(spark, path, "bucket", CURRENT_SCHEMA)
-    return rows.where("op IS NULL OR op != 'delete'").select(*ACCIDENT_COLUMNS)
-
-
-def merge_changes(batch: DataFrame, table: str, n_buckets: int = 64, version: int = 1) -> None:
-    """Merge one batch of changes into the stored current table as ``version``.
-
-    Only buckets with changed ids are read, and new versions of them written. A
-    changed report is stored with its latest change, and a deleted one stays as
-    a mark, so an older change that arrives later has no effect.
-    """
-    spark = batch.sparkSession
-    path, n = _bucketed(spark, table, n_buckets)
-    incoming = CH.latest_changes(batch).persist()
-    try:
-        touched = [r["bucket"] for r in incoming.select(_bucket(n).alias("bucket")).distinct().collect()]
-        if not touched:
-            return
-        stored = versioned.read_parts(spark, path, "bucket", CURRENT_SCHEMA, touched, version)
-        ids = incoming.select("id")
-        changed = stored.where("update_id IS NOT NULL").join(ids, "id", "left_semi")
-        merged = stored.join(ids, "id", "left_anti").unionByName(CH.latest_changes(changed.unionByName(incoming)))
-        versioned.write_parts(merged.withColumn("bucket", _bucket(n)), path, "bucket", version)
-    finally:
-        incoming.unpersist()
-
-
-def run_upsert(updates: DataFrame, table: str, checkpoint: str, n_buckets: int = 64) -> None:
-    """Apply the change stream to the stored current table, batch by batch."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(batch, table, n_buckets, batch_id + 1)
-
-    _run(updates.writeStream.foreachBatch(merge), checkpoint)
+def run_upsert(updates: DataFrame, table: str, checkpoint: str) -> None:
+    """Add the change stream to a table made by ``changelog.create``, a version for each batch."""
+    _run(updates.writeStream.foreachBatch(lambda batch, batch_id: changelog.append(batch, table, batch_id + 1)), checkpoint)
 
 
 HISTORY_CHANGE_COLUMNS = ["id", "update_id", "op", "received_at", "severity", "end_time", "weather_condition"]

@@ -14,6 +14,7 @@ from crashframe import catalog
 from crashframe.operators import changes as CH
 from crashframe.operators import dedupe as D
 from crashframe.plans import job as J
+from crashframe.streaming import changelog
 from crashframe.streaming import jobs as ST
 from crashframe.streaming import versioned
 
@@ -122,9 +123,9 @@ def test_streams_survive_restarts_and_match_batch(spark, folder):
     assert dedup.count() == catalog.raw_updates(spark, folder).select("update_id").distinct().count()
 
     # Upsert in three batches equals the batch merge.
-    ST.init_current(catalog.raw_accidents(spark, folder), f"{base}/cur")
+    changelog.create(catalog.raw_accidents(spark, folder), f"{base}/cur")
     ST.run_upsert(ST.update_stream(spark, feed), f"{base}/cur", f"{base}/cur_ckpt")
-    assert _sorted(ST.read_current(spark, f"{base}/cur")) == _sorted(catalog.upsert_corrections(spark, folder))
+    assert _sorted(changelog.read(spark, f"{base}/cur")) == _sorted(catalog.upsert_corrections(spark, folder))
 
     # The stored version history, fed in three batches twice, equals the batch history.
     for _ in range(2):

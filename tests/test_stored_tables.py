@@ -13,6 +13,7 @@ from crashframe.operators import csv_lines as CSV
 from crashframe.operators.spatial import connected_hotspots
 from crashframe.session import scratch_path
 from crashframe.sources.tables import UPDATE_SCHEMA
+from crashframe.streaming import changelog
 from crashframe.streaming import jobs as ST
 from crashframe.streaming import versioned
 
@@ -48,10 +49,10 @@ def test_streams_read_folders_and_empty_tables(spark, data_dir, as_folders, name
 def test_corrections_to_an_empty_table(spark, data_dir):
     table = scratch_path(spark, "test-upsert")
     updates = catalog.raw_updates(spark, f"{data_dir}/sf0.001")
-    ST.init_current(catalog.raw_accidents(spark, f"{data_dir}/sf0.001").limit(0), table)
-    ST.merge_changes(updates, table)
+    changelog.create(catalog.raw_accidents(spark, f"{data_dir}/sf0.001").limit(0), table)
+    changelog.append(updates, table, 1)
     latest = updates.groupBy("id").agg(F.max_by("op", F.struct("received_at", "update_id")).alias("op"))
-    assert ST.read_current(spark, table).count() == latest.where("op != 'delete'").count()
+    assert changelog.read(spark, table).count() == latest.where("op != 'delete'").count()
 
 
 def test_a_stop_while_writing_loses_nothing(spark):
