@@ -24,7 +24,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)$|^NaN$"
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame) -> DataFrame:
     """(file_name, header_no, header): each file's first line with text."""
     first = F.min(F.struct("line_no", "line"))
     return lines.where(F.col("line").rlike(r"\S")).groupBy("file_name").agg(first.alias("h")).select(
@@ -36,7 +36,7 @@ def header_of(lines: DataFrame) -> list[str]:
 
     Names that differ only in case are one column, as in Spark.
     """
-    distinct = _headers(lines).groupBy("header").agg(F.min("file_name").alias("file_name")).orderBy("file_name")
+    distinct = headers(lines).groupBy("header").agg(F.min("file_name").alias("file_name")).orderBy("file_name")
     names = [name for row in distinct.collect() for name in next(csv.reader([row["header"]]))]  # a row per kind of header
     first: dict[str, str] = {}
     for name in names:
@@ -49,8 +49,8 @@ def split_lines(lines: DataFrame, header: list[str]) -> DataFrame:
 
     ``header`` has the names of all files; a column that a file lacks is null.
     """
-    headers = _headers(lines)
-    width = headers.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","), F.lit(""))))).first()[0] or 0
+    first = headers(lines)
+    width = first.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","), F.lit(""))))).first()[0] or 0
     schema = ", ".join(f"c{i} string" for i in range(width + 1))
 
     def fields(line: str):
@@ -58,7 +58,7 @@ def split_lines(lines: DataFrame, header: list[str]) -> DataFrame:
         return F.array(*(parsed[f"c{i}"] for i in range(width + 1)))
 
     data = (
-        lines.where(F.col("line").rlike(r"\S")).join(headers.select("file_name", "header_no", F.transform(fields("header"), F.lower).alias("names")), "file_name")
+        lines.where(F.col("line").rlike(r"\S")).join(first.select("file_name", "header_no", F.transform(fields("header"), F.lower).alias("names")), "file_name")
         .where("line_no > header_no").select("file_name", "line_no", "names", fields("line").alias("fields"))
     )
     place = [F.array_position("names", F.lit(name.lower())).cast("int") - 1 for name in header]
@@ -108,8 +108,8 @@ def _common_type(bits: int) -> str:
     return TYPE_ORDER[bits.bit_length() - 1] if bits.bit_count() == 1 else "string"
 
 
-def accident_rows(split: DataFrame) -> DataFrame:
-    """Split report lines with the columns and types of the accidents table.
+def accident_rows(split: DataFrame, *keep: str) -> DataFrame:
+    """Split report lines with the columns and types of the accidents table, after those in ``keep``.
 
     Column names match whatever their case. Empty fields and missing columns
     are null. Severity text that isn't a number counts as an unknown severity.
@@ -125,7 +125,7 @@ def accident_rows(split: DataFrame) -> DataFrame:
             number = text.try_cast("double")
             value = F.when(text.isNotNull(), F.coalesce(F.when(number == F.floor(number), number.try_cast("int")), F.lit(0)))
         out.append(value.alias(field.name))
-    return split.select(*out)
+    return split.select(*keep, *out)
 
 
 def typed_rows(split: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -48,7 +48,7 @@ def update_stream(spark: SparkSession, folder: str, pattern: str = "accident_upd
     return df.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
-def _run(writer, checkpoint: str, timeout_s: int | None = None) -> None:
+def run_available(writer, checkpoint: str, timeout_s: int | None = None) -> None:
     """Process everything available now, then stop (a restartable run)."""
     with disk_state(SparkSession.active()):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -79,7 +79,7 @@ def run_temporal_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
     def store(batch: DataFrame, batch_id: int) -> None:
         versioned.write(batch, sink, batch_id)
 
-    _run(out.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    run_available(out.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
 
 
 def run_top_states(stream: DataFrame, sink: str, checkpoint: str, k: int = 10) -> None:
@@ -90,7 +90,7 @@ def run_top_states(stream: DataFrame, sink: str, checkpoint: str, k: int = 10) -
         top = batch.orderBy(*M.rank_order(["state"])).limit(k)
         versioned.write(top.coalesce(1), sink, batch_id)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
 
 
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, state string, Total_Accidents bigint"
@@ -124,7 +124,7 @@ def run_hourly_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
         finally:
             fresh.unpersist()
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
 def read_hourly(spark: SparkSession, sink: str) -> DataFrame:
@@ -159,7 +159,7 @@ def run_watermark_counts(updates: DataFrame, sink: str, checkpoint: str,
         total = previous.unionByName(fresh).groupBy("day", "state").agg(F.sum(M.COUNT).alias(M.COUNT))
         versioned.write(total, sink, batch_id)
 
-    _run(changes.writeStream.outputMode("append").foreachBatch(add), checkpoint)
+    run_available(changes.writeStream.outputMode("append").foreachBatch(add), checkpoint)
 
 
 # ---------------------------------------------------------------- change feed
@@ -176,7 +176,7 @@ def run_dedupe_updates(updates: DataFrame, sink: str, checkpoint: str) -> None:
     may come arbitrarily late; the file sink commits each batch exactly once.
     """
     first = updates.dropDuplicates(["update_id"]).select(*DEDUPED_COLUMNS)
-    _run(first.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
+    run_available(first.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
 
 
 def _bucket(n_buckets: int):
@@ -193,7 +193,7 @@ def _bucketed(spark: SparkSession, table: str, n_buckets: int) -> tuple[str, int
 
 def run_upsert(updates: DataFrame, table: str, checkpoint: str) -> None:
     """Add the change stream to a table made by ``changelog.create``, a version for each batch."""
-    _run(updates.writeStream.foreachBatch(lambda batch, batch_id: changelog.append(batch, table, batch_id + 1)), checkpoint)
+    run_available(updates.writeStream.foreachBatch(lambda batch, batch_id: changelog.append(batch, table, batch_id + 1)), checkpoint)
 
 
 HISTORY_CHANGE_COLUMNS = ["id", "update_id", "op", "received_at", "severity", "end_time", "weather_condition"]
@@ -232,7 +232,7 @@ def run_history(updates: DataFrame, table: str, checkpoint: str, n_buckets: int
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_history(batch, table, n_buckets, batch_id)
 
-    _run(updates.writeStream.foreachBatch(merge), checkpoint)
+    run_available(updates.writeStream.foreachBatch(merge), checkpoint)
 
 
 # ---------------------------------------------------------------- incremental metrics
@@ -260,7 +260,7 @@ def run_incremental_metrics(stream: DataFrame, target: str, state: str, checkpoi
             write_metric(M.metric_table(ranked, s, KEY_TYPES.get(s.key, "string")), target, s.name)
         ranked.unpersist()
 
-    _run(stream.writeStream.foreachBatch(refresh), checkpoint)
+    run_available(stream.writeStream.foreachBatch(refresh), checkpoint)
 
 
 def read_versions(spark: SparkSession, sink: str, schema: str) -> DataFrame:
