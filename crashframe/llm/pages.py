@@ -6,7 +6,10 @@ nesting), and the aligned trees grow into the host's wrapper, which counts how
 many pages have which text at which element. Text that most pages share at the
 same element is template; slots whose text varies are content. Menus, footers,
 adverts, forms and the like also vary from page to page, so the slots of such
-elements are never content.
+elements are never content. An article element settles the matter: all its text
+counts, also what many articles share, and also if an element around it is named
+like a side part. On pages without one, template text is cut off before the first
+and after the last varying block only, so shared headings stay.
 
 Each task folds the pages it reads into one tree per host, and only these small
 trees are merged by host, in two steps. A host with a third of all pages thus
@@ -42,19 +45,27 @@ ASIDE = {
 }
 #: Parts of class names, ids and roles that say the same.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|"
+    r"(?:^|[\s_-])(ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|"
     r"navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Class names such as with-sidebar or no-comments, which tell of something else on the page.
+TELLS_OF_OTHERS = re.compile(r"(?<!\S)(?:with|without|has|no|hide|not)[_-]\S+", re.I)
 #: Opening one of these ends an open paragraph or list item, as browsers do.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 #: Texts counted at an element; counts are never too high, only rare texts may be lost.
 COUNTED = 256
-#: A wrapper needs this many pages before any text counts as template.
-ENOUGH_PAGES = 5
+#: Pages that must share a text before it can count as template; two may be copies.
+LEAST_PAGES = 3
+#: Levels of a page's tree; what is nested deeper belongs to the slot of its ancestor there.
+DEPTH = 100
 SALTS = 16
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode(errors="replace"), digest_size=8).hexdigest()
+
+
 class Element:
     """An element of a page or wrapper; like siblings in a row are one element."""
 
@@ -74,21 +85,26 @@ class Element:
 
 
 class _Page(HTMLParser):
-    """Builds the element tree and the blocks of text: (element, aside, in article, text)."""
+    """Builds the element tree and the blocks of text: (element, aside, article, text).
+
+    ``aside`` is 1 below an element named like a side part and 2 below one that is
+    one by its tag. ``article`` is 1 in an article, and 2 if a side part by name
+    lies around it: the page's own article in an oddly named wrapper, or a
+    reader's comment marked up as one.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Element("")
-        self.open = [("", self.root, False, False)]
-        self.blocks: list[tuple[Element, bool, bool, str]] = []
+        self.open = [("", self.root, 0, 0)]
+        self.blocks: list[tuple[Element, int, int, str]] = []
         self.words: list[str] = []
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.words).split()):
             holder = next(o for o in reversed(self.open) if o[0] not in INLINE)
             self.blocks.append((holder[1], self.open[-1][2], self.open[-1][3], text))
-            digest = hashlib.blake2b(text.encode(errors="replace"), digest_size=8).hexdigest()
-            holder[1].texts[digest] = 1
+            holder[1].texts[_digest(text)] = 1
         self.words = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -99,18 +115,26 @@ class _Page(HTMLParser):
                 self._end_block()
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        side = ASIDE_NAMES.search(TELLS_OF_OTHERS.sub("", names))
         if tag not in INLINE:
             self._end_block()
             self._close_open(CLOSES.get(tag, {"p"}))
-        elif names and ASIDE_NAMES.search(names):
+        elif side:
             self._end_block()
-        _, parent, aside, inside = self.open[-1]
-        name = f"{tag} {re.sub(r'[0-9]+', '', names)}".strip()
-        if not parent.kids or parent.kids[-1].name != name:
-            parent.kids.append(Element(name))
-        named_aside = bool(names and tag not in ("body", "html", "article", "main") and ASIDE_NAMES.search(names))
-        is_aside = named_aside or tag in ASIDE and not (tag == "header" and inside)
-        self.open.append((tag, parent.kids[-1], aside or is_aside, inside or tag in ("article", "main")))
+        _, parent, aside, article = self.open[-1]
+        element = parent
+        if len(self.open) <= DEPTH:
+            name = f"{tag} {re.sub(r'[0-9]+', '', names)}".strip()
+            if not parent.kids or parent.kids[-1].name != name:
+                parent.kids.append(Element(name))
+            element = parent.kids[-1]
+        if tag in ("article", "main"):
+            aside, article = (0, 2) if aside == 1 else (aside, article or 1)
+        elif tag in ASIDE and not (tag == "header" and article):
+            aside = 2
+        elif side and tag not in ("body", "html") and not (article and side[1].lower() == "header"):
+            aside = aside or 1
+        self.open.append((tag, element, aside, article))
 
     def _close_open(self, tags: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -199,22 +223,21 @@ def merge(wrapper: Element, other: Element, seen: dict | None = None) -> None:
 def template_texts(wrapper: Element, pages: int) -> Element:
     """The wrapper with only those texts that most of its pages share."""
     out = Element(wrapper.name, wrapper.pages)
-    if pages >= ENOUGH_PAGES:
-        out.texts = {t: n for t, n in wrapper.texts.items() if 2 * n > pages}
-    out.kids = [template_texts(k, pages) for k in wrapper.kids if 100 * k.pages >= pages]
+    out.texts = {t: n for t, n in wrapper.texts.items() if 2 * n > pages and n >= LEAST_PAGES}
+    out.kids = [template_texts(k, pages) for k in wrapper.kids if 100 * k.pages >= pages]  # rarer elements hold none
     return out
 
 
 def main_text(html: str, wrapper: Element | None) -> str:
     """The article's blocks, joined by line breaks.
 
-    A page that has over three quarters of its text in common with its host's
-    other pages is a copy, and its text isn't taken for template.
+    A page without any text of its own is a copy and keeps all of it.
     """
     page = parse(html)
-    inside = any(b[2] and not b[1] for b in page.blocks)
-    blocks = [(element, text) for element, aside, within, text in page.blocks if not aside and within >= inside]
-    if not wrapper:
+    found = {article for _, aside, article, _ in page.blocks if not aside}
+    kind = next((k for k in (1, 2) if k in found), 0)
+    blocks = [(element, text) for element, aside, article, text in page.blocks if not aside and article == kind]
+    if kind or not wrapper:
         return "\n".join(text for _, text in blocks)
     slots: dict[int, Element] = {}
     pairs, seen = [(wrapper, page.root)], {}
@@ -222,14 +245,10 @@ def main_text(html: str, wrapper: Element | None) -> str:
         known, own = pairs.pop()
         slots[id(own)] = known
         pairs += [p for p in aligned(known, own, seen) if p[0] and p[1]]
-    varying = []
-    for element, text in blocks:
-        slot = slots.get(id(element))
-        if not slot or not slot.texts or hashlib.blake2b(text.encode(errors="replace"), digest_size=8).hexdigest() not in slot.texts:
-            varying.append((element, text))
-    if 4 * sum(len(t) for _, t in varying) < sum(len(t) for _, t in blocks):
-        varying = blocks
-    return "\n".join(text for _, text in varying)
+    varying = [i for i, (element, text) in enumerate(blocks) if not (slot := slots.get(id(element))) or _digest(text) not in slot.texts]
+    if varying:
+        blocks = blocks[varying[0]:varying[-1] + 1]
+    return "\n".join(text for _, text in blocks)
 
 
 def _frozen(wrapper: Element) -> bytes:

@@ -111,7 +111,7 @@ def test_mix_keeps_columns_and_counts_unlisted_values(spark):
     rows = [(i, " ".join(rng.choices(WORDS, k=20)), "en" if i % 4 else None, f"s{i % 3}", 7) for i in range(3000)] + [(None, None, None, None, None), (5000, "", "en", "s0", 1)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, topic int")
     targets = {"lang": {"en": 1}, "source": {"s0": 2, "s1": 1, "missing": 5}}
-    found = mixing.mix(docs, targets, share=0.4).cache()
+    found = mixing.mix(docs, targets, share=0.4).checkpoint()
     assert found.count() == len(rows)
     words = {r.source: r.n for r in found.where("kept").groupBy("source").agg(F.sum("n_words").alias("n")).collect()}
     assert words["s0"] / words["s1"] == pytest.approx(2, rel=0.15)
@@ -144,6 +144,34 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.text.split("\n")[0] for r in pages.extract(table).select("text").collect()} == {"All rights of this site"}
 
 
+def _text_of(html: str) -> str:
+    return pages.main_text(html, None)
+
+
+def test_an_article_counts_whatever_is_named_around_it():
+    article = "<article><h1>Title</h1><p>Text</p></article>"
+    for around in ("content with-sidebar", "post no-comments", "social", "header-menu", "widget"):
+        assert _text_of(f'<p>Stray</p><div class="{around}">{article}</div><footer>x</footer>') == "Title\nText", around
+    assert _text_of('<div class="content with-sidebar"><p>Text</p></div><div class="sidebar">x</div>') == "Text"
+    assert _text_of('<article><div class="entry-header"><h1>Title</h1></div><p>Text</p><aside>x</aside></article>') == "Title\nText"
+    comments = '<section id="comments"><article class="comment"><p>A reader</p></article></section>'
+    assert _text_of(article + comments) == _text_of(f"<article><h1>Title</h1><p>Text</p>{comments}</article>") == "Title\nText"
+
+
+def test_headings_that_pages_share_stay(spark):
+    body = "<h1>Cake {n}</h1><h2>Ingredients</h2><p>{n} eggs</p><h2>Method</h2><p>Bake {n} minutes</p>"
+    rows = [(n, f"http://{n % 2}.example/", "<div>Welcome</div>" + (f"<article>{body}</article>" if n % 2 else f"<div>{body}</div>").format(n=n) + "<div>Bye</div>") for n in range(40)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    for r in pages.extract(table).collect():
+        assert r.text == f"Cake {r.page_id}\nIngredients\n{r.page_id} eggs\nMethod\nBake {r.page_id} minutes"
+
+
+def test_thousands_of_open_tags(spark):
+    rows = [(n, "http://a.example/", "<div>" * 5000 + f"deep {n}" + "<font><p>" * 3000 + f"end {n}") for n in range(4)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in pages.extract(table).collect()} == {n: f"deep {n}\nend {n}" for n in range(4)}
+
+
 def test_tree_matching_pairs_the_largest_common_tree():
     one, two = (pages.parse(h).root for h in ("<div><h1>a</h1><p>b</p><ul><li>c</li></ul></div>", "<div><p>b</p><table></table><ul><li>d</li></ul></div>"))
     assert pages.match(one, two, {}) == 5

@@ -31,7 +31,9 @@ def texts() -> list[str | None]:
 def docs(spark, texts):
     """Nulls, repeated texts and columns whose names the operators use themselves."""
     rows = [(i, t, None if i % 7 == 0 else "en", "src1", None, 1, "k", 2, 3) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+    frame = spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+    yield frame
+    frame.unpersist()
 
 
 def test_exact_groups(docs, texts):
