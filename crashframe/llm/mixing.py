@@ -141,12 +141,38 @@ def rake_most(cells: np.ndarray, targets: list[np.ndarray], share: float, steps:
     return best
 
 
-def mix(docs: DataFrame, targets: Targets, share: float = 0.5, id_column: str = "doc_id", text_column: str = "text", seed: int = 11) -> DataFrame:
+def within_reach(target: np.ndarray, present: np.ndarray, share: float) -> np.ndarray:
+    """``target`` with no value above what all its words come to; the others take up the rest."""
+    most, short = present / share, np.zeros(len(target), bool)
+    while (target > most * 1.000001).any():
+        short |= target > most
+        rest = 1 - most[short].sum()
+        target = np.where(short, most, target * rest / (target[~short].sum() or 1))
+    return target
+
+
+def soften(cells: np.ndarray, targets: list[np.ndarray], share: float, steps: int = 20) -> list[np.ndarray]:
+    """Targets that keep ``share`` of all words, between ``targets`` and the present shares.
+
+    Values too rare for their target are wanted whole; if the targets still
+    contradict each other, all move towards the present shares in small steps.
+    """
+    present = [cells.sum(axis=tuple(a for a in range(cells.ndim) if a != axis)) / (cells.sum() or 1) for axis in range(cells.ndim)]
+    for part in np.arange(steps) / steps:
+        softer = [(1 - part) * within_reach(target, now, share) + part * now for target, now in zip(targets, present, strict=True)]
+        if largest_miss(cells, softer, rake(cells, softer, share)) < CLOSE:
+            return softer
+    return present
+
+
+def mix(docs: DataFrame, targets: Targets, share: float = 0.5, keep_share: bool = False, id_column: str = "doc_id", text_column: str = "text", seed: int = 11) -> DataFrame:
     """One row per document: its kind, the probability to keep it, and the draw.
 
     ``targets`` maps ``source``, ``lang`` and ``topic`` to the wanted share of
     words for each value. ``share`` is the part of all words to keep; where rare
-    values don't suffice for that, less is kept so that the targets still hold. Values that aren't listed, and nulls, count as one
+    values don't suffice for that, less is kept so that the targets still hold.
+    With ``keep_share`` the targets give way instead, evenly and no further than
+    needed, towards the present shares. Values that aren't listed, and nulls, count as one
     value that keeps its present share. Documents without words are kept with
     the probability of their kind. The same document is always drawn alike.
     """
@@ -163,7 +189,7 @@ def mix(docs: DataFrame, targets: Targets, share: float = 0.5, id_column: str =
         present = cells.sum(axis=tuple(a for a in range(cells.ndim) if a != axis)) / (cells.sum() or 1)
         own = np.array([*targets[c].values()], float) * (present[:-1] > 0)
         wanted.append(np.append(own / (own.sum() or 1) * (1 - present[-1]), present[-1]))
-    fitted = rake_most(cells, wanted, share)
+    fitted = rake_most(cells, soften(cells, wanted, share) if keep_share else wanted, share)
     table = [(*(v[i] for i, v in zip(at, names.values(), strict=True)), float(p)) for at, p in np.ndenumerate(fitted)]
     chances = docs.sparkSession.createDataFrame(table, ", ".join(f"{c} string" for c in columns) + ", probability double")
     return listed.join(F.broadcast(chances), columns).select(
@@ -172,8 +198,8 @@ def mix(docs: DataFrame, targets: Targets, share: float = 0.5, id_column: str =
     )
 
 
-def sample_mix(docs: DataFrame, targets: Targets, share: float = 0.5) -> DataFrame:
+def sample_mix(docs: DataFrame, targets: Targets, share: float = 0.5, keep_share: bool = False) -> DataFrame:
     """The documents that ``mix`` keeps, with the columns of ``docs``."""
-    kept = mix(docs, targets, share).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
+    kept = mix(docs, targets, share, keep_share).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
     same = docs["doc_id"].eqNullSafe(kept["__id"]) & (F.xxhash64(docs["text"]) == kept["__hash"])
     return docs.join(kept, same, "left_semi")

@@ -143,7 +143,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
 
     ``labels`` has the id column and ``quality``. At most ``sample_texts`` texts
     of at most ``sample_bytes`` bytes are used, which bounds what the driver
-    holds. Rows without a label are ignored.
+    holds. Rows without a label are ignored. Without any text to learn from,
+    every text gets a score of 1, so that none is rejected.
     """
     chosen = (
         labels.where(F.col("quality").isNotNull() & F.col(id_column).isNotNull())
@@ -155,9 +156,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         docs.select(F.col(id_column).alias("id"), text.alias("text")).where(F.octet_length("text") <= sample_bytes)
         .join(F.broadcast(chosen), "id").orderBy("id").limit(sample_texts).toPandas()  # at most sample_texts rows
     )
+    net = train(list(rows["text"]), list(rows["quality"]))
     if rows.empty:
-        raise ValueError("no document has a label to learn from")
-    return train(list(rows["text"]), list(rows["quality"]))
+        net.final[:], net.final_offset[:] = 0, 30
+    return net
 
 
 def score(docs: DataFrame, net: Network, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -6,6 +6,10 @@ several are equal, and keeps it with its position. Two texts that share
 ``GRAM + WINDOW - 1`` words in a row are sure to share a selected hash, and the
 positions say where. A hash and its position travel as one number, hash first,
 so the plain minimum of a window already is the right choice.
+
+Long runs without white space, as in Chinese, code or encoded data, are cut into
+words after certain characters. The cuts depend on the text around them alone, so
+they stay where they are when something before them changes.
 """
 
 from __future__ import annotations
@@ -21,8 +25,12 @@ from crashframe.llm.text import filled
 
 GRAM, WINDOW = 3, 4
 #: Low bits of a selected number that hold the position, counted down.
-POSITION_BITS = 24
+POSITION_BITS = 31
 LAST = (1 << POSITION_BITS) - 1
+#: Ends of words: white space, and places within at least ``RUN`` other characters after a vowel, digit, sign or unspaced script.
+RUN = 20
+WORD_ENDS = (r"[\x20\x09-\x0D]+|(?<=[aeiouAEIOU0-9\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E\u0E00-\u0EFF\u1000-\u109F\u3040-\u30FF\u3400-\u9FFF])"
+             rf"(?=[^\x20\x09-\x0D]{{{RUN}}})")
 #: Bytes of text that one sorted range of documents holds on average.
 RANGE_BYTES = 32 << 20
 
@@ -30,10 +38,10 @@ RANGE_BYTES = 32 << 20
 def with_fingerprint(docs: DataFrame, text: str, name: str, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """``docs`` with the selected numbers of column ``text`` as ``name``.
 
-    Words end at ASCII white space. A text with fewer words than ``gram`` has a
+    Words end at ``WORD_ENDS``. A text with fewer words than ``gram`` has a
     single hash over all of them; a text without words selects nothing.
     """
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    words = F.filter(F.split(text, WORD_ENDS), lambda w: w != "")
     hashed = docs.withColumn("__words", F.transform(words, lambda w: F.xxhash64(w)))
 
     def run(_: Column, i: Column) -> Column:

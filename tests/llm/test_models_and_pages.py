@@ -92,6 +92,25 @@ def test_rare_values_lower_the_share_and_not_the_targets():
         mixing.rake_most(np.diag([5.0, 5.0]), [np.array([0.5, 0.5]), np.array([0.9, 0.1])], 0.5)
 
 
+def test_softer_targets_keep_the_share():
+    cells = np.random.default_rng(5).integers(50, 500, (5, 4, 3)).astype(float)
+    cells[0] *= 0.02
+    targets = [np.full(5, 1 / 5), np.full(4, 1 / 4), np.full(3, 1 / 3)]
+    soft = mixing.soften(cells, targets, 0.5)
+    p = mixing.rake_most(cells, soft, 0.5)
+    assert (cells * p).sum() == pytest.approx(0.5 * cells.sum(), rel=1e-3)
+    present = cells[0].sum() / cells.sum()
+    assert present < (cells * p)[0].sum() / (cells * p).sum() < 1 / 5, "between its present share and the target"
+    easy = [np.full(n, 1 / n) for n in cells.shape]
+    assert all(a == pytest.approx(b) for a, b in zip(mixing.soften(np.ones(cells.shape), easy, 0.5), easy, strict=True))
+
+
+def test_quality_without_labels_rejects_nothing(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id bigint, text string")
+    net = quality.fit(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert all(r.quality_score >= quality.GOOD for r in quality.score(docs, net).collect())
+
+
 def test_mix_of_skewed_rows_reaches_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choices(WORDS, k=20)), "es" if rng.random() < 0.06 else "en", "rare" if rng.random() < 0.1 else "web") for i in range(20_000)]

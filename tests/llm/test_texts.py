@@ -194,3 +194,18 @@ def test_winnowing_selects_the_rightmost_minimum_of_each_window(spark):
     chosen = [min(range(k, k + 4), key=lambda i: (h[i], -i)) for k in range(6)]
     assert rows[0].positions == list(dict.fromkeys(chosen))
     assert len(rows[1].selected) == 1 and rows[2].selected == []
+
+
+def test_fingerprints_of_texts_without_spaces(spark):
+    """One changed, added or missing character leaves most of a fingerprint as it was."""
+    rng = random.Random(2)
+    pairs = []
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "日本語中文字漢書道", "ABCDEFabcdef0123456789+/", "if(x){y=z;}"):
+        text = "".join(rng.choices(letters, k=2000))
+        pairs += [(text, text[:900] + change + text[900 + skip:]) for change, skip in (("#", 1), ("#", 0), ("", 1))]
+        pairs.append((text, "".join(rng.choices(letters, k=2000)) if len(letters) > 20 else "quite another text"))
+    rows = spark.createDataFrame(pairs, "one string, two string")
+    for name in ("one", "two"):
+        rows = winnowing.with_fingerprint(rows, name, f"{name}_print")
+    near = [r.near for r in rows.select(winnowing.likeness(F.col("one_print"), F.col("two_print")).alias("near")).collect()]
+    assert all(n > 0.9 for i, n in enumerate(near) if i % 4 < 3) and all(n < 0.2 for n in near[3::4]), near
