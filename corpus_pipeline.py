@@ -16,7 +16,7 @@ from crashframe.session import scratch_path
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality network finds good."""
+    """Keep the documents that the quality network finds good; all, if no label says what good is."""
     network = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality.score(docs, network).where(F.col("quality_score") >= quality.GOOD).drop("quality_score")
 
@@ -32,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def balance(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics have their shares."""
-    return mixing.sample_mix(docs, mixing.BALANCED)
+    """Keep half of all words, with sources, languages and topics as balanced as that allows."""
+    return mixing.sample_mix(docs, mixing.BALANCED, share=0.5, keep_share=True)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
