@@ -48,10 +48,10 @@ OUTLIER_BYTES = 10
 TRAILER = 80
 #: Bytes of text whose tokens one file holds on average.
 FILE_BYTES = 32 << 20
-#: Latin letters, then the punctuation that may end a word.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,:;?!]*)")
-#: Word parts whose ids a task remembers.
-REMEMBERED = 150_000
+#: Latin letters, then the punctuation that may end a word; an apostrophe may begin a word of its own.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Words and parts of words whose ids a task remembers, give or take a batch.
+REMEMBERED = 400_000
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -132,17 +132,20 @@ def _tokens(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
     model.no_truncation()
     model.no_padding()
     known: dict[str, bytes] = {}
-    for batch in batches:
+    for batch in filter(len, batches):
         words = pc.ascii_split_whitespace(batch["text"])
         coded = words.flatten().dictionary_encode()
-        parts = [word_parts(w) for w in coded.dictionary.to_pylist()]
+        # Words hold no white space, so one long text is the quickest way to a list of them.
+        own = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")[0].as_py().split(" ")
         if len(known) > REMEMBERED:
             known = {}
-        new = list({p for pair in parts for p in pair} - known.keys())
-        for at in range(0, len(new), 5000):
-            some = new[at:at + 5000]
+        new = {w: word_parts(w) for w in own if w not in known}
+        parts = list({p for pair in new.values() for p in pair} - known.keys())
+        for at in range(0, len(parts), 5000):
+            some = parts[at:at + 5000]
             known.update(zip(some, ids_of(model, some), strict=True))
-        found = pa.array([known[a] + known[b] for a, b in parts], pa.large_binary()).take(coded.indices)
+        known.update((w, known[a] + known[b]) for w, (a, b) in new.items() if a != w or b)
+        found = pa.array(map(known.__getitem__, own), pa.large_binary(), size=len(own)).take(coded.indices)
         ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) // 4
         ids = np.frombuffer(found.buffers()[2] or b"", "<u4", int(ends[-1])).astype(np.int64)
         stops = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
@@ -200,7 +203,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, id_col
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = rows.repartitionByRange(int(total // file_bytes) + 1, "doc_id", "row").sortWithinPartitions("doc_id", "row")
     pieces = ordered.select("doc_id", "text").mapInArrow(lambda batches: _file(batches, tokenizer, end_id), "piece binary")
-    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):  # a task holds a thousand texts at most
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}):  # texts that a task holds at once
         pieces.select(F.col("piece").cast("string")).write.text(path)
 
 
