@@ -19,17 +19,19 @@ from crashframe.operators import closures
 from crashframe.operators import csv_lines as CSV
 from crashframe.operators import dedupe as D
 from crashframe.operators import forecast as FC
+from crashframe.operators import level_shifts as LS
 from crashframe.operators import metrics as M
 from crashframe.operators import models as ML
 from crashframe.operators import nearby
 from crashframe.operators import profile as P
+from crashframe.operators import severity as SV
 from crashframe.operators import sketches as S
 from crashframe.operators import spatial as SP
 from crashframe.operators import weather
 from crashframe.operators.quantiles import column_quantiles, lower_quantiles
 from crashframe.plans import job as J
 from crashframe.plans import report as R
-from crashframe.plans import store, summaries
+from crashframe.plans import release, store, summaries
 from crashframe.session import checkpoint_root, scratch_path, use_utc
 from crashframe.sources.tables import (
     FLAG_COLUMNS,
@@ -466,6 +468,21 @@ def accident_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return FC.forecast(kept(spark, folder))
 
 
+def state_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks from which a state's accident level lastingly differs, season taken out."""
+    return LS.level_shifts(kept(spark, folder))
+
+
+def city_severity_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How severe each city's accidents are, given their hours and weather."""
+    return SV.city_index(kept(spark, folder))
+
+
+def severe_accident_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Common combinations of time of day, weather and road features, and how severe accidents are under them."""
+    return SV.common_patterns(kept(spark, folder))
+
+
 def open_accidents_peak(spark: SparkSession, folder: str) -> DataFrame:
     """The most accidents that blocked traffic at one moment, per state and day."""
     return closures.open_peaks(kept(spark, folder))
@@ -548,6 +565,15 @@ def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return J.read_metrics(spark, target)
 
 
+def metrics_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the eight datasets before and after corrections; return what changed between the editions."""
+    path = scratch_path(spark, "metrics_release")
+    raw = raw_accidents(spark, folder)
+    first = release.publish(spark, raw, path)
+    release.publish(spark, CH.apply_changes(raw, raw_updates(spark, folder)), path)
+    return release.compare(release.read(spark, path, first), release.read(spark, path))
+
+
 def accident_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored version history, kept current by the change stream."""
     base = scratch_path(spark, "streams/version_history")
@@ -623,6 +649,11 @@ def hotspot_severity(spark: SparkSession, folder: str) -> DataFrame:
     return SP.hotspot_severity(kept(spark, folder))
 
 
+def map_tile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents on each tile of a web map, from the whole country to neighbourhoods."""
+    return SP.tile_counts(kept(spark, folder))
+
+
 def kmeans_hotspots(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
     return SP.kmeans_centres(kept(spark, folder), k)
 

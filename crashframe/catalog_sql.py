@@ -476,3 +476,39 @@ SELECT CAST(pos AS INTEGER) AS position, names[pos] AS column_name,
        WHEN bad_double = 0 THEN 'double' WHEN bad_timestamp = 0 THEN 'timestamp'
        WHEN bad_boolean = 0 THEN 'boolean' ELSE 'string' END AS inferred_type
 FROM flags, header"""
+
+CITY_SEVERITY_INDEX_SQL = _with("""
+, rated AS (
+  SELECT state, city, CAST("Severity_Category" = 'SEVERE' AS INTEGER) AS severe,
+         avg(CAST("Severity_Category" = 'SEVERE' AS INTEGER)) OVER (PARTITION BY "Hour", weather_condition) AS expected
+  FROM kept)
+SELECT state, city, count(*) AS n_rows, CAST(sum(severe) AS BIGINT) AS n_severe, sum(expected) AS expected_severe,
+       CASE WHEN sum(expected) > 0 THEN sum(severe) / sum(expected) END AS severity_index
+FROM rated GROUP BY state, city""")
+
+MAP_TILE_COUNTS_SQL = _with("""
+SELECT CAST(z AS INTEGER) AS zoom, CAST(floor((start_lng + 180) / 360 * 2 ** z) AS INTEGER) AS tile_x,
+       CAST(floor((1 - ln(tan(radians(start_lat)) + 1 / cos(radians(start_lat))) / pi()) / 2 * 2 ** z) AS INTEGER) AS tile_y,
+       count(*) AS n_rows, count(*) FILTER (WHERE "Severity_Category" = 'SEVERE') AS n_severe
+FROM (SELECT * FROM kept WHERE start_lat BETWEEN -85.0511 AND 85.0511 AND start_lng >= -180 AND start_lng < 180), range(13) zooms(z)
+GROUP BY ALL""")
+
+# Every subset of a row's conditions, numbered by the bits of a mask.
+_CONDITIONS = ", ".join(["'time_period=' || \"Time_Period\"", "'weather=' || weather_condition", *(f"CASE WHEN {f} THEN '{f}' END" for f in _FLAGS)])
+SEVERE_ACCIDENT_PATTERNS_SQL = _with(f"""
+, alike AS (
+  SELECT list_sort(list_filter([{_CONDITIONS}], lambda c: c IS NOT NULL)) AS held, count(*) AS n,
+         count(*) FILTER (WHERE "Severity_Category" = 'SEVERE') AS severe
+  FROM kept GROUP BY held),
+subsets AS (
+  SELECT list_filter(held, lambda c, i: (mask >> (i - 1)) & 1 = 1) AS conditions, n, severe
+  FROM (SELECT *, unnest(range(1, CAST(2 ** len(held) AS BIGINT))) AS mask FROM alike)),
+whole AS (SELECT sum(n) AS n, sum(severe) AS severe FROM alike)
+SELECT conditions, CAST(sum(s.n) AS BIGINT) AS n_rows, CAST(sum(s.severe) AS BIGINT) AS n_severe, sum(s.severe) / sum(s.n) AS severe_share,
+       CASE WHEN any_value(w.severe) > 0 THEN sum(s.severe) / sum(s.n) / (any_value(w.severe) / any_value(w.n)) END AS lift
+FROM subsets s, whole w GROUP BY conditions HAVING sum(s.n) * 100 >= any_value(w.n)""")
+
+METRICS_RELEASE_SQL = f"""
+SELECT coalesce(o.metric, c.metric) AS metric, coalesce(o.label, c.label) AS label, o."Total_Accidents" AS old_total,
+       c."Total_Accidents" AS new_total, c."Total_Accidents" - o."Total_Accidents" AS change
+FROM ({ACCIDENT_METRICS_JOB_SQL}) o FULL JOIN ({CURRENT_METRICS_SQL}) c ON o.metric = c.metric AND o.label = c.label"""

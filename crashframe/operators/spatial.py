@@ -5,6 +5,8 @@ that touch are linked, and each hotspot is a connected component of the links,
 named by its smallest cell.
 
 ``kmeans_centres`` clusters accident positions with Spark ML's k-means.
+
+``tile_counts`` counts accidents on the tiles of a zoomable web map.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from crashframe.operators.components import connected_components
 from crashframe.session import checkpoint_root
 
 CELL = ["cell_lat", "cell_lng"]
+#: Closest zoom of the map tiles, and the latitude where the square map ends.
+CLOSEST_ZOOM = 12
+MAP_EDGE = 85.0511
 
 
 def busy_cells(df: DataFrame, min_rows: int = 10, scale: float = 100.0) -> DataFrame:
@@ -104,3 +109,21 @@ def kmeans_centres(df: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 30
     spark = df.sparkSession
     centre_df = spark.createDataFrame(centres, "cluster int, centre_lat double, centre_lng double")
     return centre_df.join(counts, on="cluster", how="left").fillna(0, subset=["n_accidents"])
+
+
+def tile_counts(df: DataFrame, closest: int = CLOSEST_ZOOM) -> DataFrame:
+    """(zoom, tile_x, tile_y, n_rows, n_severe) for every map tile with accidents, from zoom 0 to ``closest``.
+
+    Accidents are counted once, on the smallest tiles; larger tiles add up the four
+    they split into. Rows without a position on the map are left out.
+    """
+    angle = F.radians("start_lat")
+    side = float(2**closest)
+    x = F.floor((F.col("start_lng") + 180) / 360 * side)
+    y = F.floor((1 - F.ln(F.tan(angle) + 1 / F.cos(angle)) / F.pi()) / 2 * side)
+    on_map = F.col("start_lat").between(-MAP_EDGE, MAP_EDGE) & (F.col("start_lng") >= -180) & (F.col("start_lng") < 180)
+    smallest = df.where(on_map).groupBy(x.alias("x"), y.alias("y")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("Severity_Category") == "SEVERE").alias("n_severe"))
+    zooms = smallest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(closest))))
+    at_zoom = [F.expr(f"cast(shiftright({c}, {closest} - zoom) as int)").alias(f"tile_{c}") for c in ("x", "y")]
+    return zooms.groupBy("zoom", *at_zoom).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_severe").alias("n_severe"))
