@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from crashframe.llm import mixing, quality
 from crashframe.llm.byte_pairs import digests, encode, read_tokenizer
 from crashframe.llm.exact_dedup import exact_groups
+from crashframe.llm.findings import labelled_findings
 from crashframe.llm.licenses import scan_licences
 from crashframe.llm.pages import extract
 from crashframe.llm.ranked_search import search
+from crashframe.llm.secrets import scan_secrets
 from crashframe.llm.sharding import shard_by_size
 from crashframe.llm.simhash import near_duplicate_groups
 from crashframe.llm.text import read_table
@@ -49,6 +51,12 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licences(read_table(spark, folder, "documents"))
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate for a credential in every document, with the chance that it is one."""
+    found = scan_secrets(read_table(spark, folder, "documents"), labelled_findings(spark))
+    return found.select("doc_id", "word", "part", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"), "probability", "is_secret")
+
+
 def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edit and the next document."""
     return compare_with_edited(read_table(spark, folder, "documents"))

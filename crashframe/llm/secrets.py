@@ -1,10 +1,11 @@
 """Scanning texts for credentials, with a random forest that removes false positives.
 
-Every long run of token characters in a text is a candidate. Most are harmless:
-checksums, identifiers, numbers. A random forest trained on labelled findings
-tells them apart by length, changes between kinds of characters, how much of the
-candidate consists of common words, the path it was found under, and the words
-around it.
+Candidates are all values of any length after a word like "password" and ``=`` or
+``:``, passwords in addresses, and every long run of token characters. Most are
+harmless: checksums, identifiers, numbers, placeholders. A random forest trained on
+labelled findings tells them apart by length, changes between kinds of characters,
+how much of the candidate consists of common words, the path it was found under, and
+the words around it.
 
 Candidates are found inside each row, so only they are ever turned into rows of
 their own. The common words come from a count over the whole corpus.
@@ -22,16 +23,26 @@ from pyspark.sql import functions as F
 
 from crashframe.llm.text import filled
 
+#: Words that announce a credential.
+KEY = r"(?:token|secret|passw|pwd|api[_-]?key|access|auth|credential|bearer|private)"
+KEYS = f"(?i){KEY}"
+#: A value assigned to such a word, up to a quote, comma or semicolon.
+ASSIGNED = rf"(?<=[:=>\"'`])(?<=(?i:{KEY})[\w.\-]{{0,30}}[\"']?[:=]{{1,2}}>?[\"'`]?)[^\s\"'`,;]*[^\s\"'`,;.)\]}}]"
+#: The password in ``scheme://user:password@host``.
+IN_ADDRESS = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]+(?=@)"
 #: A run of token characters; ``=`` counts as padding only, so ``key=value`` splits there.
-CANDIDATE = r"[A-Za-z0-9+/_.\-]{16,}={0,2}"
+LONG_RUN = r"[A-Za-z0-9+/_.\-]{16,}={0,2}"
+CANDIDATE = f"{IN_ADDRESS}|{ASSIGNED}|{LONG_RUN}"
+#: Earlier words that announce the value in the next one, and what stands for them there.
+ANNOUNCING = rf"{KEYS}[\w.\-]{{0,30}}[\"']?"
+ANNOUNCED = "pwd"
 #: Number of frequent words that make up the dictionary.
 DICTIONARY = 500
-#: Words before a value that speak for and against a credential.
-KEYS = r"(?i)(token|secret|passw|pwd|api_?-?key|access|auth|credential|bearer|private)"
+#: Words before a value that speak against a credential.
 DIGESTS = r"(?i)(sha|md5|commit|checksum|digest|hash|revision|uuid|etag|order|card|phone|isbn)"
 TRIAL_PATHS = r"(?i)(test|example|fixture|sample|mock|docs?/|readme)"
 FEATURES = [
-    "length", "transitions", "distinct_share", "digit_share", "hex_only", "dictionary", "trial_path", "key_before", "digest_before", "assigned", "quoted",
+    "length", "transitions", "distinct_share", "digit_share", "hex_only", "dictionary", "trial_path", "key_before", "digest_before", "assigned", "quoted", "in_address", "reference",
 ]
 
 
@@ -46,18 +57,32 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     rows = docs.select(F.col(id_column).alias("doc_id"), filled(F.col(path_column).cast("string")).alias("path"), words.alias("words"))
 
     def place(word: Column, i: Column) -> Column:
-        near = F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3)))
+        near = F.when(i > 0, F.array_join(F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " ")).otherwise("")
+        return F.struct(i.alias("word"), near.alias("near"), word.alias("own"))
+
+    def announce(x: Column) -> Column:
+        head = F.when(x["near"].rlike(f"{ANNOUNCING} ?[:=]{{1,2}}>?$"), f"{ANNOUNCED}=").when(
+            x["own"].rlike("^[:=]") & x["near"].rlike(f"{ANNOUNCING}$"), ANNOUNCED).otherwise("")
+        return F.struct(x["word"].alias("word"), x["near"].alias("near"), head.alias("head"), x["own"].alias("own"))
+
+    def cut(x: Column) -> Column:
+        whole = F.concat(x["head"], x["own"])
+        between = F.split(whole, CANDIDATE)
+        first = F.substr(F.get(between, F.lit(0)), F.length(x["head"]) + 1)
         return F.struct(
-            i.alias("word"), F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split(word, CANDIDATE).alias("between"),
-            F.when(i > 0, F.array_join(near, " ")).otherwise("").alias("near"),
-        )
+            x["word"].alias("word"), F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0)).alias("values"),
+            F.concat(F.array(first), F.slice(between, F.lit(2), F.size(between))).alias("between"), x["near"].alias("near"))
 
     def part(value: Column, i: Column) -> Column:
         earlier = F.when(i == 0, F.concat("near", F.lit(" "))).otherwise(F.get("values", i - 1))
         return F.struct(i.alias("part"), value.alias("value"), F.concat(earlier, F.get("between", i)).alias("before"), F.get("between", i + 1).alias("after"))
 
-    long_words = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= 16, place(w, i))), lambda x: x.isNotNull())
-    return rows.select("doc_id", "path", F.inline(long_words)).select("doc_id", "path", "word", F.inline(F.transform("values", part)))
+    def worth_a_look(word: Column, i: Column) -> Column:
+        """Long, or with or after a sign that may assign a value."""
+        return (F.length(word) >= 16) | word.contains("=") | word.contains(":") | F.coalesce(F.substring(F.get("words", i - 1), -1, 1).isin("=", ":", ">"), F.lit(False))
+
+    placed = F.filter(F.transform("words", lambda w, i: F.when(worth_a_look(w, i), place(w, i))), lambda x: x.isNotNull())
+    return rows.select("doc_id", "path", F.inline(F.transform(F.transform(placed, announce), cut))).select("doc_id", "path", "word", F.inline(F.transform("values", part)))
 
 
 def frequent_words(docs: DataFrame, text_column: str = "text", size: int = DICTIONARY) -> list[str]:
@@ -83,6 +108,7 @@ def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         (1 - F.length(F.regexp_replace(F.lower(value), common, "")) / size).alias("dictionary"),
         _flag("path", TRIAL_PATHS).alias("trial_path"), _flag("before", KEYS).alias("key_before"), _flag("before", DIGESTS).alias("digest_before"),
         _flag("before", r"[=:]\s*[\"']?$").alias("assigned"), _flag("before", r"[\"']$").alias("quoted"),
+        _flag("before", r"://[^/\s]*:$").alias("in_address"), _flag("value", r"^[$<{*]|\(|\[|^(\w+\.)+\w+$").alias("reference"),
     )
 
 
@@ -96,8 +122,9 @@ def fit(findings: DataFrame, dictionary: list[str], trees: int = 40, depth: int
 def scan_secrets(docs: DataFrame, findings: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
     """(doc_id, word, part, value, probability, is_secret) for every candidate in ``docs``.
 
-    Null texts and paths count as empty. A text without long words gives no row;
-    repeated documents give repeated rows.
+    ``word`` and ``part`` say where: the text's word and the candidate in it, both
+    from 0. Null texts and paths count as empty. A text without candidates gives no
+    row, an empty table none; repeated documents give repeated rows.
     """
     dictionary = frequent_words(docs, text_column)
     model = fit(findings, dictionary)

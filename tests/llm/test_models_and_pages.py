@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crashframe.llm import mixing, pages, quality, secrets
+from crashframe.llm import findings, mixing, pages, quality, secrets
 
 WORDS = "river stone light garden winter carries under morning letter quiet".split()
 
@@ -224,3 +224,28 @@ def test_secret_candidates_of_one_word_are_kept_apart(spark):
         (2, 0, 0, first, " key=", ""),
     ]
     assert secrets.candidates(docs.limit(0)).count() == 0
+
+
+def test_secret_candidates_of_any_length(spark):
+    """All values below are invented for this test."""
+    texts = {
+        'set password="Tr0ub4dor&3x!pQ9z" now': ["Tr0ub4dor&3x!pQ9z"], "db at postgres://app:s3cr3tPw@db today": ["s3cr3tPw"], "my pwd: correct9Horse.": ["correct9Horse"],
+        'token = "a1b2"': ["a1b2"], "token =a1b2, next": ["a1b2"], "a secret : x9": ["x9"], '{"api_key": "k-1", "auth": "z"}': ["k-1", "z"], "password:": [], "token": [],
+        "secret http://a.example/b": [], "at 12:30 = noon": [], None: [], "": [], "x" * 100_000: ["x" * 100_000], "pwd=" + "!" * 50_000: ["!" * 50_000],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("source", F.lit(None).cast("string"))
+    found = {i: [] for i in range(len(texts))}
+    for r in secrets.candidates(docs).orderBy("doc_id", "word", "part").collect():
+        found[r.doc_id].append(r.value)
+    assert found == dict(enumerate(texts.values()))
+
+
+def test_secrets_found_in_lines_never_seen(spark):
+    """Precision and recall over new made-up lines, long and short credentials apart."""
+    lines = findings.example_lines(2000, seed=77)
+    docs = spark.createDataFrame([x[:3] for x in lines], "doc_id bigint, text string, source string")
+    marked = {(r.doc_id, r.value) for r in secrets.scan_secrets(docs, findings.labelled_findings(spark)).where("is_secret").collect()}
+    planted = {(i, secret) for i, _, _, secret in lines if secret}
+    short = {x for x in planted if len(x[1]) < 16}
+    right = len(marked & planted)
+    assert right / len(marked) > 0.9 and right / len(planted) > 0.9 and len(marked & short) / len(short) > 0.85
