@@ -17,6 +17,9 @@ from crashframe.functions.columns import hours_between, parse_time
 from crashframe.session import checkpoint_root
 from crashframe.sources.tables import ACCIDENT_COLUMNS
 
+#: Bits that tell which ids may have changed: a million rows of 64 at most, whatever the number of changes.
+MARKS = 1 << 26
+
 
 def distinct_changes(updates: DataFrame) -> DataFrame:
     """One row per ``update_id`` (re-deliveries are whole-row copies)."""
@@ -40,6 +43,22 @@ def latest_changes(updates: DataFrame) -> DataFrame:
                          "id", *[F.col(f"c.{c}") for c in rest])
 
 
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` isn't in ``ids``, repeats included.
+
+    Every listed id sets one of ``MARKS`` bits, which all tasks get. A row whose bit
+    isn't set can't be listed, so it stays where it is; only the others are
+    shuffled to be compared with the ids themselves.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    word, bit = F.shiftright(mark, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (mark % 64).cast("int"))
+    marks = ids.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    marked = rows.withColumn("__word", word).join(F.broadcast(marks), "__word", "left").withColumn(
+        "__listed", F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False)))
+    doubtful = marked.where("__listed").join(ids, "id", "left_anti")
+    return marked.where("not __listed").select(*rows.columns).unionByName(doubtful.select(*rows.columns))
+
+
 def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace every row of a changed id by its latest image; deletes remove it.
 
@@ -47,7 +66,7 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     their rows, repeats included.
     """
     latest = latest_changes(changes)
-    untouched = current.join(latest.select("id"), on="id", how="left_anti")
+    untouched = without_ids(current, latest.select("id"))
     images = latest.where(F.col("op") != "delete").select(*ACCIDENT_COLUMNS)
     return untouched.select(*ACCIDENT_COLUMNS).unionByName(images)
 

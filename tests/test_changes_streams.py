@@ -14,6 +14,7 @@ from crashframe import catalog
 from crashframe.operators import changes as CH
 from crashframe.operators import dedupe as D
 from crashframe.plans import job as J
+from crashframe.session import settings
 from crashframe.streaming import changelog
 from crashframe.streaming import jobs as ST
 from crashframe.streaming import versioned
@@ -39,6 +40,24 @@ def test_upsert_same_in_any_order_and_replay(spark, folder):
     assert _sorted(later_first) == once
 
 
+def test_reports_without_changes_stay_in_their_tasks(spark, folder):
+    upd = catalog.raw_updates(spark, folder).limit(50).localCheckpoint()
+    home = catalog.raw_accidents(spark, folder).repartition(5).withColumn("description", F.spark_partition_id().cast("string")).localCheckpoint()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = CH.apply_changes(home, upd).withColumn("task", F.spark_partition_id().cast("string")).join(F.broadcast(upd.select("id")), "id", "left_anti")
+        assert found.where("task = description").count() > 0.99 * found.count() > 0
+
+
+@pytest.mark.parametrize("marks", [1, 64, CH.MARKS])
+def test_rows_without_listed_ids(spark, monkeypatch, marks):
+    monkeypatch.setattr(CH, "MARKS", marks)
+    rows = spark.createDataFrame([(None, 0), *((f"A-{i % 300}", i) for i in range(600))], "id string, n int")
+    listed = spark.createDataFrame([(None,), *((f"A-{i}",) for i in range(0, 400, 7))], "id string")
+    left = CH.without_ids(rows, listed)
+    assert left.columns == ["id", "n"]
+    assert sorted(r.n for r in left.collect()) == sorted([0, *(i for i in range(600) if i % 300 % 7)])
+
+
 def test_delete_and_older_change(spark):
     from crashframe.sources.tables import ACCIDENT_SCHEMA, UPDATE_SCHEMA
 
