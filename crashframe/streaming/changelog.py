@@ -94,6 +94,6 @@ def compact(spark: SparkSession, table: str) -> int:
     version = max([newest, *versioned.versions(spark, f"{table}/changes")])
     if version > newest:
         latest = CH.latest_changes(base.where("update_id is not null").unionByName(changes.drop("batch")))
-        untouched = base.where("update_id is null").join(latest.select("id"), "id", "left_anti")
+        untouched = CH.without_ids(base.where("update_id is null"), latest.select("id"))
         untouched.select(*COLUMNS).unionByName(latest).write.mode("overwrite").parquet(versioned.folder(f"{table}/base", version))
     return version
