@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crashframe.functions.columns import minutes_between
 from crashframe.operators.components import connected_components
+from crashframe.session import scratch_path
 
 EARTH_MILES = 3959.0
 #: Height of a map cell in degrees; its width is about the same distance.
@@ -117,13 +118,17 @@ def matched_reports(reports: DataFrame, minutes: int = 10, miles: float = 0.15)
     """
     key = ["id", "source", "start_time", "start_lat", "start_lng"]
     rows = reports.where(has_position() & F.col("source").isNotNull() & F.col("start_time").isNotNull()).select(*key).distinct()
-    report = F.struct(*key)
+    # Numbers stand for the reports from here on; they are stored, since a repeated task could deal them differently.
+    path = scratch_path(reports.sparkSession, "numbered_reports")
+    rows.withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = reports.sparkSession.read.schema(f"{', '.join(f'{c} {t}' for c, t in rows.dtypes)}, number bigint").parquet(path)
     span = F.expr(f"INTERVAL {minutes} MINUTES")
-    one = rows.select(report.alias("report"), F.col("start_lat").alias("lat"), F.col("start_lng").alias("lng"),
-                      (F.col("start_time") - span).alias("since"), (F.col("start_time") + span).alias("until"))
-    two = rows.select(report.alias("other"), F.col("start_time").alias("at"), F.col("start_lat").alias("other_lat"), F.col("start_lng").alias("other_lng"))
-    links = within(one, two, miles).where("report.source != other.source").select("report", "other")
-    groups = connected_components(links)
-    return groups.groupBy("component").agg(
-        F.array_sort(F.collect_set("node.id")).alias("ids"), F.count(F.lit(1)).alias("n_reports"), F.countDistinct("node.source").alias("n_sources"),
-        F.min("node.start_time").alias("first_start"), F.max("node.start_time").alias("last_start")).drop("component")
+    one = numbered.select("number", "source", F.col("start_lat").alias("lat"), F.col("start_lng").alias("lng"),
+                          (F.col("start_time") - span).alias("since"), (F.col("start_time") + span).alias("until"))
+    two = numbered.select(F.col("number").alias("other"), F.col("source").alias("other_source"), F.col("start_time").alias("at"),
+                          F.col("start_lat").alias("other_lat"), F.col("start_lng").alias("other_lng"))
+    links = within(one, two, miles).where("source != other_source").select("number", "other")
+    groups = connected_components(links).withColumnRenamed("node", "number")
+    return numbered.join(groups, "number").groupBy("component").agg(
+        F.array_sort(F.collect_set("id")).alias("ids"), F.count(F.lit(1)).alias("n_reports"), F.countDistinct("source").alias("n_sources"),
+        F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start")).drop("component")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crashframe import catalog
 from crashframe.operators import closures, nearby, weather
+from crashframe.operators.components import connected_components
 
 POINTS = "id string, source string, state string, start_time timestamp, end_time timestamp, start_lat double, start_lng double"
 ZERO = dt.datetime(2021, 3, 1, 22, 0)
@@ -77,6 +78,13 @@ def test_matched_reports(spark, accidents):
     assert expected and Counter((tuple(r.ids), *r[1:]) for r in found) == expected
 
 
+def test_chains_of_reports_are_followed_by_number(spark, accidents, monkeypatch):
+    followed = []
+    monkeypatch.setattr(nearby, "connected_components", lambda links: followed.append(links) or connected_components(links))
+    assert nearby.matched_reports(spark.createDataFrame(accidents, POINTS)).count() > 0
+    assert [t for _, t in followed[0].dtypes] == ["bigint", "bigint"]
+
+
 def test_open_peaks(spark, accidents):
     open_ones = {(r[0], *r[2:5]) for r in accidents if r[4] and r[4] > r[3]}
     expected = {}
