@@ -92,6 +92,20 @@ def test_models_take_thousands_of_street_endings(spark, data_dir):
     assert severity_classifier(cleaned.limit(0)).count() == duration_regressor(cleaned.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("model", [severity_classifier, duration_regressor])
+def test_models_work_out_features_once(spark, data_dir, model):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def street(name):
+        read.add(1)
+        return name
+
+    cleaned = catalog.clean_accidents(spark, f"{data_dir}/sf0.001").localCheckpoint()
+    model(cleaned.withColumn("street", street.asNondeterministic()("street"))).write.format("noop").mode("overwrite").save()
+    assert 0 < read.value <= 3 * cleaned.count()
+
+
 def test_kmeans_counts_cover_all_positions(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     got = catalog.kmeans_hotspots(spark, folder, k=5).collect()
