@@ -203,7 +203,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, id_col
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = rows.repartitionByRange(int(total // file_bytes) + 1, "doc_id", "row").sortWithinPartitions("doc_id", "row")
     pieces = ordered.select("doc_id", "text").mapInArrow(lambda batches: _file(batches, tokenizer, end_id), "piece binary")
-    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}):  # texts that a task holds at once
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):  # texts that a task holds at once
         pieces.select(F.col("piece").cast("string")).write.text(path)
 
 
