@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from crashframe import catalog
 from crashframe.operators import csv_lines as CSV
-from crashframe.operators.models import duration_regressor, is_held_out, severity_classifier
+from crashframe.operators.models import FEW_ROWS, TEXT_FEATURES, _averaged, duration_regressor, is_held_out, severity_classifier
 
 
 def _lines(spark, lines):
@@ -106,6 +107,27 @@ def test_models_work_out_features_once(spark, data_dir, model):
     assert 0 < read.value <= 3 * cleaned.count()
 
 
+def test_severity_forest_compares_numbers_only(spark, data_dir, monkeypatch):
+    kinds = []
+    fit = RandomForestClassifier.fit
+
+    def noted(self, rows, *args):
+        kinds.extend(rows.schema["features"].metadata["ml_attr"]["attrs"])
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted)
+    assert severity_classifier(catalog.clean_accidents(spark, f"{data_dir}/sf0.001")).count() > 0
+    assert kinds == ["numeric"]
+
+
+def test_texts_become_average_labels(spark):
+    # Made-up categories: every text feature holds 7 in thirty rows labelled 2 and 9 in ten rows labelled 0.
+    rows = spark.createDataFrame([(2.0, "7")] * 30 + [(0.0, "9")] * 10, "label double, code string")
+    rows = rows.withColumns({f"t_{c}": F.col("code") for c in TEXT_FEATURES})
+    found = {r.code: r.i_state for r in _averaged(rows).transform(rows).select("code", "i_state").distinct().collect()}
+    assert found == pytest.approx({"7": (60 + FEW_ROWS * 1.5) / (30 + FEW_ROWS), "9": FEW_ROWS * 1.5 / (10 + FEW_ROWS)})
+
+
 def test_kmeans_counts_cover_all_positions(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     got = catalog.kmeans_hotspots(spark, folder, k=5).collect()
