@@ -62,7 +62,8 @@ def pack(numbers: np.ndarray) -> bytes:
     widths = {int(ordered[max(0, int(np.ceil(share * len(ordered))) - 1)]).bit_length() for share in SHARES}
     outside = {w: len(ordered) - int(np.searchsorted(ordered, np.uint64((1 << w) - 1), "right")) for w in widths}
     width = min(sorted(widths), key=lambda w: w * len(ordered) / 8 + OUTLIER_BYTES * outside[w])
-    bits = np.unpackbits(offsets.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :width]
+    used = np.ascontiguousarray(offsets.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-width // 8)])
+    bits = np.unpackbits(used, axis=1, count=width, bitorder="little")
     places = np.flatnonzero(offsets > np.uint64((1 << width) - 1))
     return b"".join([
         HEAD.pack(least, len(numbers), len(places), width), np.packbits(bits, bitorder="little").tobytes(),
@@ -75,9 +76,10 @@ def unpack(content: bytes, start: int = 0) -> np.ndarray:
     least, count, outliers, width = HEAD.unpack_from(content, start)
     start += HEAD.size
     size = (count * width + 7) // 8
-    bits = np.zeros((count, 64), np.uint8)
-    bits[:, :width] = np.unpackbits(np.frombuffer(content, np.uint8, size, start), count=count * width, bitorder="little").reshape(count, width)
-    offsets = np.packbits(bits, axis=1, bitorder="little").view("<u8").ravel()
+    bits = np.unpackbits(np.frombuffer(content, np.uint8, size, start), count=count * width, bitorder="little").reshape(count, width)
+    used = np.zeros((count, 8), np.uint8)
+    used[:, :-(-width // 8)] = np.packbits(bits, axis=1, bitorder="little")
+    offsets = used.view("<u8").ravel()
     places = np.frombuffer(content, "<u2", outliers, start + size)
     offsets[places] = np.frombuffer(content, "<u8", outliers, start + size + 2 * outliers)
     return offsets.view(np.int64) + np.int64(least)
@@ -116,13 +118,13 @@ def ids_of(model: Tokenizer, parts: list[str]) -> list[bytes]:
 
     Plain words in lower case need no cleaning and splitting, so they go straight to the merges.
     """
-    plain = [p for p in parts if p.isalpha() and PLAIN.fullmatch(p)]
+    plain = [p for p in parts if p.isalpha() and (p.isascii() or PLAIN.fullmatch(p))]
     spelt = ByteLevel().normalize_str("\n".join(plain)).split("Ċ")  # its character for a line break
     merges = model.model
-    found = {p: [t.id for t in merges.tokenize(s)] for p, s in zip(plain, spelt, strict=False)}
+    found = {p: array("I", [t.id for t in merges.tokenize(s)]).tobytes() for p, s in zip(plain, spelt, strict=False)}
     others = [p for p in parts if p not in found]
-    found.update((p, x.ids) for p, x in zip(others, model.encode_batch(others, add_special_tokens=False), strict=True))
-    return [array("I", found[p]).tobytes() for p in parts]
+    found.update((p, array("I", x.ids).tobytes()) for p, x in zip(others, model.encode_batch(others, add_special_tokens=False), strict=True))
+    return [found[p] for p in parts]
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -139,12 +141,15 @@ def _tokens(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
         own = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")[0].as_py().split(" ")
         if len(known) > REMEMBERED:
             known = {}
-        new = {w: word_parts(w) for w in own if w not in known}
-        parts = list({p for pair in new.values() for p in pair} - known.keys())
+        new = [w for w in own if w not in known]
+        # Words of small letters only are their own and only part.
+        parts = [w for w in new if w.isalpha() and w.islower()]
+        mixed = {w: word_parts(w) for w in new if not (w.isalpha() and w.islower())}
+        parts.extend({p for pair in mixed.values() for p in pair}.difference(parts) - known.keys())
         for at in range(0, len(parts), 5000):
             some = parts[at:at + 5000]
             known.update(zip(some, ids_of(model, some), strict=True))
-        known.update((w, known[a] + known[b]) for w, (a, b) in new.items() if a != w or b)
+        known.update((w, known[a] + known[b]) for w, (a, b) in mixed.items() if a != w or b)
         found = pa.array(map(known.__getitem__, own), pa.large_binary(), size=len(own)).take(coded.indices)
         ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) // 4
         ids = np.frombuffer(found.buffers()[2] or b"", "<u4", int(ends[-1])).astype(np.int64)

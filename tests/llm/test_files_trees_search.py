@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,6 +50,19 @@ def test_token_files_hold_every_document_in_order(spark):
     assert len([f for f in os.listdir(target) if f.startswith("part")]) > 3, "several files"
 
 
+def test_only_words_with_more_than_small_letters_are_parted(monkeypatch):
+    parted = []
+    part = token_files.word_parts
+    monkeypatch.setattr(token_files, "word_parts", lambda word: parted.append(word) or part(word))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "one two Three four. été one"
+    batch = pa.record_batch([pa.array([1]), pa.array([text])], ["doc_id", "text"])
+    [(_, counts, tokens)] = token_files._tokens(iter([batch]), token_files.read_word_tokenizer(path), 1)
+    assert tokens.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+    assert counts.tolist() == [len(tokens)]
+    assert sorted(parted) == ["Three", "four."]
+
+
 def test_token_files_of_an_empty_table(spark):
     tokenizer = token_files.read_word_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     target = scratch_path(spark, "token-test")
